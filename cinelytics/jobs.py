@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.plans import rating_insights
+from cinelytics.plans import data_quality, deliveries, exports, file_joins, rating_insights
+from cinelytics.sources.movie_records import clean_movie_records
+from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables
 
 
@@ -33,3 +35,136 @@ def synopsis_length_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_rater_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return rating_insights.top_rater_by_genre(t.movies, t.movie_genres, t.ratings)
+
+
+# Raw delimited files and fact-to-dimension joins.
+
+
+def broadcast_file_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return file_joins.broadcast_file_join(spark, t.path("genre_lines"), 0, t.path("movie_lines"), 0)
+
+
+def repartition_file_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return file_joins.repartition_file_join(spark, t.path("movie_lines"), 0, t.path("genre_lines"), 0)
+
+
+def limited_genre_ratings_join(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return file_joins.limited_genre_ratings_join(t.movie_genres, t.ratings, 100, strategy)
+
+
+def genres_ratings_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return file_joins.genres_ratings_join(t.movie_genres, t.ratings)
+
+
+def enrich_ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = new_run_dir(spark, "enrich_ratings_with_movies")
+    file_joins.enrich_ratings_with_movies(t.ratings, t.movies).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def split_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cinelytics.sources.delimited import split_delimited_lines as split_lines
+
+    return split_lines(Tables(spark, data_dir).genre_lines)
+
+
+# Delivered movie records.
+
+
+def convert_movies_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_run_dir(spark, "convert_movies_csv_to_parquet") + "/movies.parquet"
+    return deliveries.convert_movies_csv_to_parquet(spark, Tables(spark, data_dir).movie_lines, target)
+
+
+def quarantine_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "quarantine_movie_records")
+    return deliveries.write_quarantine(spark, Tables(spark, data_dir).movie_lines, folder)
+
+
+def upsert_movies_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    root = new_run_dir(spark, "upsert_movies_from_deliveries") + "/movies"
+    return deliveries.upsert_movies(spark, root, t.movie_lines, base=t.movies)
+
+
+def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_movie_records(Tables(spark, data_dir).movie_lines)
+    path = new_run_dir(spark, "movie_version_history") + "/history"
+    return deliveries.write_version_history(spark, clean, path)
+
+
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "infer_csv_schema") + "/movie_records.csv"
+    return deliveries.infer_csv_schema(spark, Tables(spark, data_dir).movie_lines, folder)
+
+
+# Exports.
+
+
+def csv_parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "csv_parquet_round_trip") + "/movies.csv"
+    return exports.csv_parquet_round_trip(spark, Tables(spark, data_dir).movies, folder)
+
+
+def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "export_json_lines") + "/movies.jsonl"
+    return exports.export_json_lines(spark, Tables(spark, data_dir).movies, folder)
+
+
+def partitioned_ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "partitioned_ratings_export") + "/ratings"
+    return exports.partitioned_ratings_export(spark, Tables(spark, data_dir).ratings, folder)
+
+
+# Data quality.
+
+
+def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    folder = new_run_dir(spark, "validate_ratings")
+    return data_quality.write_validated_ratings(spark, data_quality.validate_ratings(t.ratings, t.movies), folder)
+
+
+def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.dedupe_ratings(Tables(spark, data_dir).ratings)
+
+
+def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.latest_rating_per_pair(Tables(spark, data_dir).ratings)
+
+
+def dedupe_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.dedupe_movies(Tables(spark, data_dir).movies)
+
+
+def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return data_quality.unrated_movies(t.movies, t.ratings)
+
+
+def orphan_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return data_quality.orphan_ratings_report(t.movies, t.ratings)
+
+
+def movies_without_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return data_quality.movies_without_genres(t.movies, t.movie_genres)
+
+
+def duplicate_movie_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.duplicate_movie_ids_report(Tables(spark, data_dir).movies)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return data_quality.column_profile(t.movies, t.ratings)
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.duplicate_titles(Tables(spark, data_dir).movies)

@@ -27,8 +27,12 @@ from cinelytics.sources.schemas import TABLES
 SUPPORTED_FORMATS = ("csv", "parquet")
 
 # Options that keep CSV text intact in both directions: RFC 4180 quote
-# doubling, no trimming, and records that may span lines.
+# doubling and no trimming.  An unquoted empty field is null while a quoted
+# empty field ("") is the empty string: the null marker is set to a character
+# that never stands alone in a field, because the reader would otherwise
+# also turn "" into null.
 CSV_READ_OPTIONS = {
+    "nullValue": "\u0000",
     "header": "false",
     "sep": ",",
     "quote": '"',
@@ -38,13 +42,13 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def integer_from_text(text: Column, dtype: str = "bigint") -> Column:
-    """Optional sign and digits, outer spaces allowed; anything else is null."""
+    """Optional sign and digits, outer spaces allowed; anything else (or an overflow) is null."""
     return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast(dtype))
 
 
