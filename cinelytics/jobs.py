@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.plans import data_quality, deliveries, exports, file_joins, rating_insights
+from cinelytics.plans import activity, data_quality, deliveries, exports, file_joins, rating_insights
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables
@@ -168,3 +168,71 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.duplicate_titles(Tables(spark, data_dir).movies)
+
+
+# Rating activity and catalogue composition.
+
+
+def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.movie_rating_stats(Tables(spark, data_dir).ratings)
+
+
+def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_rating_stats(Tables(spark, data_dir).ratings)
+
+
+def rating_histogram_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.rating_histogram_by_genre(t.movie_genres, t.ratings)
+
+
+def genre_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.genre_year_activity(t.movie_genres, t.ratings)
+
+
+def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.top_movies_per_genre(t.movies, t.movie_genres, t.ratings)
+
+
+def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.most_rated_movies(Tables(spark, data_dir).ratings)
+
+
+def profit_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.profit_by_genre_decade(t.movies, t.movie_genres)
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.genre_cooccurrence(Tables(spark, data_dir).movie_genres)
+
+
+def user_favorite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.user_favorite_genre(t.movie_genres, t.ratings)
+
+
+def high_rater_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.high_rater_share_by_year(Tables(spark, data_dir).ratings)
+
+
+def popularity_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.popularity_rating_correlation(t.movies, t.movie_genres, t.ratings)
+
+
+def genre_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.genre_year_rollup(t.movie_genres, t.ratings)
+
+
+def genre_share_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.genre_share_by_release_year(t.movies, t.movie_genres)
+
+
+def release_to_rating_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.release_to_rating_lag(t.movies, t.movie_genres, t.ratings)
