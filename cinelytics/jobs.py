@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.plans import activity, data_quality, deliveries, exports, file_joins, rating_insights
+from cinelytics.plans import activity, data_quality, deliveries, exports, file_joins, rating_insights, time_series
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables
@@ -236,3 +236,38 @@ def genre_share_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame
 def release_to_rating_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return activity.release_to_rating_lag(t.movies, t.movie_genres, t.ratings)
+
+
+# Rating activity over time.
+
+
+def rating_zscore_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.rating_zscore_per_user(Tables(spark, data_dir).ratings)
+
+
+def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.monthly_rating_trend(Tables(spark, data_dir).ratings)
+
+
+def rolling_movie_rating_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.rolling_movie_rating_30d(Tables(spark, data_dir).ratings)
+
+
+def user_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.user_rating_gaps(Tables(spark, data_dir).ratings)
+
+
+def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.user_rating_sessions(Tables(spark, data_dir).ratings)
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.user_cohort_retention(Tables(spark, data_dir).ratings)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.late_arrival_report(Tables(spark, data_dir).ratings)
+
+
+def weekly_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.weekly_trending_movies(Tables(spark, data_dir).ratings)

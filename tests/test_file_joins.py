@@ -4,7 +4,7 @@ from cinelytics import jobs
 from cinelytics.operators.joins import join_repartition, skew_join
 from cinelytics.plans import file_joins as fj
 from tests.conftest import duck
-from tests.helpers import assert_same_rows, rows_of_spark
+from tests.helpers import assert_same_rows, same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -33,9 +33,9 @@ def test_salted_join_equals_plain_join(spark, sf001):
     genres = spark.read.parquet(f"{sf001}/movie_genres.parquet")
     plain = ratings.join(genres, "movie_id")
     salted = skew_join(ratings, genres, "movie_id", rows_per_task=50)
-    assert rows_of_spark(salted.select(plain.columns)) == rows_of_spark(plain)
+    same_rows(salted.select(plain.columns).collect(), plain.collect())
     left = skew_join(ratings, genres, "movie_id", how="left", rows_per_task=50)
-    assert rows_of_spark(left.select(plain.columns)) == rows_of_spark(ratings.join(genres, "movie_id", "left").select(plain.columns))
+    same_rows(left.select(plain.columns).collect(), ratings.join(genres, "movie_id", "left").select(plain.columns).collect())
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
