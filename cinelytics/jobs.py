@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.plans import activity, data_quality, deliveries, exports, file_joins, rating_insights, time_series
+from cinelytics.plans import (
+    activity,
+    approximate,
+    data_quality,
+    deliveries,
+    exports,
+    file_joins,
+    rating_insights,
+    synopsis_text,
+    time_series,
+)
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables
@@ -271,3 +281,39 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.weekly_trending_movies(Tables(spark, data_dir).ratings)
+
+
+# Estimates and samples.
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_raters_per_movie(Tables(spark, data_dir).ratings)
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approximate.approx_rating_quantiles_by_genre(t.movie_genres, t.ratings)
+
+
+def heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_movies(Tables(spark, data_dir).ratings)
+
+
+def stratified_ratings_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_ratings_sample(Tables(spark, data_dir).ratings)
+
+
+def approx_profit_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_profit_quantiles_by_year(Tables(spark, data_dir).movies)
+
+
+# Synopsis text.
+
+
+def synopsis_term_frequency_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return synopsis_text.synopsis_term_frequency_by_genre(t.movies, t.movie_genres)
+
+
+def near_duplicate_synopses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synopsis_text.near_duplicate_synopses(Tables(spark, data_dir).movies)
