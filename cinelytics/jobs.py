@@ -15,6 +15,8 @@ from cinelytics.plans import (
     deliveries,
     exports,
     file_joins,
+    models,
+    rating_graph,
     rating_insights,
     synopsis_text,
     time_series,
@@ -22,6 +24,7 @@ from cinelytics.plans import (
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables
+from cinelytics.streaming import ratings_stream
 
 
 def most_profitable_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,3 +320,81 @@ def synopsis_term_frequency_by_genre(spark: SparkSession, data_dir: str) -> Data
 
 def near_duplicate_synopses(spark: SparkSession, data_dir: str) -> DataFrame:
     return synopsis_text.near_duplicate_synopses(Tables(spark, data_dir).movies)
+
+
+# Streams over the ratings feed.
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_dir(spark, job)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def incremental_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "incremental_ratings_ingest")
+    return ratings_stream.incremental_ratings_ingest(spark, t.path("ratings"), out, ck)
+
+
+def daily_movie_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "daily_movie_counts_stream")
+    return ratings_stream.daily_movie_counts_stream(spark, t.path("ratings"), out, ck)
+
+
+def watermarked_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "watermarked_daily_counts_stream")
+    return ratings_stream.watermarked_daily_counts_stream(spark, t.path("ratings"), out, ck)
+
+
+def sliding_genre_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "sliding_genre_activity_stream")
+    return ratings_stream.sliding_genre_activity_stream(spark, t.path("ratings"), t.movie_genres, out, ck)
+
+
+def approx_daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "approx_daily_active_users_stream")
+    return ratings_stream.approx_daily_active_users_stream(spark, t.path("ratings"), out, ck)
+
+
+# Models and graphs.
+
+
+def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rating_bias_model(Tables(spark, data_dir).ratings)
+
+
+def movie_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.movie_kmeans_clusters(Tables(spark, data_dir).ratings)
+
+
+def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = new_run_dir(spark, "rating_prediction_model") + "/model"
+    return models.rating_prediction_model(spark, Tables(spark, data_dir).ratings, model_dir)
+
+
+def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = new_run_dir(spark, "top_n_recommendations") + "/model"
+    return models.top_n_recommendations(spark, Tables(spark, data_dir).ratings, model_dir)
+
+
+def genre_from_synopsis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    model_dir = new_run_dir(spark, "genre_from_synopsis_classifier") + "/model"
+    return models.genre_from_synopsis_classifier(spark, t.movies, t.movie_genres, model_dir)
+
+
+def revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = new_run_dir(spark, "revenue_regressor") + "/model"
+    return models.revenue_regressor(spark, Tables(spark, data_dir).movies, model_dir)
+
+
+def corating_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_graph.corating_components(Tables(spark, data_dir).ratings)
+
+
+def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_graph.movie_pagerank(Tables(spark, data_dir).ratings)

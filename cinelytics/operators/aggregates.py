@@ -127,3 +127,22 @@ def exact_median(col: str) -> Column:
     so memory follows the distinct values of a group, not its rows.
     """
     return F.percentile(F.col(col), F.lit(0.5))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int | None = None, rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1..N in ``order`` without funnelling them through one task.
+
+    Rows are range-partitioned on ``order`` and numbered inside each
+    partition; each partition's offset is the row count of the partitions
+    before it, a table with one row per partition.  ``order`` must end with a
+    unique key so the numbering is total.
+    """
+    parts = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    within = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    numbered = within.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+    return numbered.withColumn(rank_col, F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off")

@@ -30,23 +30,25 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Jobs that materialise intermediate tables or keep streaming progress
-    write below this folder, which every executor can reach.  A cluster must
-    name it; a local session without one gets a fresh folder under the
-    system temporary directory.
+    It is ``spark.checkpoint.dir`` when the session names one, else the
+    folder given to ``SparkContext.setCheckpointDir``.  A cluster must name
+    one; a local session without either gets a fresh folder under the system
+    temporary directory.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     import tempfile
 
-    local = tempfile.mkdtemp(prefix="cinelytics-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinelytics-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:

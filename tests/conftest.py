@@ -19,7 +19,7 @@ def spark():
     )
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cinelytics-tests-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelytics-tests-"))
     yield spark
     spark.stop()
 
