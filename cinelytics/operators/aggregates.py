@@ -146,3 +146,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int
     )
     numbered = within.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     return numbered.withColumn(rank_col, F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off")
+
+
+def group_first(df: DataFrame, keys: Keys, values: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Collapse each group to the ``values`` of its first row (deterministic ``first``).
+
+    ``order`` holds value columns compared as one struct, smallest first;
+    negate a numeric column to prefer large values.
+    """
+    return arg_min(df, keys, values, order)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Global ascending sort in binary string order (range-partitioned, so it scales)."""
+    return df.orderBy(*keys)
+
+
+def limit_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows under ``order``: per-partition top-n, then one merge of at most n rows per partition."""
+    return df.orderBy(*order).limit(n)

@@ -1,0 +1,24 @@
+"""Window helpers: per-partition maxima, counts and first values without collapsing rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def window_max(df: DataFrame, keys: Sequence[str | Column], col: str, name: str | None = None) -> DataFrame:
+    """Add the maximum of ``col`` over each ``keys`` partition to every row."""
+    return df.withColumn(name or f"max_{col}", F.max(col).over(Window.partitionBy(*keys)))
+
+
+def window_count(df: DataFrame, keys: Sequence[str | Column], col: str, name: str | None = None) -> DataFrame:
+    """Add the number of non-null ``col`` values of each ``keys`` partition to every row."""
+    return df.withColumn(name or f"count_{col}", F.count(col).over(Window.partitionBy(*keys)))
+
+
+def window_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], col: str, name: str | None = None) -> DataFrame:
+    """Add the first ``col`` value under ``order`` within each partition (frame: start to current row)."""
+    w = Window.partitionBy(*keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name or f"first_{col}", F.first(col).over(w))

@@ -193,3 +193,22 @@ class Tables:
     @property
     def genre_lines(self) -> DataFrame:
         return self.load("genre_lines")
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: StructType | None = None) -> DataFrame:
+    """Convert a headerless CSV file set to Parquet and return the written table.
+
+    With ``schema`` the columns are parsed by position into it; without one,
+    types are inferred from the data and columns get generic names.  Fails
+    when ``dst`` already exists, without writing.
+    """
+    df = scan_csv_quoted(spark, src, schema) if schema is not None else scan_csv_inferred(spark, src)
+    df.write.mode("errorifexists").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword DataFrame visible as a temporary view of that name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
