@@ -138,14 +138,14 @@ def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int
     unique key so the numbering is total.
     """
     parts = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
-    within = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("__grn_pid", F.spark_partition_id())
+    within = ranged.withColumn("__grn_pos", F.row_number().over(Window.partitionBy("__grn_pid").orderBy(*order)))
+    counts = ranged.groupBy("__grn_pid").agg(F.count("*").alias("__grn_n"))
     offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        "__grn_off", F.coalesce(F.sum("__grn_n").over(Window.orderBy("__grn_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    numbered = within.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return numbered.withColumn(rank_col, F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off")
+    numbered = within.join(F.broadcast(offsets.select("__grn_pid", "__grn_off")), "__grn_pid")
+    return numbered.withColumn(rank_col, F.col("__grn_off") + F.col("__grn_pos")).drop("__grn_pid", "__grn_pos", "__grn_off")
 
 
 def group_first(df: DataFrame, keys: Keys, values: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -165,3 +165,35 @@ def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 def limit_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows under ``order``: per-partition top-n, then one merge of at most n rows per partition."""
     return df.orderBy(*order).limit(n)
+
+
+def group_percentile(df: DataFrame, keys: Keys, value: str, q: float = 0.5, name: str = "percentile") -> DataFrame:
+    """Exact percentile of ``value`` per group, interpolating between the two nearest ranks.
+
+    For ``q = 0.5`` this is the median (mean of the two middle values for an
+    even count).  Rows are range-sorted on (group, value) and numbered
+    globally, so a group holding a third of all rows is spread over many
+    sorted partitions; each group's answer is then read from the one or two
+    row positions it needs, found by an equi-join on position.  Null values
+    are ignored.
+    """
+    k = _keys(keys)
+    rows = df.where(F.col(value).isNotNull()).select(*k, F.col(value).alias("_v"))
+    numbered = global_row_number(rows, [*[F.col(c).asc() for c in k], F.col("_v").asc()], rank_col="_pos")
+    bounds = numbered.groupBy(*k).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    exact = (F.col("_n") - 1).cast("double") * F.lit(q)
+    lo, hi = F.floor(exact).cast("long"), F.ceil(exact).cast("long")
+    targets = bounds.select(
+        *k,
+        (F.col("_start") + lo).alias("_lo"),
+        (F.col("_start") + hi).alias("_hi"),
+        (exact - lo).alias("_frac"),
+    )
+    wanted = targets.select(*k, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
+    picked = numbered.select("_pos", "_v").join(wanted, "_pos")
+    values = picked.join(targets, k).groupBy(*k).agg(
+        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+        F.first("_frac").alias("_frac"),
+    )
+    return values.select(*k, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(name))

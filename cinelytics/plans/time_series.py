@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import month_start, seconds_between, utc_date, week_start
-from cinelytics.operators.aggregates import exact_median, top_k
+from cinelytics.operators.aggregates import group_percentile, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
 
 MICROS_PER_SECOND = 1_000_000
@@ -114,7 +114,8 @@ def user_rating_gaps(ratings: DataFrame) -> DataFrame:
 
     Gaps inside a UTC day come from a window over that (user, day); the gap
     across days pairs each active day's first time with the previous active
-    day's last time.
+    day's last time.  The median is an exact sort-based percentile, so a
+    user with a huge history is spread over many tasks.
     """
     times = _per_user_day(ratings).select("user_id", "_day", "rated_at").distinct()
     in_day = Window.partitionBy("user_id", "_day").orderBy("rated_at")
@@ -126,11 +127,11 @@ def user_rating_gaps(ratings: DataFrame) -> DataFrame:
         "user_id",
         seconds_between(F.col("_first"), F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day"))).alias("gap"),
     ).where(F.col("gap").isNotNull())
-    gaps = inner.unionByName(across).groupBy("user_id").agg(
-        F.count("*").alias("n_gaps"), exact_median("gap").alias("median_gap_seconds"), F.max("gap").alias("max_gap_seconds")
-    )
+    all_gaps = inner.unionByName(across)
+    gaps = all_gaps.groupBy("user_id").agg(F.count("*").alias("n_gaps"), F.max("gap").alias("max_gap_seconds"))
+    median = group_percentile(all_gaps, "user_id", "gap", 0.5, "median_gap_seconds")
     span = days.groupBy("user_id").agg(seconds_between(F.max("_last"), F.min("_first")).alias("_span"))
-    return gaps.join(span, "user_id").select(
+    return gaps.join(median, "user_id").join(span, "user_id").select(
         "user_id", "n_gaps", "median_gap_seconds", "max_gap_seconds", (F.col("_span") / F.col("n_gaps")).alias("mean_gap_seconds")
     )
 

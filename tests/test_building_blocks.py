@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import period_label, profit_pct, split_field, utc_date, word_count, year_prefix
@@ -88,3 +90,21 @@ def test_csv_to_parquet_and_formats(spark, tmp_path, odd_dir):
         pass
     n = sql_over_views(spark, "SELECT count(*) FROM m", m=spark.read.parquet(f"{odd_dir}/movies.parquet")).first()[0]
     assert n == spark.read.parquet(f"{odd_dir}/movies.parquet").count()
+
+
+def test_group_percentile_matches_python(spark):
+    import random
+    import statistics
+
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3001)] + [("one", 7.0), ("two", 1.0), ("two", 4.0), ("none", None)]
+    rows += [("g%d" % (i % 9), rnd.random()) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    from cinelytics.operators.aggregates import group_percentile
+
+    got = {r["k"]: r["m"] for r in group_percentile(df, "k", "v", 0.5, "m").collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert got == pytest.approx({k: statistics.median(v) for k, v in groups.items()})
