@@ -58,7 +58,8 @@ def fit_biases(
     exact steps decreases the convex objective to its unique minimiser.  It
     stops when no movie offset moves more than ``tol``.  Ratings are reduced
     to (user, movie) sums first, and hot users or movies are salted in the
-    joins with the offset tables.
+    joins with the offset tables.  Only the movie offsets are checkpointed
+    each iteration; the user offsets are one aggregation away from them.
     """
     mu = ratings.agg(F.avg("rating")).first()[0]
     pairs = materialize(
@@ -71,10 +72,8 @@ def fit_biases(
     user_bias = None
     for _ in range(max_iter):
         with_i = skew_join(pairs, movie_bias, "movie_id", hot=hot_movies)
-        user_bias = materialize(
-            with_i.groupBy("user_id").agg(
-                (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("b_u"), F.sum("c").alias("n")
-            )
+        user_bias = with_i.groupBy("user_id").agg(
+            (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("b_u"), F.sum("c").alias("n")
         )
         with_u = skew_join(pairs, user_bias.select("user_id", "b_u"), "user_id", hot=hot_users)
         new_movie = materialize(
