@@ -6,7 +6,7 @@ from cinelytics import jobs
 from cinelytics.plans import deliveries
 from cinelytics.sources.movie_records import clean_movie_records, parse_movie_records, quarantine_movie_records
 from cinelytics.sources.storage import new_run_dir
-from tests.record_reference import reason, split_record, typed
+from tests.record_parser import reason, split_record, typed
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -54,7 +54,7 @@ def test_hand_records_parse_and_reasons(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_convert_matches_reference_parser(spark, data_root, folder):
+def test_convert_matches_plain_parser(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = sorted(tuple(r) for r in jobs.convert_movies_csv_to_parquet(spark, data_dir).collect())
     want = sorted(
@@ -74,7 +74,7 @@ def test_convert_refuses_existing_target(spark, odd_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_quarantine_matches_reference(spark, data_root, folder):
+def test_quarantine_matches_plain_parser(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = sorted(tuple(r) for r in jobs.quarantine_movie_records(spark, data_dir).collect())
     want = sorted(
@@ -99,7 +99,7 @@ def expected_upsert(data_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_matches_reference_and_is_idempotent(spark, data_root, folder):
+def test_upsert_matches_plain_merge_and_is_idempotent(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     movies = spark.read.parquet(f"{data_dir}/movies.parquet")
     lines = spark.read.parquet(f"{data_dir}/movie_lines.parquet")
@@ -112,7 +112,7 @@ def test_upsert_matches_reference_and_is_idempotent(spark, data_root, folder):
     assert once == again == expected_upsert(data_dir)
 
 
-def test_upsert_in_one_go_equals_reference(spark, odd_dir):
+def test_upsert_in_one_go_equals_plain_merge(spark, odd_dir):
     got = sorted((tuple(r) for r in jobs.upsert_movies_from_deliveries(spark, odd_dir).collect()), key=repr)
     assert got == expected_upsert(odd_dir)
 
@@ -141,7 +141,7 @@ def expected_history(data_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_version_history_matches_reference(spark, data_root, folder):
+def test_version_history_matches_plain_history(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = sorted((tuple(r) for r in jobs.movie_version_history(spark, data_dir).collect()), key=repr)
     assert got == expected_history(data_dir)
