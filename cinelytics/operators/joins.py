@@ -7,8 +7,10 @@ table turns one task into the whole job.  :func:`skew_join` finds such keys
 first (a grouped count whose result is bounded by the number of shuffle
 partitions) and spreads each of them over several tasks by salting: the big
 side's rows of a hot key get a salt in ``[0, fanout)`` and the other side's
-rows of that key are copied once per salt value.  Every big row meets exactly
-one copy, so the result is the plain join whichever salt a row gets.
+rows of that key are copied once per salt value, while ordinary keys keep
+salt 0 and are not copied.  Every big row meets exactly one copy, so the
+result is the plain join whichever salt a row gets, and each side is still
+read once.
 
 Broadcasts are only requested for inputs whose size is bounded by a
 parameter (a ``limit``) or measured first (:func:`size_checked_broadcast`);
@@ -94,22 +96,19 @@ def skew_join(
     if not hot:
         return big.join(with_strategy(small, strategy), key, how)
 
-    hot_keys = list(hot)
-    is_hot = F.col(key).isin(hot_keys)
-    cold = big.where(~is_hot | F.col(key).isNull()).join(
-        with_strategy(small.where(~is_hot | F.col(key).isNull()), strategy), key, how
-    )
-
-    fanout = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+    # One pass over each side: ordinary keys keep salt 0, hot keys spread
+    # over [0, fanout) on the big side and are copied once per salt on the
+    # small side, so every big row meets each matching small row exactly once.
+    is_hot = F.col(key).isin(list(hot))
+    fanout = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])[F.col(key)].cast("int")
     salt = "__salt"
-    big_hot = big.where(is_hot).withColumn(
-        salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), fanout[F.col(key)]).cast("int")
+    big_salted = big.withColumn(
+        salt, F.when(is_hot, F.pmod(F.xxhash64(F.monotonically_increasing_id()), fanout)).otherwise(F.lit(0)).cast("int")
     )
-    small_hot = small.where(is_hot).withColumn(
-        salt, F.explode(F.sequence(F.lit(0), fanout[F.col(key)].cast("int") - F.lit(1)))
+    small_salted = small.withColumn(
+        salt, F.explode(F.when(is_hot, F.sequence(F.lit(0), fanout - F.lit(1))).otherwise(F.array(F.lit(0))))
     )
-    hot_part = big_hot.join(small_hot, [key, salt], how).drop(salt)
-    return cold.unionByName(hot_part)
+    return big_salted.join(with_strategy(small_salted, strategy), [key, salt], how).drop(salt)
 
 
 def text_bytes(df: DataFrame, text_col: str) -> int:
@@ -179,3 +178,29 @@ def join_limited(
 def union_tagged(left: DataFrame, right: DataFrame, tag_col: str = "source", tags: tuple[str, str] = ("left", "right")) -> DataFrame:
     """Stack two tables with the same columns, marking each row's origin and keeping duplicates."""
     return left.withColumn(tag_col, F.lit(tags[0])).unionByName(right.withColumn(tag_col, F.lit(tags[1])))
+
+
+def join_implicit(left: DataFrame, right: DataFrame, condition) -> DataFrame:
+    """Join written as a condition (SQL ``FROM a, b WHERE a.k = b.k``); Spark turns the equality into an equi-join."""
+    return left.join(right, condition, "inner")
+
+
+def join_composite_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on several key columns at once, e.g. (genre, user_id)."""
+    return left.join(right, list(keys), "inner")
+
+
+def join_aggregated(dim: DataFrame, facts: DataFrame, on: str, aggregates: Sequence) -> DataFrame:
+    """Join a de-duplicated dimension to facts reduced per key first, so the join sees one fact row per key."""
+    return dim.distinct().join(facts.groupBy(on).agg(*aggregates), on, "inner")
+
+
+def join_three_way(movie_genres: DataFrame, ratings: DataFrame, movies: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Each rating with every genre and every catalogue row of its movie (title and popularity).
+
+    Both joins are keyed on ``movie_id``; movies holding more ratings than a
+    task should take are salted in each of them.
+    """
+    hot = find_hot_keys(ratings.select("movie_id"), "movie_id", rows_per_task)
+    with_genre = skew_join(ratings, movie_genres.select("movie_id", "genre"), "movie_id", hot=hot)
+    return skew_join(with_genre, movies.select("movie_id", "title", "popularity"), "movie_id", hot=hot)

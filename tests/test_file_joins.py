@@ -59,3 +59,25 @@ def test_limited_join_strategies(spark, sf001, strategy, operator):
 def test_split_delimited_lines(spark, odd_dir):
     sql = "SELECT line, string_split(line, ',') AS fields, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields FROM genre_lines"
     assert_same_rows(jobs.split_delimited_lines(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_small_join_helpers(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators.joins import join_aggregated, join_composite_key, join_implicit, join_three_way
+    from tests.conftest import duck
+
+    ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet")
+    genres = spark.read.parquet(f"{odd_dir}/movie_genres.parquet")
+    movies = spark.read.parquet(f"{odd_dir}/movies.parquet")
+    three = join_three_way(genres, ratings, movies, rows_per_task=100).select("user_id", "movie_id", "genre", "title")
+    sql = """SELECT r.user_id, r.movie_id, g.genre, m.title FROM ratings r
+             JOIN movie_genres g ON g.movie_id = r.movie_id JOIN movies m ON m.movie_id = r.movie_id"""
+    assert_same_rows(three, duck(odd_dir), sql)
+    g = genres.withColumnRenamed("movie_id", "gid")
+    implicit = join_implicit(ratings, g, ratings.movie_id == g.gid)
+    assert implicit.count() == ratings.join(genres, "movie_id").count()
+    per = ratings.groupBy("movie_id", "user_id").count()
+    assert join_composite_key(per, per, ["movie_id", "user_id"]).count() == per.count()
+    agg = join_aggregated(genres, ratings, "movie_id", [F.count("*").alias("n")])
+    assert agg.agg(F.sum("n")).first()[0] == ratings.join(genres.distinct(), "movie_id").count()
