@@ -398,3 +398,9 @@ def corating_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_graph.movie_pagerank(Tables(spark, data_dir).ratings)
+
+
+def user_rating_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "user_rating_sessions_stream")
+    return ratings_stream.user_rating_sessions_stream(spark, t.path("ratings"), out, ck)

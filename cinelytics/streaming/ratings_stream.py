@@ -247,3 +247,21 @@ SELECT genre, CAST(ws AS TIMESTAMPTZ) AS window_start, CAST(count(*) AS BIGINT)
        CAST(count(DISTINCT user_id) AS BIGINT) AS n_users
 FROM w GROUP BY genre, ws
 """
+
+
+def user_rating_sessions_stream(spark: SparkSession, source: str, out: str, checkpoint: str, gap_minutes: int = 30, **run) -> DataFrame:
+    """Sessions of each user's ratings maintained from the stream; late rows can merge sessions.
+
+    Each micro-batch lands its (user, movie, rated_at) rows in its own
+    folder (replaced on replay), partitioned by UTC month.  Sessions are
+    then cut over everything landed so far with the batch session logic, so
+    the result after all input equals the batch result, whatever order the
+    rows arrived in.
+    """
+    from cinelytics.plans.time_series import user_rating_sessions
+
+    stream = ratings_stream(spark, source, run.pop("max_files_per_trigger", None)).select(
+        "user_id", "movie_id", "rated_at", month_start(utc_date("rated_at")).alias("rated_month")
+    )
+    _run(stream.writeStream.foreachBatch(batch_folder_writer(out, ["rated_month"])), checkpoint, **run)
+    return user_rating_sessions(read_batches(spark, out).select("user_id", "movie_id", "rated_at"), gap_minutes)

@@ -79,3 +79,12 @@ def test_watermarked_counts_never_exceed_full_counts(spark, odd_dir, split_feed)
     for r in rows:
         assert r["n_ratings"] <= full[(r["movie_id"], r["window_start"])]
         assert not math.isnan(r["n_ratings"])
+
+
+def test_sessions_from_the_stream_equal_batch_sessions(spark, odd_dir, split_feed):
+    from cinelytics.plans.time_series import USER_RATING_SESSIONS_SQL
+
+    root = new_run_dir(spark, "test-sessions")
+    rs.user_rating_sessions_stream(spark, split_feed, f"{root}/out", f"{root}/ck", max_files_per_trigger=1, stop_after_batches=2)
+    df = rs.user_rating_sessions_stream(spark, split_feed, f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+    assert_same_rows(df, duck(odd_dir), USER_RATING_SESSIONS_SQL)
