@@ -54,12 +54,14 @@ def fit_biases(
     """``(mu, user_bias, movie_bias)`` minimising the squared error plus ``reg`` times the squared offsets.
 
     Block coordinate descent: with movie offsets fixed, the best user
-    offsets have a closed form (and vice versa), so alternating the two
-    exact steps decreases the convex objective to its unique minimiser.  It
-    stops when no movie offset moves more than ``tol``.  Ratings are reduced
-    to (user, movie) sums first, and hot users or movies are salted in the
-    joins with the offset tables.  Only the movie offsets are checkpointed
-    each iteration; the user offsets are one aggregation away from them.
+    offsets have a closed form (and vice versa), and alternating the two
+    exact steps converges to the unique minimiser.  Once the plain steps
+    contract at a steady rate ``rho``, it gives the over-relaxation factor
+    ``2 / (1 + sqrt(1 - rho))`` of this two-block system, which cuts the
+    number of passes several-fold and still converges (any factor in (0, 2)
+    does).  It stops when no movie offset moves more than ``tol``.  Ratings
+    are reduced to (user, movie) sums first, hot users and movies are salted
+    in the joins, and both offset tables are checkpointed every iteration.
     """
     mu = ratings.agg(F.avg("rating")).first()[0]
     pairs = materialize(
@@ -70,23 +72,38 @@ def fit_biases(
     resid = F.col("s") - F.col("c") * F.lit(mu)
     movie_bias = pairs.select("movie_id").distinct().withColumn("b_i", F.lit(0.0))
     user_bias = None
+    omega, moves = 1.0, []
+
+    def relaxed(step: DataFrame, previous: DataFrame | None, key: str, col: str) -> DataFrame:
+        if previous is None or omega == 1.0:
+            return step.withColumnRenamed("_step", col)
+        old = previous.select(key, F.col(col).alias("_old"))
+        return step.join(old, key).select(
+            key, "n", (F.lit(1.0 - omega) * F.col("_old") + F.lit(omega) * F.col("_step")).alias(col)
+        )
+
     for _ in range(max_iter):
-        with_i = skew_join(pairs, movie_bias, "movie_id", hot=hot_movies)
-        user_bias = with_i.groupBy("user_id").agg(
-            (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("b_u"), F.sum("c").alias("n")
+        with_i = skew_join(pairs, movie_bias.select("movie_id", "b_i"), "movie_id", hot=hot_movies)
+        user_step = with_i.groupBy("user_id").agg(
+            (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("_step"), F.sum("c").alias("n")
         )
+        user_bias = materialize(relaxed(user_step, user_bias, "user_id", "b_u"))
         with_u = skew_join(pairs, user_bias.select("user_id", "b_u"), "user_id", hot=hot_users)
-        new_movie = materialize(
-            with_u.groupBy("movie_id").agg(
-                (F.sum(resid - F.col("c") * F.col("b_u")) / (F.sum("c") + F.lit(reg))).alias("b_i"), F.sum("c").alias("n")
-            )
+        movie_step = with_u.groupBy("movie_id").agg(
+            (F.sum(resid - F.col("c") * F.col("b_u")) / (F.sum("c") + F.lit(reg))).alias("_step"), F.sum("c").alias("n")
         )
-        moved = new_movie.join(movie_bias.select("movie_id", F.col("b_i").alias("old")), "movie_id").agg(
-            F.max(F.abs(F.col("b_i") - F.col("old")))
+        new_movie = materialize(relaxed(movie_step, movie_bias if "n" in movie_bias.columns else None, "movie_id", "b_i"))
+        moved = new_movie.join(movie_bias.select("movie_id", F.col("b_i").alias("_prev")), "movie_id").agg(
+            F.max(F.abs(F.col("b_i") - F.col("_prev")))
         ).first()[0]
         movie_bias = new_movie
-        if moved is not None and moved < tol:
+        if moved is None or moved < tol:
             break
+        moves.append(moved)
+        if omega == 1.0 and len(moves) >= 3 and moves[-2] > 0 and moves[-3] > 0:
+            rate, earlier = moves[-1] / moves[-2], moves[-2] / moves[-3]
+            if abs(rate - earlier) < 0.05 * rate:
+                omega = min(1.9, max(1.0, 2.0 / (1.0 + math.sqrt(1.0 - min(rate, 0.99)))))
     return mu, user_bias, movie_bias
 
 
