@@ -120,15 +120,6 @@ def filter_groups(df: DataFrame, keys: Keys, aggregates: Sequence[Column], condi
     return df.groupBy(*_keys(keys)).agg(*aggregates).where(condition)
 
 
-def exact_median(col: str) -> Column:
-    """Exact median (mean of the two middle values for an even count).
-
-    Spark keeps a value-to-frequency map per group and merges partial maps,
-    so memory follows the distinct values of a group, not its rows.
-    """
-    return F.percentile(F.col(col), F.lit(0.5))
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them through one task.
 

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from cinelytics.sources.storage import ensure_checkpoint_dir
 
-# Row count up to which a derived table is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
@@ -21,11 +17,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
+def small_table_or_checkpoint(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """A derived table as a broadcast local table when it has at most ``max_rows`` rows.
 
-    Larger results are returned unmarked, so the join that uses them falls
-    back to a shuffle instead of overflowing executor memory.
+    One job computes ``df`` with a ``limit(max_rows + 1)``, which proves the
+    bound; the rows become a small local table every task receives.  A larger
+    result is checkpointed instead and joined without a broadcast.
     """
-    done = materialize(df)
-    return F.broadcast(done) if done.count() <= max_rows else done
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return materialize(df)

@@ -108,3 +108,35 @@ def test_group_percentile_matches_python(spark):
         if v is not None:
             groups.setdefault(k, []).append(v)
     assert got == pytest.approx({k: statistics.median(v) for k, v in groups.items()})
+
+
+def test_small_relational_helpers(spark, tmp_path):
+    from cinelytics.functions.columns import cast_numeric, release_year
+    from cinelytics.operators.aggregates import count_rows, distinct_rows, filter_groups, group_mean, limit_rows, sort_rows
+    from cinelytics.operators.filters import filter_present, filter_range, filter_text, project_columns
+    from cinelytics.sources.delimited import scan_delimited
+
+    df = spark.createDataFrame(
+        [("Drama", 2001, "3.5", ""), ("Drama", 2010, "x", "a"), ("drama", 1999, None, "b"), ("Comedy", 2001, "1", "c")],
+        "g string, y int, t string, s string",
+    )
+    assert count_rows(df).first()[0] == 4
+    assert distinct_rows(df, ["g"]).count() == 3
+    assert [tuple(r) for r in project_columns(df, [1, "g"]).limit(1).collect()] == [(2001, "Drama")]
+    assert filter_range(df, "y", 2000, 2009).count() == 2
+    assert filter_range(df, "y", 2001, None, inclusive=False).count() == 1
+    assert filter_present(df, ["t", "s"]).count() == 2
+    assert filter_text(df, "g", "Drama").count() == 2 and filter_text(df, "g", "%rama", like=True).count() == 3
+    assert [r[0] for r in df.select(cast_numeric("t", "double")).collect()] == [3.5, None, None, 1.0]
+    means = {r["g"]: tuple(r)[1:] for r in group_mean(df.withColumn("v", F.col("y").cast("double")), "g", "v").collect()}
+    assert means["Drama"] == (4011.0, 2, 2005.5)
+    assert filter_groups(df, "g", [F.count("*").alias("n")], F.col("n") > 1).collect()[0]["g"] == "Drama"
+    assert [r["y"] for r in sort_rows(df, ["y"]).collect()] == [1999, 2001, 2001, 2010]
+    assert [r["y"] for r in limit_rows(df, 2, [F.col("y").desc(), "g"]).collect()] == [2010, 2001]
+    dates = spark.createDataFrame([(datetime.date(2004, 2, 29),)], "d date")
+    assert dates.select(release_year("d")).first()[0] == 2004
+    # Invented delimited lines with an empty key and a quoted comma that is split anyway.
+    path = tmp_path / "lines.txt"
+    path.write_text(',Drama\n1,"a,b"\n')
+    got = [(r["line"], list(r["fields"]), r["n_fields"]) for r in scan_delimited(spark, str(path)).collect()]
+    assert got == [(",Drama", ["", "Drama"], 2), ('1,"a,b"', ["1", '"a', 'b"'], 3)]
