@@ -15,7 +15,6 @@ movie over several tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelytics.operators.joins import find_hot_keys, join_broadcast, join_limited, join_repartition, skew_join
 from cinelytics.sources.sinks import read_lines

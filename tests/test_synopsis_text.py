@@ -1,5 +1,4 @@
 import re
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
