@@ -77,17 +77,22 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
 def near_duplicate_synopses(movies: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``(movie_a, movie_b, jaccard)`` for movies whose synopsis 5-token shingle sets have Jaccard >= ``threshold``.
 
-    A movie's text is its smallest non-null synopsis; tokens are runs of
-    letters or digits, lower-cased; texts under five tokens are ignored.
+    Synopses that are null, empty or under five tokens are ignored; a
+    movie's text is its smallest remaining synopsis.  Tokens are runs of
+    letters or digits, lower-cased.
     Candidates come from signature bands, and every reported Jaccard is
     computed exactly from the shingle sets.
     """
-    texts = (
+    usable = (
         movies.where(F.col("synopsis").isNotNull())
-        .groupBy("movie_id")
+        .select("movie_id", "synopsis")
+        .distinct()
+        .where(F.size(tokens(F.col("synopsis"), LETTER_OR_DIGIT_RUN)) >= SHINGLE_TOKENS)
+    )
+    texts = (
+        usable.groupBy("movie_id")
         .agg(F.min("synopsis").alias("synopsis"))
         .withColumn("toks", tokens(F.col("synopsis"), LETTER_OR_DIGIT_RUN))
-        .where(F.size("toks") >= SHINGLE_TOKENS)
     )
     ids = texts.select("movie_id", F.sha2(F.array_join("toks", " "), 256).alias("doc"))
     docs = (

@@ -21,13 +21,14 @@ def shingle_sets(data_dir):
     texts = {}
     for m in pq.read_table(f"{data_dir}/movies.parquet", columns=["movie_id", "synopsis"]).to_pylist():
         s = m["synopsis"]
-        if s is not None and (m["movie_id"] not in texts or s < texts[m["movie_id"]]):
+        if s is None or len(re.findall(r"[^\W_]+", s.lower())) < 5:
+            continue
+        if m["movie_id"] not in texts or s < texts[m["movie_id"]]:
             texts[m["movie_id"]] = s
     out = {}
     for mid, s in texts.items():
         toks = re.findall(r"[^\W_]+", s.lower())
-        if len(toks) >= 5:
-            out[mid] = {" ".join(toks[i:i + 5]) for i in range(len(toks) - 4)}
+        out[mid] = {" ".join(toks[i:i + 5]) for i in range(len(toks) - 4)}
     return out
 
 
