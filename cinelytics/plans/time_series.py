@@ -3,9 +3,10 @@
 Calendar units are UTC days, Monday weeks and months of the event time
 ``rated_at`` (``loaded_at`` for arrival).  Per-user sequence logic (gaps,
 sessions) never puts one user's whole history into one window: windows run
-per (user, UTC day), and only the small per-day summaries are stitched
+per (user, UTC hour), and only the small per-hour summaries are stitched
 together per user, so a user with a third of all ratings is spread over as
-many tasks as they have active days.
+many tasks as they have active hours, and the stitching window holds at
+most one row per active hour of the rating history.
 """
 
 from __future__ import annotations
@@ -105,32 +106,38 @@ GROUP BY a.movie_id, a.day, a.n
 """
 
 
-def _per_user_day(ratings: DataFrame) -> DataFrame:
-    return ratings.select("user_id", "movie_id", "rated_at", utc_date("rated_at").alias("_day"))
+# Width of the time buckets that bound per-user windows: one UTC hour.
+BUCKET_MICROS = 3_600 * MICROS_PER_SECOND
+
+
+def _per_user_bucket(ratings: DataFrame) -> DataFrame:
+    """Rows tagged with their UTC hour number in ``_bucket``."""
+    bucket = F.floor(F.unix_micros("rated_at") / F.lit(BUCKET_MICROS)).cast("long")
+    return ratings.select("user_id", "movie_id", "rated_at", bucket.alias("_bucket"))
 
 
 def user_rating_gaps(ratings: DataFrame) -> DataFrame:
     """Per user with two or more distinct rating times: gaps, exact median gap, longest gap and mean gap (seconds).
 
-    Gaps inside a UTC day come from a window over that (user, day); the gap
-    across days pairs each active day's first time with the previous active
-    day's last time.  The median is an exact sort-based percentile, so a
+    Gaps inside a UTC hour come from a window over that (user, hour); the gap
+    across hours pairs each active hour's first time with the previous active
+    hour's last time.  The median is an exact sort-based percentile, so a
     user with a huge history is spread over many tasks.
     """
-    times = _per_user_day(ratings).select("user_id", "_day", "rated_at").distinct()
-    in_day = Window.partitionBy("user_id", "_day").orderBy("rated_at")
+    times = _per_user_bucket(ratings).select("user_id", "_bucket", "rated_at").distinct()
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("rated_at")
     inner = times.select(
-        "user_id", seconds_between(F.col("rated_at"), F.lag("rated_at").over(in_day)).alias("gap")
+        "user_id", seconds_between(F.col("rated_at"), F.lag("rated_at").over(in_bucket)).alias("gap")
     ).where(F.col("gap").isNotNull())
-    days = times.groupBy("user_id", "_day").agg(F.min("rated_at").alias("_first"), F.max("rated_at").alias("_last"))
-    across = days.select(
+    buckets = times.groupBy("user_id", "_bucket").agg(F.min("rated_at").alias("_first"), F.max("rated_at").alias("_last"))
+    across = buckets.select(
         "user_id",
-        seconds_between(F.col("_first"), F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day"))).alias("gap"),
+        seconds_between(F.col("_first"), F.lag("_last").over(Window.partitionBy("user_id").orderBy("_bucket"))).alias("gap"),
     ).where(F.col("gap").isNotNull())
     all_gaps = inner.unionByName(across)
     gaps = all_gaps.groupBy("user_id").agg(F.count("*").alias("n_gaps"), F.max("gap").alias("max_gap_seconds"))
     median = group_percentile(all_gaps, "user_id", "gap", 0.5, "median_gap_seconds")
-    span = days.groupBy("user_id").agg(seconds_between(F.max("_last"), F.min("_first")).alias("_span"))
+    span = buckets.groupBy("user_id").agg(seconds_between(F.max("_last"), F.min("_first")).alias("_span"))
     return gaps.join(median, "user_id").join(span, "user_id").select(
         "user_id", "n_gaps", "median_gap_seconds", "max_gap_seconds", (F.col("_span") / F.col("n_gaps")).alias("mean_gap_seconds")
     )
@@ -151,23 +158,23 @@ def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame
     """Sessions of each user's ratings: runs in which each rating is at most ``gap_minutes`` after the previous.
 
     Returns ``(user_id, session_start, session_end, n_ratings, n_movies)``.
-    Sessions are first cut within each (user, UTC day); the day pieces of a
-    user are then chained in time order, joining a piece to the previous one
-    when it starts at most the gap after that one ended.  Rows are finally
+    Sessions are first cut within each (user, UTC hour); the hour pieces of
+    a user are then chained in time order, joining a piece to the previous
+    one when it starts at most the gap after that one ended.  Rows are finally
     labelled with their session and counted.
     """
     gap_us = gap_minutes * 60 * MICROS_PER_SECOND
-    rows = _per_user_day(ratings)
-    in_day = Window.partitionBy("user_id", "_day").orderBy("rated_at")
-    prev = F.lag("rated_at").over(in_day)
+    rows = _per_user_bucket(ratings)
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("rated_at")
+    prev = F.lag("rated_at").over(in_bucket)
     starts = F.when(prev.isNull() | (F.unix_micros("rated_at") - F.unix_micros(prev) > gap_us), 1).otherwise(0)
-    pieces = rows.withColumn("_piece", F.sum(starts).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    bounds = pieces.groupBy("user_id", "_day", "_piece").agg(F.min("rated_at").alias("_start"), F.max("rated_at").alias("_end"))
+    pieces = rows.withColumn("_piece", F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    bounds = pieces.groupBy("user_id", "_bucket", "_piece").agg(F.min("rated_at").alias("_start"), F.max("rated_at").alias("_end"))
     by_time = Window.partitionBy("user_id").orderBy("_start")
     prev_end = F.lag("_end").over(by_time)
     new_session = F.when(prev_end.isNull() | (F.unix_micros("_start") - F.unix_micros(prev_end) > gap_us), 1).otherwise(0)
     chained = bounds.withColumn("_session", F.sum(new_session).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    labelled = pieces.join(chained.select("user_id", "_day", "_piece", "_session"), ["user_id", "_day", "_piece"])
+    labelled = pieces.join(chained.select("user_id", "_bucket", "_piece", "_session"), ["user_id", "_bucket", "_piece"])
     return labelled.groupBy("user_id", "_session").agg(
         F.min("rated_at").alias("session_start"),
         F.max("rated_at").alias("session_end"),
@@ -226,8 +233,8 @@ FROM x JOIN sz ON sz.cm = x.cm
 def late_arrival_report(ratings: DataFrame, late_after_seconds: float = 86_400.0) -> DataFrame:
     """Per UTC day of arrival: rows, late rows (delay above ``late_after_seconds``), late share, worst delay and oldest event."""
     delay = seconds_between(F.col("loaded_at"), F.col("rated_at"))
-    per_day = ratings.select(utc_date("loaded_at").alias("load_day"), delay.alias("_delay"), "rated_at")
-    return per_day.groupBy("load_day").agg(
+    per_bucket = ratings.select(utc_date("loaded_at").alias("load_bucket"), delay.alias("_delay"), "rated_at")
+    return per_bucket.groupBy("load_bucket").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("_delay") > late_after_seconds).cast("long").alias("n_late"),
         (F.count_if(F.col("_delay") > late_after_seconds) / F.count("*")).alias("late_share"),
@@ -237,12 +244,12 @@ def late_arrival_report(ratings: DataFrame, late_after_seconds: float = 86_400.0
 
 
 LATE_ARRIVAL_REPORT_SQL = """
-WITH d AS (SELECT CAST(loaded_at AS DATE) AS load_day, (epoch_us(loaded_at) - epoch_us(rated_at)) / 1e6 AS delay, rated_at
+WITH d AS (SELECT CAST(loaded_at AS DATE) AS load_bucket, (epoch_us(loaded_at) - epoch_us(rated_at)) / 1e6 AS delay, rated_at
            FROM ratings)
-SELECT load_day, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 86400) AS BIGINT) AS n_late,
+SELECT load_bucket, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 86400) AS BIGINT) AS n_late,
        count(*) FILTER (WHERE delay > 86400) / count(*) AS late_share, max(delay) AS max_delay_seconds,
        min(rated_at) AS oldest_rated_at
-FROM d GROUP BY load_day
+FROM d GROUP BY load_bucket
 """
 
 
