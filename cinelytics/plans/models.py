@@ -229,7 +229,8 @@ def recommend_unseen(spark: SparkSession, train: DataFrame, model_dir: str, k: i
     seen = train.select("user_id", "movie_id").distinct()
     depth = seen.groupBy("user_id").agg(F.count("*").alias("s"))
     candidates = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("s") + F.lit(k))).alias("pop_rank"))
-    scored = candidates.join(ranked, "pop_rank").join(seen, ["user_id", "movie_id"], "left_anti")
+    # Every user's candidates include ranks 1..k, so those ranks are hot keys of this join.
+    scored = skew_join(candidates, ranked, "pop_rank").join(seen, ["user_id", "movie_id"], "left_anti")
     best = top_k(scored, "user_id", [F.col("pop_rank").asc()], k)
     return best.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score")
 
