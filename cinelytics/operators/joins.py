@@ -128,14 +128,16 @@ def join_broadcast(
 
     Returns ``(key, large_rest, small_rest)``.  The small side is broadcast
     when its measured size is within ``limit_bytes``; beyond that the same
-    rows come from a shuffle join, so a small side that grew cannot exhaust
-    executor memory.
+    rows come from a shuffle join with hot keys salted, so a small side that
+    grew cannot exhaust executor memory.
     """
     small = keyed_records(small_lines, small_key, line_col, "small_rest")
     large = keyed_records(large_lines, large_key, line_col, "large_rest")
-    fits = text_bytes(small_lines, line_col) <= limit_bytes
-    small_side = F.broadcast(small) if fits else small
-    return large.join(small_side, "key", "inner").select("key", "large_rest", "small_rest")
+    if text_bytes(small_lines, line_col) <= limit_bytes:
+        joined = large.join(F.broadcast(small), "key", "inner")
+    else:
+        joined = skew_join(large, small, "key", "inner")
+    return joined.select("key", "large_rest", "small_rest")
 
 
 def join_repartition(

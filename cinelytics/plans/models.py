@@ -172,12 +172,12 @@ def train_rating_model(train: DataFrame, model_dir: str, rank: int = 8, reg: flo
     users.select("user_id", "b_u").write.mode("overwrite").parquet(f"{model_dir}/user_bias")
     movies.select("movie_id", "b_i").write.mode("overwrite").parquet(f"{model_dir}/movie_bias")
     train.sparkSession.createDataFrame([(float(mu),)], "mu double").write.mode("overwrite").parquet(f"{model_dir}/mu")
-    resid = (
-        train.join(users.select("user_id", "b_u"), "user_id")
-        .join(movies.select("movie_id", "b_i"), "movie_id")
-        .join(user_index, "user_id")
-        .join(movie_index, "movie_id")
-        .select("u", "m", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("r"))
+    per_user = users.select("user_id", "b_u").join(user_index, "user_id")
+    per_movie = movies.select("movie_id", "b_i").join(movie_index, "movie_id")
+    hot_users = find_hot_keys(train.select("user_id"), "user_id")
+    hot_movies = find_hot_keys(train.select("movie_id"), "movie_id")
+    resid = skew_join(skew_join(train, per_user, "user_id", hot=hot_users), per_movie, "movie_id", hot=hot_movies).select(
+        "u", "m", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("r")
     )
     als = ALS(rank=rank, regParam=reg, maxIter=10, userCol="u", itemCol="m", ratingCol="r", seed=seed, coldStartStrategy="nan")
     als.fit(resid).write().overwrite().save(f"{model_dir}/als")
@@ -187,14 +187,10 @@ def score_with_saved_model(spark: SparkSession, pairs: DataFrame, model_dir: str
     """Predictions in [0.5, 5.0] for ``(user_id, movie_id)`` pairs from a model saved by :func:`train_rating_model`."""
     mu = spark.read.parquet(f"{model_dir}/mu").first()["mu"]
     als = ALSModel.load(f"{model_dir}/als")
-    indexed = pairs.join(spark.read.parquet(f"{model_dir}/user_index"), "user_id", "left").join(
-        spark.read.parquet(f"{model_dir}/movie_index"), "movie_id", "left"
-    )
-    scored = (
-        als.transform(indexed)
-        .join(spark.read.parquet(f"{model_dir}/user_bias"), "user_id", "left")
-        .join(spark.read.parquet(f"{model_dir}/movie_bias"), "movie_id", "left")
-    )
+    per_user = spark.read.parquet(f"{model_dir}/user_index").join(spark.read.parquet(f"{model_dir}/user_bias"), "user_id", "left")
+    per_movie = spark.read.parquet(f"{model_dir}/movie_index").join(spark.read.parquet(f"{model_dir}/movie_bias"), "movie_id", "left")
+    indexed = skew_join(skew_join(pairs, per_user, "user_id", how="left"), per_movie, "movie_id", how="left")
+    scored = als.transform(indexed)
     raw = F.lit(mu) + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_i", F.lit(0.0)) + F.coalesce(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0))
     return scored.withColumn("prediction", F.least(F.lit(5.0), F.greatest(F.lit(0.5), raw)))
 

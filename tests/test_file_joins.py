@@ -81,3 +81,12 @@ def test_small_join_helpers(spark, odd_dir):
     assert join_composite_key(per, per, ["movie_id", "user_id"]).count() == per.count()
     agg = join_aggregated(genres, ratings, "movie_id", [F.count("*").alias("n")])
     assert agg.agg(F.sum("n")).first()[0] == ratings.join(genres.distinct(), "movie_id").count()
+
+
+def test_broadcast_join_falls_back_beyond_its_limit(spark, odd_dir):
+    from cinelytics.operators.joins import join_broadcast
+
+    small = spark.read.parquet(f"{odd_dir}/genre_lines.parquet")
+    large = spark.read.parquet(f"{odd_dir}/movie_lines.parquet").select("line")
+    df = join_broadcast(small, 0, large, 0, limit_bytes=0)
+    assert_same_rows(df, duck(odd_dir), fj.RAW_KEY_JOIN_SQL)
