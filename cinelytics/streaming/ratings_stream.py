@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import month_start, utc_date
 from cinelytics.operators.aggregates import arg_max
+from cinelytics.operators.joins import skew_join
 from cinelytics.sources.schemas import RATING_COLUMNS, RATINGS
 from cinelytics.sources.storage import path_exists
 
@@ -202,20 +203,23 @@ def sliding_genre_activity_stream(
 ) -> DataFrame:
     """``(genre, window_start, n_ratings, n_users)`` over ``window_days``-day windows starting at every UTC midnight.
 
-    Each micro-batch joins its ratings to the static genre pairs and stores
-    counts per (genre, day, user); the windows are then read off those
-    counts, so late rows land in every window they belong to and distinct
-    users are exact.
+    Each micro-batch joins its ratings to the static genre pairs (salting
+    movies that hold many of the batch's rows) and stores counts per (genre,
+    day, user); the windows are then read off those counts, so late rows land
+    in every window they belong to and distinct users are exact.
     """
     members = movie_genres.select("movie_id", "genre").distinct()
-    stream = ratings_stream(spark, source, run.pop("max_files_per_trigger", None))
-    per_day = stream.join(members, "movie_id").select("genre", "user_id", utc_date("rated_at").alias("day"))
+    stream = ratings_stream(spark, source, run.pop("max_files_per_trigger", None)).select(
+        "movie_id", "user_id", utc_date("rated_at").alias("day")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("genre", "day", "user_id").agg(F.count("*").alias("n"))
+        # Joined per micro-batch so movies holding many of the batch's ratings are salted.
+        tagged = skew_join(batch, members, "movie_id")
+        counts = tagged.groupBy("genre", "day", "user_id").agg(F.count("*").alias("n"))
         batch_folder_writer(out)(counts, batch_id)
 
-    _run(per_day.writeStream.foreachBatch(write), checkpoint, **run)
+    _run(stream.writeStream.foreachBatch(write), checkpoint, **run)
     return read_sliding_genre_activity(spark, out, window_days)
 
 
