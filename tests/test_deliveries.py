@@ -160,3 +160,21 @@ def test_infer_csv_schema_reads_typed_columns(spark, odd_dir):
     df = jobs.infer_csv_schema(spark, odd_dir)
     assert df.columns[:8] == [f"_c{i}" for i in range(8)]
     assert df.count() > 0
+
+
+def test_infer_csv_schema_types_on_built_records(spark):
+    from cinelytics.plans.deliveries import infer_csv_schema
+
+    # Invented records: integer ids and money, decimal popularity, a quoted newline and comma in the text.
+    records = [
+        (1, 1, '10,"Night, Day","two\nlines",2001-02-03T00:00:00.000Z,95.0,1000,2500,1.25'),
+        (2, 1, "11,Plain,short,1999-12-31T00:00:00.000Z,100.0,0,0,7.5"),
+    ]
+    lines = spark.createDataFrame(records, "line_no bigint, batch_id int, line string")
+    folder = new_run_dir(spark, "test-infer") + "/records.csv"
+    df = infer_csv_schema(spark, lines, folder)
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    assert types["_c0"] == "integer" and types["_c5"] == "integer" and types["_c7"] == "double"
+    assert types["_c1"] == "string" and types["_c2"] == "string" and types["_c4"] == "double"
+    rows = {r["_c0"]: r for r in df.collect()}
+    assert rows[10]["_c1"] == "Night, Day" and rows[10]["_c2"] == "two\nlines" and rows[11]["_c7"] == 7.5
