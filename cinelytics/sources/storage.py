@@ -62,3 +62,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_work_dir(spark)}/cinelytics/checkpoints")
+
+
+def attempt_folder(root: str, prefix: str, number: int) -> str:
+    """A new folder ``<root>/<prefix>=<number>.<attempt>`` for one write of item ``number``.
+
+    Writers never replace a folder: a rerun writes a new attempt, and
+    readers take the first committed attempt of each number.
+    """
+    return f"{root.rstrip('/')}/{prefix}={number:012d}.{uuid.uuid4().hex}"
+
+
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """For each number, the path of its first attempt folder whose write committed (``_SUCCESS``)."""
+    found: dict[int, str] = {}
+    for name in list_subfolders(spark, root):
+        if not name.startswith(prefix + "="):
+            continue
+        number = name[len(prefix) + 1:].split(".", 1)[0]
+        if number.isdigit() and int(number) not in found and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[int(number)] = f"{root.rstrip('/')}/{name}"
+    return found

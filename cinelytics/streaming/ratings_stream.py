@@ -25,11 +25,17 @@ from cinelytics.functions.columns import month_start, utc_date
 from cinelytics.operators.aggregates import arg_max
 from cinelytics.operators.joins import skew_join
 from cinelytics.sources.schemas import RATING_COLUMNS, RATINGS
-from cinelytics.sources.storage import path_exists
+from cinelytics.sources.storage import attempt_folder, committed_attempts, path_exists
 
 KEY = ["user_id", "movie_id", "rated_at"]
 DAY = "1 day"
 
+# Row layouts of the micro-batch outputs.
+DAILY_COUNTS_SCHEMA = "movie_id bigint, window_start timestamp, n_ratings bigint, n_rated bigint, mean_rating double"
+GENRE_DAY_USER_SCHEMA = "genre string, day date, user_id bigint, n bigint"
+DAILY_USERS_SCHEMA = "window_start timestamp, n_rows bigint, est_users double"
+LANDED_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rated_at timestamp"
+
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     """File stream sources list folders; a single file is addressed through a one-file glob."""
@@ -51,13 +57,20 @@ def ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def batch_folder_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each micro-batch to ``<path>/batch=<id>``, replacing a replay."""
+    """``foreachBatch`` function writing each micro-batch once below ``path``.
+
+    A batch replayed after a failure is skipped when an earlier attempt
+    committed; otherwise it is written to a new attempt folder.  Nothing is
+    overwritten, and :func:`read_batches` reads one committed attempt per batch.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        writer = df.write.mode("overwrite")
+        if batch_id in committed_attempts(df.sparkSession, path, "batch"):
+            return
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/batch={batch_id:012d}")
+        writer.parquet(attempt_folder(path, "batch", batch_id))
 
     return write
 
@@ -83,9 +96,18 @@ def _run(query_writer, checkpoint: str, stop_after_batches: int | None = None) -
         query.stop()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batch outputs under ``path`` with their batch number in ``_batch``."""
-    return spark.read.parquet(path).withColumnRenamed("batch", "_batch")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All committed micro-batch outputs under ``path`` with their batch number in ``_batch``.
+
+    ``schema`` describes the rows, so a stream that saw no data yet reads as
+    an empty table.
+    """
+    attempts = committed_attempts(spark, path, "batch")
+    if not attempts:
+        return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
+    df = spark.read.schema(schema).parquet(*[attempts[b] for b in sorted(attempts)])
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)\.", 1).cast("long")
+    return df.withColumn("_batch", number)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -168,9 +190,8 @@ def daily_movie_counts_stream(spark: SparkSession, source: str, out: str, checkp
 
 
 def read_daily_movie_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(
-        read_batches(spark, out), ["movie_id", "window_start"], ["n_ratings", "n_rated", "mean_rating"]
-    )
+    rows = read_batches(spark, out, DAILY_COUNTS_SCHEMA)
+    return latest_per_key(rows, ["movie_id", "window_start"], ["n_ratings", "n_rated", "mean_rating"])
 
 
 DAILY_MOVIE_COUNTS_SQL = """
@@ -224,7 +245,7 @@ def sliding_genre_activity_stream(
 
 
 def read_sliding_genre_activity(spark: SparkSession, out: str, window_days: int = 7) -> DataFrame:
-    per_user_day = read_batches(spark, out).groupBy("genre", "day", "user_id").agg(F.sum("n").alias("n"))
+    per_user_day = read_batches(spark, out, GENRE_DAY_USER_SCHEMA).groupBy("genre", "day", "user_id").agg(F.sum("n").alias("n"))
     starts = F.sequence(F.date_sub("day", window_days - 1), F.col("day"))
     windows = per_user_day.select("genre", "user_id", "n", F.explode(starts).alias("start"))
     agg = windows.groupBy("genre", "start").agg(F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
@@ -239,7 +260,7 @@ def approx_daily_active_users_stream(spark: SparkSession, source: str, out: str,
         F.count("*").alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("est_users")
     )
     _run(daily.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out)), checkpoint, **run)
-    latest = latest_per_key(read_batches(spark, out), ["window_start"], ["n_rows", "est_users"])
+    latest = latest_per_key(read_batches(spark, out, DAILY_USERS_SCHEMA), ["window_start"], ["n_rows", "est_users"])
     return latest.select(utc_date("window_start").alias("day"), "n_rows", "est_users")
 
 
@@ -256,16 +277,15 @@ FROM w GROUP BY genre, ws
 def user_rating_sessions_stream(spark: SparkSession, source: str, out: str, checkpoint: str, gap_minutes: int = 30, **run) -> DataFrame:
     """Sessions of each user's ratings maintained from the stream; late rows can merge sessions.
 
-    Each micro-batch lands its (user, movie, rated_at) rows in its own
-    folder (replaced on replay), partitioned by UTC month.  Sessions are
+    Each micro-batch lands its (user, movie, rated_at) rows once in its own
+    attempt folder.  Sessions are
     then cut over everything landed so far with the batch session logic, so
     the result after all input equals the batch result, whatever order the
     rows arrived in.
     """
     from cinelytics.plans.time_series import user_rating_sessions
 
-    stream = ratings_stream(spark, source, run.pop("max_files_per_trigger", None)).select(
-        "user_id", "movie_id", "rated_at", month_start(utc_date("rated_at")).alias("rated_month")
-    )
-    _run(stream.writeStream.foreachBatch(batch_folder_writer(out, ["rated_month"])), checkpoint, **run)
-    return user_rating_sessions(read_batches(spark, out).select("user_id", "movie_id", "rated_at"), gap_minutes)
+    stream = ratings_stream(spark, source, run.pop("max_files_per_trigger", None)).select("user_id", "movie_id", "rated_at")
+    _run(stream.writeStream.foreachBatch(batch_folder_writer(out)), checkpoint, **run)
+    landed = read_batches(spark, out, LANDED_RATINGS_SCHEMA)
+    return user_rating_sessions(landed.select("user_id", "movie_id", "rated_at"), gap_minutes)

@@ -88,3 +88,16 @@ def test_sessions_from_the_stream_equal_batch_sessions(spark, odd_dir, split_fee
     rs.user_rating_sessions_stream(spark, split_feed, f"{root}/out", f"{root}/ck", max_files_per_trigger=1, stop_after_batches=2)
     df = rs.user_rating_sessions_stream(spark, split_feed, f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
     assert_same_rows(df, duck(odd_dir), USER_RATING_SESSIONS_SQL)
+
+
+def test_batch_writer_writes_a_replayed_batch_once(spark, odd_dir):
+    root = new_run_dir(spark, "test-batch-writer") + "/out"
+    batch = spark.read.parquet(f"{odd_dir}/ratings.parquet").select("user_id", "movie_id", "rated_at")
+    write = rs.batch_folder_writer(root)
+    write(batch, 3)
+    write(batch, 3)
+    got = rs.read_batches(spark, root, rs.LANDED_RATINGS_SCHEMA)
+    assert got.count() == batch.count()
+    assert {r["_batch"] for r in got.select("_batch").distinct().collect()} == {3}
+    empty = rs.read_batches(spark, new_run_dir(spark, "test-empty") + "/out", rs.LANDED_RATINGS_SCHEMA)
+    assert empty.count() == 0
