@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import utc_year
-from cinelytics.sources.schemas import MOVIES, RATING_COLUMNS
-from cinelytics.sources.sinks import read_csv_back, write_csv, write_json_lines, write_parquet
+from cinelytics.sources.schemas import MOVIES, RATING_COLUMNS, RATINGS
+from cinelytics.sources.sinks import read_csv_back, write_csv, write_json_lines
+from cinelytics.sources.storage import attempt_folder, committed_attempts, list_subfolders
 
 
 def csv_parquet_round_trip(spark: SparkSession, movies: DataFrame, folder: str) -> DataFrame:
@@ -36,19 +37,38 @@ def with_rated_year(ratings: DataFrame) -> DataFrame:
 
 
 def partitioned_ratings_export(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFrame:
-    """Write ratings to ``folder`` as Parquet partitioned by UTC rating year and return it read back.
-
-    Partitions present in the new data replace the same partitions of an
-    earlier export; other years are left alone.  Each task writes the years
-    its rows fall in, so no single task receives a whole year.
+    """Export ratings below ``folder`` as Parquet partitioned by UTC rating year; return the current export.
+
+    Each export is a new version folder (``export=<n>.<attempt>``) holding
+    ``rated_year=YYYY`` partitions.  Readers take every year from the newest
+    committed version that holds it, so a new export replaces earlier output
+    of the same years and leaves other years as they were, without deleting
+    anything.  Each task writes the years its rows fall in, so no single task
+    receives a whole year.
     """
-    write_parquet(with_rated_year(ratings), folder, mode="overwrite", partition_by=["rated_year"])
+    versions = committed_attempts(spark, folder, "export")
+    target = attempt_folder(folder, "export", max(versions, default=0) + 1)
+    with_rated_year(ratings).write.mode("errorifexists").partitionBy("rated_year").parquet(target)
     return read_ratings_export(spark, folder)
 
 
+def current_year_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    """For every exported year, its partition folder in the newest committed export version."""
+    versions = committed_attempts(spark, folder, "export")
+    latest: dict[int, str] = {}
+    for number in sorted(versions):
+        for name in list_subfolders(spark, versions[number]):
+            if name.startswith("rated_year=") and name.split("=", 1)[1].isdigit():
+                latest[int(name.split("=", 1)[1])] = f"{versions[number]}/{name}"
+    return latest
+
+
 def read_ratings_export(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """Rows of the export, or only those of one year (only that partition is read)."""
-    df = spark.read.parquet(folder)
-    if year is not None:
-        df = df.where(F.col("rated_year") == F.lit(year))
-    return df.select(*RATING_COLUMNS, F.col("rated_year").cast("int").alias("rated_year"))
+    """Rows of the current export, or only those of one year (only that year's folder is read)."""
+    years = current_year_folders(spark, folder)
+    paths = [years[y] for y in sorted(years) if year is None or y == year]
+    if not paths:
+        return spark.createDataFrame([], RATINGS).withColumn("rated_year", F.lit(None).cast("int"))
+    df = spark.read.schema(RATINGS).parquet(*paths)
+    rated_year = F.regexp_extract(F.col("_metadata.file_path"), r"/rated_year=([0-9]+)/", 1).cast("int")
+    return df.select(*RATING_COLUMNS, rated_year.alias("rated_year"))

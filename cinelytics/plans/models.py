@@ -163,15 +163,15 @@ def train_rating_model(train: DataFrame, model_dir: str, rank: int = 8, reg: flo
     Ids are 64-bit while ALS takes 32-bit ones, so users and movies are
     renumbered densely and the numbering is saved with the model.
     """
-    dense_index(train, "user_id", "u").write.mode("overwrite").parquet(f"{model_dir}/user_index")
-    dense_index(train, "movie_id", "m").write.mode("overwrite").parquet(f"{model_dir}/movie_index")
+    dense_index(train, "user_id", "u").write.mode("errorifexists").parquet(f"{model_dir}/user_index")
+    dense_index(train, "movie_id", "m").write.mode("errorifexists").parquet(f"{model_dir}/movie_index")
     spark = train.sparkSession
     user_index = spark.read.parquet(f"{model_dir}/user_index")
     movie_index = spark.read.parquet(f"{model_dir}/movie_index")
     mu, users, movies = fit_biases(train)
-    users.select("user_id", "b_u").write.mode("overwrite").parquet(f"{model_dir}/user_bias")
-    movies.select("movie_id", "b_i").write.mode("overwrite").parquet(f"{model_dir}/movie_bias")
-    train.sparkSession.createDataFrame([(float(mu),)], "mu double").write.mode("overwrite").parquet(f"{model_dir}/mu")
+    users.select("user_id", "b_u").write.mode("errorifexists").parquet(f"{model_dir}/user_bias")
+    movies.select("movie_id", "b_i").write.mode("errorifexists").parquet(f"{model_dir}/movie_bias")
+    train.sparkSession.createDataFrame([(float(mu),)], "mu double").write.mode("errorifexists").parquet(f"{model_dir}/mu")
     per_user = users.select("user_id", "b_u").join(user_index, "user_id")
     per_movie = movies.select("movie_id", "b_i").join(movie_index, "movie_id")
     hot_users = find_hot_keys(train.select("user_id"), "user_id")
@@ -180,7 +180,7 @@ def train_rating_model(train: DataFrame, model_dir: str, rank: int = 8, reg: flo
         "u", "m", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("r")
     )
     als = ALS(rank=rank, regParam=reg, maxIter=10, userCol="u", itemCol="m", ratingCol="r", seed=seed, coldStartStrategy="nan")
-    als.fit(resid).write().overwrite().save(f"{model_dir}/als")
+    als.fit(resid).write().save(f"{model_dir}/als")
 
 
 def score_with_saved_model(spark: SparkSession, pairs: DataFrame, model_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def train_popularity_model(train: DataFrame, model_dir: str) -> None:
         F.count_if(F.col("rating") >= 4.0).cast("double").alias("score"), F.count("*").alias("n")
     )
     ranked = global_row_number(per_movie, [F.col("score").desc(), F.col("n").desc(), F.col("movie_id").asc()], rank_col="pop_rank")
-    ranked.write.mode("overwrite").parquet(model_dir)
+    ranked.write.mode("errorifexists").parquet(model_dir)
 
 
 def recommend_unseen(spark: SparkSession, train: DataFrame, model_dir: str, k: int = 10) -> DataFrame:
@@ -262,7 +262,7 @@ def genre_from_synopsis_classifier(spark: SparkSession, movies: DataFrame, movie
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    pipeline.fit(train.withColumn("label", F.col("label").cast("double"))).write().overwrite().save(model_dir)
+    pipeline.fit(train.withColumn("label", F.col("label").cast("double"))).write().save(model_dir)
     scored = PipelineModel.load(model_dir).transform(test)
     return scored.select("movie_id", "label", vector_to_array("probability")[1].alias("probability"))
 
@@ -289,7 +289,7 @@ def revenue_regressor(spark: SparkSession, movies: DataFrame, model_dir: str) ->
         VectorAssembler(inputCols=["log_budget", "log_popularity", "year"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted", regParam=0.01),
     ])
-    pipeline.fit(train).write().overwrite().save(model_dir)
+    pipeline.fit(train).write().save(model_dir)
     scored = PipelineModel.load(model_dir).transform(test)
     return scored.select("movie_id", "budget", "actual", "predicted")
 

@@ -3,15 +3,17 @@
 The feed is a folder (or glob) of Parquet files read with
 ``spark.readStream``; each job keeps its progress and state in a checkpoint
 folder, so a stopped job restarts where it left off.  Sinks written from
-``foreachBatch`` put each micro-batch in its own ``batch=<id>`` folder and
-overwrite that folder, so a batch replayed after a failure replaces its own
-output instead of adding to it.
+``foreachBatch`` put each micro-batch in its own attempt folder; a batch
+replayed after a failure is skipped once an attempt committed, and readers
+take one committed attempt per batch, so no output is counted twice and
+nothing is overwritten.
 
 * :func:`incremental_ratings_ingest` - de-duplicated append into a ratings table.
 * :func:`daily_movie_counts_stream`  - per movie and UTC day counts and mean, no row dropped.
 * :func:`watermarked_daily_counts_stream` - the same counts closed one day after event time passes a day.
 * :func:`sliding_genre_activity_stream` - ratings and raters per genre in 7-day windows sliding daily.
 * :func:`approx_daily_active_users_stream` - HyperLogLog estimate of raters per day.
+* :func:`user_rating_sessions_stream` - rating sessions maintained from the stream.
 """
 
 from __future__ import annotations

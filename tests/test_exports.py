@@ -57,25 +57,34 @@ def test_json_lines_parse_back(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_partitioned_export_reads_back(spark, data_root, folder):
+def test_partitioned_export_reads_back(spark, data_root, folder, tmp_path):
+    from cinelytics.plans.exports import partitioned_ratings_export
+
     data_dir = f"{data_root}/{folder}"
-    df = jobs.partitioned_ratings_export(spark, data_dir)
+    out = str(tmp_path / "ratings")
+    df = partitioned_ratings_export(spark, spark.read.parquet(f"{data_dir}/ratings.parquet"), out)
     src = pq.read_table(f"{data_dir}/ratings.parquet").to_pylist()
     want = Counter(tuple(r.values()) + (r["rated_at"].year,) for r in src)
     got = Counter(tuple(v.replace(tzinfo=datetime.timezone.utc) if isinstance(v, datetime.datetime) else v for v in r) for r in df.collect())
     assert got == want
-    folder_path = df.inputFiles()[0].split("/rated_year=")[0]
-    one = read_ratings_export(spark, folder_path, 2005)
+    one = read_ratings_export(spark, out, 2005)
     assert one.count() == sum(1 for r in src if r["rated_at"].year == 2005)
-    assert "PartitionFilters: [isnotnull(rated_year" in one._jdf.queryExecution().executedPlan().toString()
+    assert one.inputFiles() and all("/rated_year=2005/" in f for f in one.inputFiles())
+
+
+def test_job_export_has_every_row(spark, odd_dir):
+    assert jobs.partitioned_ratings_export(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/ratings.parquet").count()
 
 
 def test_export_replaces_same_partitions_only(spark, odd_dir, tmp_path):
     from cinelytics.plans.exports import partitioned_ratings_export
 
+    # The second export holds ten rows of 2005 only: it replaces 2005 and leaves other years.
     ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet")
     folder = str(tmp_path / "ratings")
     partitioned_ratings_export(spark, ratings, folder)
-    only_2005 = ratings.where(F.year("rated_at") == 2005)
+    only_2005 = ratings.where(F.year("rated_at") == 2005).limit(10)
     out = partitioned_ratings_export(spark, only_2005, folder)
-    assert out.count() == ratings.count()
+    assert out.count() == ratings.count() - ratings.where(F.year("rated_at") == 2005).count() + 10
+    assert read_ratings_export(spark, folder, 2005).count() == 10
+    assert read_ratings_export(spark, folder, 2006).count() == ratings.where(F.year("rated_at") == 2006).count()
