@@ -50,10 +50,11 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     write_json_lines(df, path, mode)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Save ``df`` as a new Parquet table at ``path`` (failing if it exists), optionally partitioned."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 

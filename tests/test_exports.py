@@ -88,3 +88,14 @@ def test_export_replaces_same_partitions_only(spark, odd_dir, tmp_path):
     assert out.count() == ratings.count() - ratings.where(F.year("rated_at") == 2005).count() + 10
     assert read_ratings_export(spark, folder, 2005).count() == 10
     assert read_ratings_export(spark, folder, 2006).count() == ratings.where(F.year("rated_at") == 2006).count()
+
+
+def test_write_parquet_refuses_an_existing_table(spark, tmp_path):
+    from cinelytics.sources.sinks import write_parquet
+
+    df = spark.createDataFrame([(1, 2001), (2, 2002)], "id bigint, year int")
+    path = str(tmp_path / "t")
+    write_parquet(df, path, ["year"])
+    assert sorted(r["year"] for r in spark.read.parquet(path).collect()) == [2001, 2002]
+    with pytest.raises(Exception):
+        write_parquet(df, path)
