@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.sources.storage import ensure_checkpoint_dir
+from cinelytics.sources.storage import ensure_checkpoint_dir, new_run_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
@@ -17,6 +18,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared work folder and read it from there.
+
+    Like :func:`materialize`, but compressed, with columns read only where
+    needed and with a size that Spark knows when it plans joins.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table_or_checkpoint(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """A derived table as a broadcast local table when it has at most ``max_rows`` rows.
 
