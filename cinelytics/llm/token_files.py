@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.llm.bpe import byte_alphabet
 from cinelytics.llm.files import create_file, open_file
 from cinelytics.operators.materialize import written_table
 
@@ -37,7 +39,8 @@ SEEK_TABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers; at about 200 bytes each this stays near 240 MB.
+REMEMBERED_WORDS = 1_200_000
 DOCUMENTS_AT_ONCE = 500
 
 
@@ -56,20 +59,51 @@ class WordwiseTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.alphabet = {byte: ord(char) for char, byte in byte_alphabet().items()}
+        samples = ["a", "the", "straße", "élève", "мир", "日本"]
+        self.direct = list(map(self._letters, samples)) == self._whole(samples)
         self.words: dict[bytes, bytes] = {}
 
+    def _words(self, text: str | None) -> list[bytes]:
+        raw = (text or "").encode()
+        # Capitals make no difference, except in the strings of added tokens.
+        low = raw.lower() if self.lowers else raw
+        return (raw if any(token in low for token in self.added) else low).split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed in ``width`` bytes each."""
-        texts = [(t or "").encode().split() for t in texts]
+        texts = [self._words(t) for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        new = list({w for words in texts for w in words} - self.words.keys())
-        kind = f"<u{self.width}"
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, kind).tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in texts]
+        known = self.words
+        new = {w for words in texts for w in words if w not in known}
+        # A comma or full stop behind a letter or digit is a word of its own.
+        ending = {w for w in new if w[-1] in b",." and w[-2:-1].isalnum()}
+        alone = new - ending | {w[:-1] for w in ending} | {b",", b"."}
+        self._learn([w for w in alone if w not in known])
+        for w in ending:
+            known[w] = known[w[:-1]] + known[w[-1:]]
+        return [b"".join(map(known.__getitem__, words)) for words in texts]
+
+    def _letters(self, word: str) -> list[int] | None:
+        """The ids of a word of small letters only, which needs no normalising or splitting; None for any other."""
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))]
+        return None
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        ids = list(map(self._letters, texts)) if self.direct else [None] * len(texts)
+        other = iter(self._whole([t for t, known in zip(texts, ids) if known is None]))
+        kind = "H" if self.width == 2 else "I"
+        for word, known in zip(words, ids):
+            known = next(other) if known is None else known
+            self.words[word] = struct.pack(f"<{len(known)}{kind}", *known)
 
 
 class TokenFileWriter:

@@ -132,7 +132,8 @@ def normalise_archives(archives: DataFrame, repeated: DataFrame, folder: str) ->
     """
     wanted = repeated.groupBy("archive").agg(F.collect_list(F.struct("number", "refers_to")).alias("repeated"))
     partitions = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    jobs = archives.select("archive").distinct().join(wanted, "archive", "left").repartition(partitions, "archive")
+    # Few rows with much work each: dealt out anew, as adaptive execution would put them in one task.
+    jobs = archives.select("archive").distinct().join(wanted, "archive", "left").repartition(partitions, F.xxhash64("archive"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
