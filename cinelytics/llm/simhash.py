@@ -2,7 +2,7 @@
 
 Each document gets a 64-bit fingerprint, and documents whose fingerprints
 differ in few bits belong together.  To find such fingerprints without
-comparing all of them, each is mapped to its bit counts in 16 segments: two
+comparing all of them, each is mapped to its bit counts in 32 segments: two
 fingerprints that differ in d bits have counts at a Manhattan distance of d at
 most.  A grid range-join on the counts leaves the fingerprints that may have a
 neighbour; those are then compared exactly, and links are followed to whole
@@ -27,8 +27,9 @@ from cinelytics.operators.graph import connected_components
 from cinelytics.operators.materialize import written_table
 
 SEED = 42
-SEGMENT_BITS = 4
-SEGMENTS = 64 // SEGMENT_BITS
+SEGMENT_BITS = 2
+# The lower bit of every segment.
+LOWER_BITS = 0x5555555555555555
 
 # The eight bits of every byte value, the highest first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -73,13 +74,14 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
 
 def _grid_cells(bits: Column) -> Column:
     """The fingerprint's segment counts packed into one integer, and those with one count higher or lower."""
-    counts = [F.bit_count(F.shiftrightunsigned(bits, SEGMENT_BITS * i).bitwiseAND(F.lit(2**SEGMENT_BITS - 1))) for i in range(SEGMENTS)]
-    width = 64 // SEGMENTS
-    own = sum((F.shiftleft(c.cast("long"), width * i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
+    lower, upper = bits.bitwiseAND(F.lit(LOWER_BITS)), F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(LOWER_BITS))
+    own = lower.bitwiseXOR(upper).bitwiseOR(F.shiftleft(lower.bitwiseAND(upper), 1))
     steps = []
-    for i, count in enumerate(counts):
-        step = F.shiftleft(F.lit(1).cast("long"), width * i)
-        steps += [F.when(count < SEGMENT_BITS, own + step), F.when(count > 0, own - step)]
+    for at in range(0, 64, SEGMENT_BITS):
+        count = F.shiftrightunsigned(own, at).bitwiseAND(F.lit(3))
+        one, both = (F.shiftleft(F.lit(mask).cast("long"), at) for mask in (1, 3))
+        # Exclusive or changes this segment alone: 0 to 1, 1 to 0 and 2, 2 to 1.
+        steps += [own.bitwiseXOR(F.when(count == 2, both).otherwise(one)), F.when(count == 1, own.bitwiseXOR(both))]
     return F.array_compact(F.array(own, *steps))
 
 
@@ -93,6 +95,9 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     Not every such pair gets a link of its own: fingerprints around a common
     one are linked to the smallest of them.
     """
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A small table that grows fifty-fold here, so it is dealt out anew.
+    distinct = distinct.repartition(partitions, "fingerprint")
     cells = distinct.select("fingerprint", F.explode(_grid_cells(F.col("fingerprint"))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     candidates = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
