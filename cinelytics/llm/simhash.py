@@ -116,6 +116,11 @@ def near_duplicate_groups(
     can be reached over links.  Null texts count as empty; texts without words
     are linked to each other.  A null identifier is never a component's.
     """
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).drop("component")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """The near-duplicate groups with ``component``, which tells groups apart even where they share an identifier."""
     if max_bits not in (0, 2):
         raise ValueError("max_bits must be 0 or 2")
     marked = written_table(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
@@ -126,10 +131,10 @@ def near_duplicate_groups(
         groups = groups.join(linked, "fingerprint", "left")
         groups = groups.select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
         smallest = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
-        groups = groups.join(smallest, "component").select("fingerprint", "component_id")
+        groups = groups.join(smallest, "component").select("fingerprint", "component", "component_id")
     else:
-        groups = groups.withColumnRenamed("smallest", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+        groups = groups.select("fingerprint", F.col("fingerprint").alias("component"), F.col("smallest").alias("component_id"))
+    return marked.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(
@@ -140,10 +145,9 @@ def without_near_duplicates(
     Where several texts carry that identifier, one text stays; repeated rows
     with equal identifier and text count as one document and stay together.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+    groups = _grouped(docs, shingle_words, max_bits, id_col, text_col)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
-    # A group's fingerprints share a component, but documents with a null identifier may have none to name it by.
-    kept = groups.groupBy(F.coalesce("component_id", "fingerprint").alias("group"), F.col("component_id").isNull()).agg(first.alias("row"))
+    kept = groups.groupBy("component").agg(first.alias("row"))
     kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_text"))
     same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_col) == F.col("kept_text"))
     return docs.join(kept, same, "left_semi")
