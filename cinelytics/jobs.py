@@ -183,6 +183,15 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.duplicate_titles(Tables(spark, data_dir).movies)
 
 
+def catalogue_rows_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.catalogue_rows_in_context(Tables(spark, data_dir).movies)
+
+
+def records_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return deliveries.records_by_genre_and_year(spark, t.movies, t.movie_lines, t.movie_genres)
+
+
 # Rating activity and catalogue composition.
 
 
@@ -318,8 +327,8 @@ def synopsis_term_frequency_by_genre(spark: SparkSession, data_dir: str) -> Data
     return synopsis_text.synopsis_term_frequency_by_genre(t.movies, t.movie_genres)
 
 
-def near_duplicate_synopses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synopsis_text.near_duplicate_synopses(Tables(spark, data_dir).movies)
+def synopsis_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synopsis_text.synopsis_copy_groups(Tables(spark, data_dir).movies)
 
 
 # Streams over the ratings feed.
@@ -396,8 +405,8 @@ def corating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_graph.corating_components(Tables(spark, data_dir).ratings)
 
 
-def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_graph.movie_pagerank(Tables(spark, data_dir).ratings)
+def movie_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_graph.movie_centrality(Tables(spark, data_dir).ratings)
 
 
 def user_rating_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

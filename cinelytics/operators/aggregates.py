@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.operators.joins import skew_join
+from cinelytics.operators.materialize import written_table
+
 Keys = str | Sequence[str]
 
 
@@ -115,6 +118,15 @@ def share_of_groups(df: DataFrame, condition: Column, above_name: str = "n_above
     return counts.withColumn(pct_name, F.try_divide(F.col(above_name), F.col(total_name)) * F.lit(100.0))
 
 
+def with_group_values(df: DataFrame, key: str, aggregates: Sequence[Column]) -> DataFrame:
+    """Every row with ``aggregates`` over all rows of its ``key``, as a window without order gives them.
+
+    Groups are aggregated and joined back, so a key with a third of the rows
+    is not gathered in one task; rows with a null key form no group.
+    """
+    return skew_join(df, df.groupBy(key).agg(*aggregates), key, how="left")
+
+
 def filter_groups(df: DataFrame, keys: Keys, aggregates: Sequence[Column], condition: Column) -> DataFrame:
     """Groups whose aggregates satisfy ``condition`` (SQL ``HAVING``)."""
     return df.groupBy(*_keys(keys)).agg(*aggregates).where(condition)
@@ -123,20 +135,22 @@ def filter_groups(df: DataFrame, keys: Keys, aggregates: Sequence[Column], condi
 def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned on ``order`` and numbered inside each
-    partition; each partition's offset is the row count of the partitions
-    before it, a table with one row per partition.  ``order`` must end with a
-    unique key so the numbering is total.
+    Rows are range-partitioned and sorted on ``order`` and written once with
+    their partition and place in it; each partition's offset is the row count
+    of the partitions before it, a table with one row per partition.
+    ``order`` must end with a unique key so the numbering is total.
     """
     parts = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("__grn_pid", F.spark_partition_id())
-    within = ranged.withColumn("__grn_pos", F.row_number().over(Window.partitionBy("__grn_pid").orderBy(*order)))
-    counts = ranged.groupBy("__grn_pid").agg(F.count("*").alias("__grn_n"))
-    offsets = counts.withColumn(
-        "__grn_off", F.coalesce(F.sum("__grn_n").over(Window.orderBy("__grn_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    numbered = within.join(F.broadcast(offsets.select("__grn_pid", "__grn_off")), "__grn_pid")
-    return numbered.withColumn(rank_col, F.col("__grn_off") + F.col("__grn_pos")).drop("__grn_pid", "__grn_pos", "__grn_off")
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # The identifier holds the partition in its upper bits and the place in the partition in the lower 33.
+    placed = written_table(ranged.withColumn("__at", F.monotonically_increasing_id()), "numbered-rows")
+    partition = F.shiftright("__at", 33).alias("__part")
+    counts = placed.groupBy(partition).agg(F.count("*").alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("__part", F.coalesce(before, F.lit(0)).alias("__before"))
+    numbered = placed.withColumn("__part", partition).join(F.broadcast(offsets), "__part")
+    place = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return numbered.withColumn(rank_col, F.col("__before") + place).drop("__part", "__at", "__before")
 
 
 def group_first(df: DataFrame, keys: Keys, values: Sequence[str], order: Sequence[Column]) -> DataFrame:

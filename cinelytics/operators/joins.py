@@ -3,23 +3,20 @@
 Spark plans an equi-join as a broadcast hash join when one side is known to
 be small, else as a shuffle (sort-merge) join.  In a shuffle join every row
 of one key lands in one task, so a key holding a tenth or a third of a fact
-table turns one task into the whole job.  :func:`skew_join` finds such keys
-first (a grouped count whose result is bounded by the number of shuffle
-partitions) and spreads each of them over several tasks by salting: the big
-side's rows of a hot key get a salt in ``[0, fanout)`` and the other side's
-rows of that key are copied once per salt value, while ordinary keys keep
-salt 0 and are not copied.  Every big row meets exactly one copy, so the
-result is the plain join whichever salt a row gets, and each side is still
-read once.
-
-Broadcasts are only requested for inputs whose size is bounded by a
-parameter (a ``limit``) or measured first (:func:`size_checked_broadcast`);
-everything else is left to Spark's own size-checked planning.
+table turns one task into the whole job.  :func:`skew_join` spreads such keys
+over several tasks: a row of a hot key gets a salt from its own content, and
+the other side's rows of that key are copied once per salt value, while
+ordinary keys keep salt 0 and are not copied.  Every pair of rows meets exactly
+once, and a task that runs again deals its rows out as before.
+
+The hot keys are a table of their own, found by one grouped count inside the
+same query.  It has fewer rows than there are shuffle partitions, so it is
+broadcast; whether a side of the join itself is broadcast is left to Spark's
+own size-checked planning, except where a ``limit`` bounds it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,9 +26,6 @@ from cinelytics.sources.delimited import keyed_records
 
 JOIN_STRATEGIES = ("auto", "broadcast", "shuffle")
 
-# Largest side, in bytes of text, that is broadcast without a shuffle.
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join keeping duplicates: m left and n right rows of a key give m*n rows."""
@@ -49,28 +43,20 @@ def with_strategy(df: DataFrame, strategy: str) -> DataFrame:
     return df
 
 
-def _rows_per_task(big: DataFrame, total: int) -> int:
-    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, math.ceil(total / max(parts, 1)))
-
-
-def find_hot_keys(big: DataFrame, key: str, rows_per_task: int | None = None) -> dict:
-    """Keys of ``big`` holding more rows than one task should take, with a salt fanout each.
+def find_hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
+    """``(key, fanout)`` of the keys holding more rows than one task should take, and how many tasks to spread each over.
 
     ``rows_per_task`` defaults to the table's rows divided by the shuffle
     partitions, so fewer than that many keys can qualify: the result is
     bounded by the partition count, never by the data.
     """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
     if rows_per_task is None:
-        rows_per_task = _rows_per_task(big, big.count())
-    heavy = (
-        big.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > F.lit(2 * rows_per_task))
-        .collect()
-    )
-    return {r[key]: min(1024, math.ceil(r["count"] / rows_per_task)) for r in heavy}
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        per_task = F.ceil(counts.select(F.sum("_n")).scalar() / F.lit(partitions))
+    else:
+        per_task = F.lit(rows_per_task)
+    return counts.where(F.col("_n") > 2 * per_task).select(key, F.ceil(F.col("_n") / per_task).cast("int").alias("fanout"))
 
 
 def skew_join(
@@ -79,65 +65,55 @@ def skew_join(
     key: str,
     how: str = "inner",
     rows_per_task: int | None = None,
-    hot: dict | None = None,
+    hot: DataFrame | None = None,
     strategy: str = "auto",
+    split_both: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` spread over tasks.
 
     ``how`` is 'inner' or 'left' (every ``big`` row kept).  ``small`` is
     "small per key", not small overall: it is shuffled like ``big`` unless
-    Spark finds it small enough to broadcast.  ``strategy`` steers the join of
-    the ordinary keys as in :func:`with_strategy`.
+    Spark finds it small enough to broadcast.  Where ``small`` has hot keys of
+    its own, ``split_both`` spreads those too; it needs an inner join.  ``hot``
+    takes the result of :func:`find_hot_keys` on ``big`` where a caller joins
+    the same keys several times.  ``strategy`` is as in :func:`with_strategy`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_join supports 'inner' and 'left'")
-    if hot is None:
-        hot = find_hot_keys(big, key, rows_per_task)
-    if not hot:
-        return big.join(with_strategy(small, strategy), key, how)
-
-    # One pass over each side: ordinary keys keep salt 0, hot keys spread
-    # over [0, fanout) on the big side and are copied once per salt on the
-    # small side, so every big row meets each matching small row exactly once.
-    is_hot = F.col(key).isin(list(hot))
-    fanout = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])[F.col(key)].cast("int")
-    salt = "__salt"
-    big_salted = big.withColumn(
-        salt, F.when(is_hot, F.pmod(F.xxhash64(F.monotonically_increasing_id()), fanout)).otherwise(F.lit(0)).cast("int")
-    )
-    small_salted = small.withColumn(
-        salt, F.explode(F.when(is_hot, F.sequence(F.lit(0), fanout - F.lit(1))).otherwise(F.array(F.lit(0))))
-    )
-    return big_salted.join(with_strategy(small_salted, strategy), [key, salt], how).drop(salt)
-
-
-def text_bytes(df: DataFrame, text_col: str) -> int:
-    """Bytes of UTF-8 text in ``text_col`` over all rows, measured with one aggregation."""
-    return int(df.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0])
-
-
-def join_broadcast(
-    small_lines: DataFrame,
-    small_key: int,
-    large_lines: DataFrame,
-    large_key: int,
-    line_col: str = "line",
-    limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+    if how not in ("inner", "left") or (split_both and how == "left"):
+        raise ValueError("skew_join supports 'inner' and 'left', and splits both sides only of an inner join")
+    hot = find_hot_keys(big, key, rows_per_task) if hot is None else hot
+    big_salted = _salted(big, key, hot, "__salt")
+    small_salted = _copied(small, key, hot, "__salt")
+    salts = ["__salt"]
+    if split_both:
+        hot_small = find_hot_keys(small, key, rows_per_task)
+        small_salted = _salted(small_salted, key, hot_small, "__salt_small")
+        big_salted = _copied(big_salted, key, hot_small, "__salt_small")
+        salts.append("__salt_small")
+    return big_salted.join(with_strategy(small_salted, strategy), [key, *salts], how).drop(*salts)
+
+
+def _salted(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Rows of hot keys get a salt below the key's fanout, taken from their content."""
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    marked = df.join(F.broadcast(hot), key, "left")
+    return marked.withColumn(salt, F.coalesce(F.pmod(content, F.col("fanout")), F.lit(0)).cast("int")).drop("fanout")
+
+
+def _copied(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Rows of hot keys are repeated for every salt below the key's fanout."""
+    marked = df.join(F.broadcast(hot), key, "left")
+    return marked.withColumn(salt, F.explode(F.sequence(F.lit(0), F.coalesce("fanout", F.lit(1)) - 1))).drop("fanout")
+
+
+def join_broadcast(small_lines: DataFrame, small_key: int, large_lines: DataFrame, large_key: int, line_col: str = "line") -> DataFrame:
     """Enrich large delimited lines from small ones by raw text key at the given positions.
 
-    Returns ``(key, large_rest, small_rest)``.  The small side is broadcast
-    when its measured size is within ``limit_bytes``; beyond that the same
-    rows come from a shuffle join with hot keys salted, so a small side that
-    grew cannot exhaust executor memory.
+    Returns ``(key, large_rest, small_rest)``.  Spark broadcasts the small side
+    while it is within its broadcast threshold and shuffles it beyond that.
     """
     small = keyed_records(small_lines, small_key, line_col, "small_rest")
     large = keyed_records(large_lines, large_key, line_col, "large_rest")
-    if text_bytes(small_lines, line_col) <= limit_bytes:
-        joined = large.join(F.broadcast(small), "key", "inner")
-    else:
-        joined = skew_join(large, small, "key", "inner")
-    return joined.select("key", "large_rest", "small_rest")
+    return skew_join(large, small, "key").select("key", "large_rest", "small_rest")
 
 
 def join_repartition(
@@ -151,11 +127,11 @@ def join_repartition(
     """Join two large delimited inputs by raw text key, both sides shuffled on the key.
 
     Returns ``(key, left_rest, right_rest)``.  Keys holding more rows than a
-    task should take are salted as in :func:`skew_join`.
+    task should take on either side are spread as in :func:`skew_join`.
     """
     left = keyed_records(left_lines, left_key, line_col, "left_rest")
     right = keyed_records(right_lines, right_key, line_col, "right_rest")
-    joined = skew_join(left, right, "key", "inner", rows_per_task=rows_per_task, strategy="shuffle")
+    joined = skew_join(left, right, "key", "inner", rows_per_task=rows_per_task, strategy="shuffle", split_both=True)
     return joined.select("key", "left_rest", "right_rest")
 
 
@@ -170,10 +146,12 @@ def join_limited(
     """Join the first ``n`` rows of ``dim`` in ``order`` to ``facts`` with the requested strategy.
 
     The taken side has at most ``n`` rows, so broadcasting it is always
-    safe; 'shuffle' forces a sort-merge join instead, and 'auto' lets Spark
-    choose.  Every strategy returns the same rows.
+    safe; 'shuffle' forces a sort-merge join with hot keys spread, and 'auto'
+    lets Spark choose.  Every strategy returns the same rows.
     """
     taken = dim.orderBy(*order).limit(n)
+    if strategy == "shuffle":
+        return skew_join(facts, taken, on, strategy=strategy)
     return with_strategy(taken, strategy).join(facts, on, "inner")
 
 

@@ -1,9 +1,8 @@
-"""Materialising small derived tables so later steps can size-check and reuse them."""
+"""Materialising small derived tables so later steps can reuse them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cinelytics.sources.storage import ensure_checkpoint_dir, new_run_dir
 
@@ -27,16 +26,3 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_table_or_checkpoint(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """A derived table as a broadcast local table when it has at most ``max_rows`` rows.
-
-    One job computes ``df`` with a ``limit(max_rows + 1)``, which proves the
-    bound; the rows become a small local table every task receives.  A larger
-    result is checkpointed instead and joined without a broadcast.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return materialize(df)

@@ -74,12 +74,14 @@ def stratified_ratings_sample(ratings: DataFrame, fraction: float = 0.01, seed:
     """Ratings rows kept independently with probability ``fraction``, tagged with their UTC rating year.
 
     Every row of every year is kept at the same rate, so each year's sample
-    is a ``fraction`` Bernoulli sample of that year.  The same seed and input
-    files give the same rows.
+    is a ``fraction`` Bernoulli sample of that year.  A row's chance is a hash of
+    the seed, its content and its number among equal rows, so the same seed
+    and rows give the same sample however the input is stored or split.
     """
-    return ratings.select(*RATING_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed).withColumn(
-        "rated_year", utc_year("rated_at")
-    )
+    counted = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *RATING_COLUMNS, "_copy"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return copies.where(chance < fraction).select(*RATING_COLUMNS, utc_year("rated_at").alias("rated_year"))
 
 
 def approx_profit_quantiles_by_year(movies: DataFrame, accuracy: int = 10_000) -> DataFrame:

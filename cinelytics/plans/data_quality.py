@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cinelytics.functions.text import normalised_title
+from cinelytics.operators.aggregates import with_group_values
 from cinelytics.operators.joins import find_hot_keys, skew_join
+from cinelytics.operators.materialize import written_table
 from cinelytics.sources.schemas import MOVIE_COLUMNS, RATING_COLUMNS
 
 VALID_RATINGS = [x / 2 for x in range(1, 11)]  # 0.5, 1.0, ..., 5.0
@@ -60,6 +62,7 @@ FROM ratings r
 def write_validated_ratings(spark: SparkSession, checked: DataFrame, folder: str) -> DataFrame:
     """Write rows without a problem to ``<folder>/clean`` and the rest, with their problem,
     to ``<folder>/quarantine``; return both read back as one table."""
+    checked = written_table(checked, "checked-ratings")
     checked.where(F.col("problem").isNull()).select(*RATING_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/clean")
     checked.where(F.col("problem").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     clean = spark.read.parquet(f"{folder}/clean").withColumn("problem", F.lit(None).cast("string"))
@@ -265,3 +268,25 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_movies"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
     )
     return groups.where(F.col("n_movies") >= 2)
+
+
+def catalogue_rows_in_context(movies: DataFrame) -> DataFrame:
+    """``(movie_id, title, popularity, n_rows, max_popularity, preferred_title)`` for every catalogue row.
+
+    The last three describe all rows of the id, so rows that disagree can be
+    told apart: how many there are, their highest popularity, and the title of
+    the most popular row (ties to the smallest title; nulls last).
+    """
+    order = F.struct(F.col("popularity").isNull(), -F.col("popularity"), F.col("title").isNull(), F.col("title"))
+    return with_group_values(
+        movies.select("movie_id", "title", "popularity"),
+        "movie_id",
+        [F.count("*").alias("n_rows"), F.max("popularity").alias("max_popularity"), F.min_by("title", order).alias("preferred_title")],
+    )
+
+
+CATALOGUE_ROWS_IN_CONTEXT_SQL = """
+SELECT movie_id, title, popularity, count(*) OVER same_id AS n_rows, max(popularity) OVER same_id AS max_popularity,
+       first_value(title) OVER (PARTITION BY movie_id ORDER BY popularity DESC NULLS LAST, title NULLS LAST) AS preferred_title
+FROM movies WINDOW same_id AS (PARTITION BY movie_id)
+"""

@@ -34,6 +34,9 @@ from cinelytics.plans.data_quality import is_valid_rating
 
 TRAIN_CUT = "2016-01-01 00:00:00"
 
+# Passes without a smaller move after which a fit counts as stuck.
+STALLED_AFTER = 50
+
 
 def _utc_micros(cut: str) -> int:
     dt = datetime.datetime.fromisoformat(cut).replace(tzinfo=datetime.timezone.utc)
@@ -49,7 +52,7 @@ def _before_cut(cut: str) -> F.Column:
 
 
 def fit_biases(
-    ratings: DataFrame, reg: float = 10.0, tol: float = 1e-7, max_iter: int = 200, rows_per_task: int | None = None
+    ratings: DataFrame, reg: float = 10.0, tol: float = 1e-7, rows_per_task: int | None = None
 ) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, user_bias, movie_bias)`` minimising the squared error plus ``reg`` times the squared offsets.
 
@@ -59,7 +62,8 @@ def fit_biases(
     contract at a steady rate ``rho``, it gives the over-relaxation factor
     ``2 / (1 + sqrt(1 - rho))`` of this two-block system, which cuts the
     number of passes several-fold and still converges (any factor in (0, 2)
-    does).  It stops when no movie offset moves more than ``tol``.  Ratings
+    does).  It stops when no movie offset moves more than ``tol``, and fails if
+    the moves stop shrinking before that.  Ratings
     are reduced to (user, movie) sums first, hot users and movies are salted
     in the joins, and both offset tables are checkpointed every iteration.
     """
@@ -67,8 +71,8 @@ def fit_biases(
     pairs = materialize(
         ratings.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("s"), F.count("*").alias("c"))
     )
-    hot_movies = find_hot_keys(pairs.select("movie_id"), "movie_id", rows_per_task)
-    hot_users = find_hot_keys(pairs.select("user_id"), "user_id", rows_per_task)
+    hot_movies = materialize(find_hot_keys(pairs, "movie_id", rows_per_task))
+    hot_users = materialize(find_hot_keys(pairs, "user_id", rows_per_task))
     resid = F.col("s") - F.col("c") * F.lit(mu)
     movie_bias = pairs.select("movie_id").distinct().withColumn("b_i", F.lit(0.0))
     user_bias = None
@@ -82,7 +86,7 @@ def fit_biases(
             key, "n", (F.lit(1.0 - omega) * F.col("_old") + F.lit(omega) * F.col("_step")).alias(col)
         )
 
-    for _ in range(max_iter):
+    while True:
         with_i = skew_join(pairs, movie_bias.select("movie_id", "b_i"), "movie_id", hot=hot_movies)
         user_step = with_i.groupBy("user_id").agg(
             (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("_step"), F.sum("c").alias("n")
@@ -100,6 +104,8 @@ def fit_biases(
         if moved is None or moved < tol:
             break
         moves.append(moved)
+        if len(moves) > STALLED_AFTER and min(moves[-STALLED_AFTER:]) >= min(moves[:-STALLED_AFTER]):
+            raise ArithmeticError(f"the offsets still move by {moved} and no longer settle; tol={tol} is too small for these ratings")
         if omega == 1.0 and len(moves) >= 3 and moves[-2] > 0 and moves[-3] > 0:
             rate, earlier = moves[-1] / moves[-2], moves[-2] / moves[-3]
             if abs(rate - earlier) < 0.05 * rate:
@@ -120,7 +126,11 @@ def rating_bias_model(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-7)
 
 
 def movie_kmeans_clusters(ratings: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 300) -> DataFrame:
-    """``(movie_id, cluster, distance)``: k-means on (mean rating, ln(1 + ratings)) run to a fixed point."""
+    """``(movie_id, cluster, distance)``: k-means on (mean rating, ln(1 + ratings)) run to a fixed point.
+
+    The library's fit stops after ``max_iter`` rounds at the latest; its centres
+    are then moved to their movies' means until they stay where they are.
+    """
     features = (
         ratings.where(F.col("rating").isNotNull())
         .groupBy("movie_id")
@@ -129,12 +139,24 @@ def movie_kmeans_clusters(ratings: DataFrame, k: int = 8, seed: int = 1, max_ite
     features = materialize(features)
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
-    centers = model.clusterCenters()
-    cx = F.array(*[F.lit(float(c[0])) for c in centers])
-    cy = F.array(*[F.lit(float(c[1])) for c in centers])
-    assigned = model.transform(vec)
-    dist = F.sqrt(F.pow(F.col("x") - cx[F.col("cluster")], 2) + F.pow(F.col("y") - cy[F.col("cluster")], 2))
-    return assigned.select("movie_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    centers = [(float(x), float(y)) for x, y in model.clusterCenters()]
+    while True:
+        nearest = _nearest(centers)
+        means = features.groupBy(nearest["cluster"].alias("cluster")).agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect()
+        moved = list(centers)
+        for r in means:
+            moved[r["cluster"]] = (r["x"], r["y"])
+        if max(map(math.dist, moved, centers)) < 1e-9:
+            return features.select("movie_id", nearest["cluster"].alias("cluster"), nearest["distance"].alias("distance"))
+        centers = moved
+
+
+def _nearest(centers: list[tuple[float, float]]) -> F.Column:
+    """``struct(distance, cluster)`` of the centre nearest to the columns ``x`` and ``y``."""
+    return F.array_min(F.array(*[
+        F.struct(F.hypot(F.col("x") - F.lit(x), F.col("y") - F.lit(y)).alias("distance"), F.lit(i).alias("cluster"))
+        for i, (x, y) in enumerate(centers)
+    ]))
 
 
 # ---------------------------------------------------------------- rating prediction
@@ -147,8 +169,9 @@ def _train_test(ratings: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
     latest = later.groupBy("user_id", "movie_id").agg(F.max_by("rating", "rated_at").alias("rating"))
     known_users = train.select("user_id").distinct()
     known_movies = train.select("movie_id").distinct()
-    test = latest.join(known_users, "user_id", "left_semi").join(known_movies, "movie_id", "left_semi")
-    return train, test
+    # Both lists have one row for each id, so these joins keep a test pair once and drop those without a match.
+    test = skew_join(skew_join(latest, known_users, "user_id"), known_movies, "movie_id")
+    return train, materialize(test.select("user_id", "movie_id", "rating"))
 
 
 def dense_index(ids: DataFrame, col: str, index_col: str) -> DataFrame:
@@ -179,7 +202,8 @@ def train_rating_model(train: DataFrame, model_dir: str, rank: int = 8, reg: flo
     resid = skew_join(skew_join(train, per_user, "user_id", hot=hot_users), per_movie, "movie_id", hot=hot_movies).select(
         "u", "m", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("r")
     )
-    als = ALS(rank=rank, regParam=reg, maxIter=10, userCol="u", itemCol="m", ratingCol="r", seed=seed, coldStartStrategy="nan")
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    als = ALS(rank=rank, regParam=reg, maxIter=10, numUserBlocks=blocks, numItemBlocks=blocks, userCol="u", itemCol="m", ratingCol="r", seed=seed, coldStartStrategy="nan")
     als.fit(resid).write().save(f"{model_dir}/als")
 
 

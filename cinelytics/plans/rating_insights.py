@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cinelytics.functions.columns import from_year_start, period_label, profit_pct, word_count
 from cinelytics.operators.aggregates import arg_min, share_of_groups, top_with_ties
 from cinelytics.operators.joins import find_hot_keys, skew_join
-from cinelytics.operators.materialize import small_table_or_checkpoint
 
 
 def most_profitable_by_year(movies: DataFrame, from_year: int = 2000) -> DataFrame:
@@ -169,8 +168,8 @@ def top_rater_by_genre(
 
     Plan: ratings are counted per (movie, user) and tags per (movie, genre)
     before they meet, the join salts movies that hold more ratings than a task
-    should take, and the winners (one per genre) are collected under a
-    proven row bound and broadcast to filter the ratings once more.
+    should take, and the winners (one per genre) filter the ratings once more,
+    broadcast by Spark when it sees how few they are.
     """
     rated = ratings.where(F.col("rating").isNotNull())
     pairs = rated.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n_r"))
@@ -184,7 +183,6 @@ def top_rater_by_genre(
     winners = arg_min(
         activity, "genre", ["user_id", "rating_count"], [-F.col("rating_count"), F.col("user_id")]
     )
-    winners = small_table_or_checkpoint(winners)
 
     mine = rated.select("user_id", "movie_id", "rating").join(winners, "user_id")
     mine = mine.join(tags.select("movie_id", "genre"), ["movie_id", "genre"], "left_semi")

@@ -1,15 +1,14 @@
 """Text analytics over movie synopses.
 
 * :func:`synopsis_term_frequency_by_genre` - the most frequent words of each genre.
-* :func:`near_duplicate_synopses`          - movie pairs whose synopses are near copies.
+* :func:`synopsis_copy_groups`             - movies grouped by near copies of one synopsis.
 
 Near copies are found with MinHash signatures cut into bands (locality
 sensitive hashing): two synopses become candidates only when all signature
 rows of some band agree, which happens with probability ``1 - (1 - J^r)^b``
 for Jaccard similarity ``J``.  Identical texts are collapsed to one document
 before hashing, so a text copied many times does not make a bucket that
-pairs everything with everything; its copies are paired once at the end,
-because every such pair is part of the answer.
+pairs everything with everything; its copies only join its group at the end.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.text import LETTER_OR_DIGIT_RUN, LETTER_RUN, shingles, tokens
 from cinelytics.operators.aggregates import top_k
+from cinelytics.operators.graph import connected_components
+from cinelytics.operators.joins import skew_join
+from cinelytics.operators.materialize import materialize
 
 SHINGLE_TOKENS = 5
 BANDS = 20
@@ -74,14 +76,15 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_synopses(movies: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``(movie_a, movie_b, jaccard)`` for movies whose synopsis 5-token shingle sets have Jaccard >= ``threshold``.
+def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """``(movie_id, group_id, n_movies)``: the near copies each movie's synopsis belongs to.
 
-    Synopses that are null, empty or under five tokens are ignored; a
-    movie's text is its smallest remaining synopsis.  Tokens are runs of
-    letters or digits, lower-cased.
-    Candidates come from signature bands, and every reported Jaccard is
-    computed exactly from the shingle sets.
+    Two synopses are linked when their sets of 5-token shingles have a Jaccard
+    similarity of ``threshold`` or more, and a group is all that links reach;
+    ``group_id`` is its smallest movie id.  Synopses that are null, empty or
+    under five tokens are ignored; a movie's text is its smallest remaining
+    synopsis.  Tokens are runs of letters or digits, lower-cased.
+    Candidates come from signature bands, and every link is checked exactly.
     """
     usable = (
         movies.where(F.col("synopsis").isNotNull())
@@ -115,14 +118,8 @@ def near_duplicate_synopses(movies: DataFrame, threshold: float = 0.7, bands: in
         .select("doc_a", "doc_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
-    a_ids = ids.select(F.col("doc").alias("doc_a"), F.col("movie_id").alias("id_a"))
-    b_ids = ids.select(F.col("doc").alias("doc_b"), F.col("movie_id").alias("id_b"))
-    across = scored.join(a_ids, "doc_a").join(b_ids, "doc_b").select(
-        F.least("id_a", "id_b").alias("movie_a"), F.greatest("id_a", "id_b").alias("movie_b"), "jaccard"
-    )
-    same_a = ids.select(F.col("doc"), F.col("movie_id").alias("movie_a"))
-    same_b = ids.select(F.col("doc"), F.col("movie_id").alias("movie_b"))
-    copies = same_a.join(same_b, "doc").where(F.col("movie_a") < F.col("movie_b")).select(
-        "movie_a", "movie_b", F.lit(1.0).alias("jaccard")
-    )
-    return across.unionByName(copies)
+    linked = connected_components(scored, "doc_a", "doc_b").withColumnRenamed("node", "doc")
+    members = skew_join(ids, linked, "doc", how="left").select("movie_id", F.coalesce("component", "doc").alias("component"))
+    members = materialize(members)
+    groups = members.groupBy("component").agg(F.min("movie_id").alias("group_id"), F.count("*").alias("n_movies"))
+    return skew_join(members, groups, "component").select("movie_id", "group_id", "n_movies")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.columns import month_start, seconds_between, utc_date, week_start
 from cinelytics.operators.aggregates import group_percentile, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
+from cinelytics.operators.materialize import written_table
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -134,13 +135,12 @@ def user_rating_gaps(ratings: DataFrame) -> DataFrame:
         "user_id",
         seconds_between(F.col("_first"), F.lag("_last").over(Window.partitionBy("user_id").orderBy("_bucket"))).alias("gap"),
     ).where(F.col("gap").isNotNull())
-    all_gaps = inner.unionByName(across)
-    gaps = all_gaps.groupBy("user_id").agg(F.count("*").alias("n_gaps"), F.max("gap").alias("max_gap_seconds"))
-    median = group_percentile(all_gaps, "user_id", "gap", 0.5, "median_gap_seconds")
-    span = buckets.groupBy("user_id").agg(seconds_between(F.max("_last"), F.min("_first")).alias("_span"))
-    return gaps.join(median, "user_id").join(span, "user_id").select(
-        "user_id", "n_gaps", "median_gap_seconds", "max_gap_seconds", (F.col("_span") / F.col("n_gaps")).alias("mean_gap_seconds")
+    all_gaps = written_table(inner.unionByName(across), "rating-gaps")
+    gaps = all_gaps.groupBy("user_id").agg(
+        F.count("*").alias("n_gaps"), F.max("gap").alias("max_gap_seconds"), F.avg("gap").alias("mean_gap_seconds")
     )
+    median = group_percentile(all_gaps, "user_id", "gap", 0.5, "median_gap_seconds")
+    return gaps.join(median, "user_id").select("user_id", "n_gaps", "median_gap_seconds", "max_gap_seconds", "mean_gap_seconds")
 
 
 USER_RATING_GAPS_SQL = """
@@ -233,8 +233,8 @@ FROM x JOIN sz ON sz.cm = x.cm
 def late_arrival_report(ratings: DataFrame, late_after_seconds: float = 86_400.0) -> DataFrame:
     """Per UTC day of arrival: rows, late rows (delay above ``late_after_seconds``), late share, worst delay and oldest event."""
     delay = seconds_between(F.col("loaded_at"), F.col("rated_at"))
-    per_bucket = ratings.select(utc_date("loaded_at").alias("load_bucket"), delay.alias("_delay"), "rated_at")
-    return per_bucket.groupBy("load_bucket").agg(
+    per_day = ratings.select(utc_date("loaded_at").alias("load_day"), delay.alias("_delay"), "rated_at")
+    return per_day.groupBy("load_day").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("_delay") > late_after_seconds).cast("long").alias("n_late"),
         (F.count_if(F.col("_delay") > late_after_seconds) / F.count("*")).alias("late_share"),
@@ -244,12 +244,12 @@ def late_arrival_report(ratings: DataFrame, late_after_seconds: float = 86_400.0
 
 
 LATE_ARRIVAL_REPORT_SQL = """
-WITH d AS (SELECT CAST(loaded_at AS DATE) AS load_bucket, (epoch_us(loaded_at) - epoch_us(rated_at)) / 1e6 AS delay, rated_at
+WITH d AS (SELECT CAST(loaded_at AS DATE) AS load_day, (epoch_us(loaded_at) - epoch_us(rated_at)) / 1e6 AS delay, rated_at
            FROM ratings)
-SELECT load_bucket, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 86400) AS BIGINT) AS n_late,
+SELECT load_day, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 86400) AS BIGINT) AS n_late,
        count(*) FILTER (WHERE delay > 86400) / count(*) AS late_share, max(delay) AS max_delay_seconds,
        min(rated_at) AS oldest_rated_at
-FROM d GROUP BY load_bucket
+FROM d GROUP BY load_day
 """
 
 

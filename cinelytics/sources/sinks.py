@@ -12,6 +12,7 @@ from cinelytics.sources.tables import scan_csv_quoted
 CSV_WRITE_OPTIONS = {
     "header": "false",
     "sep": ",",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

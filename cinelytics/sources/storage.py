@@ -73,6 +73,12 @@ def attempt_folder(root: str, prefix: str, number: int) -> str:
     return f"{root.rstrip('/')}/{prefix}={number:012d}.{uuid.uuid4().hex}"
 
 
+def attempt_committed(spark: SparkSession, root: str, prefix: str, number: int) -> bool:
+    """Whether a write of item ``number`` committed; other items' folders are not looked at."""
+    fs, pattern = _fs_and_path(spark, f"{root.rstrip('/')}/{prefix}={number:012d}.*/_SUCCESS")
+    return bool(fs.globStatus(pattern))
+
+
 def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     """For each number, the path of its first attempt folder whose write committed (``_SUCCESS``)."""
     found: dict[int, str] = {}

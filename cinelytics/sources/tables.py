@@ -33,6 +33,7 @@ SUPPORTED_FORMATS = ("csv", "parquet")
 # also turn "" into null.
 CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
+    "lineSep": "\n",
     "header": "false",
     "sep": ",",
     "quote": '"',
@@ -42,8 +43,8 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 

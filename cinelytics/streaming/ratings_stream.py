@@ -22,12 +22,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cinelytics.functions.columns import month_start, utc_date
 from cinelytics.operators.aggregates import arg_max
 from cinelytics.operators.joins import skew_join
 from cinelytics.sources.schemas import RATING_COLUMNS, RATINGS
-from cinelytics.sources.storage import attempt_folder, committed_attempts, path_exists
+from cinelytics.sources.storage import attempt_committed, attempt_folder, committed_attempts, path_exists
 
 KEY = ["user_id", "movie_id", "rated_at"]
 DAY = "1 day"
@@ -36,6 +37,7 @@ DAY = "1 day"
 DAILY_COUNTS_SCHEMA = "movie_id bigint, window_start timestamp, n_ratings bigint, n_rated bigint, mean_rating double"
 GENRE_DAY_USER_SCHEMA = "genre string, day date, user_id bigint, n bigint"
 DAILY_USERS_SCHEMA = "window_start timestamp, n_rows bigint, est_users double"
+INGESTED_SCHEMA = StructType([*RATINGS.fields, StructField("rated_month", DateType())])
 LANDED_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rated_at timestamp"
 
 
@@ -67,7 +69,7 @@ def batch_folder_writer(path: str, partition_by: list[str] | None = None) -> Cal
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_attempts(df.sparkSession, path, "batch"):
+        if attempt_committed(df.sparkSession, path, "batch", batch_id):
             return
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -138,8 +140,9 @@ def ingest_batch(target: str) -> Callable[[DataFrame, int], None]:
         if span["lo"] is None:
             return
         if path_exists(spark, target):
+            # A first write that broke off leaves a folder without data, which has no schema of its own.
             present = (
-                spark.read.parquet(target)
+                spark.read.schema(INGESTED_SCHEMA).parquet(target)
                 .where(F.col("rated_month").isin(span["months"]) & F.col("rated_at").between(span["lo"], span["hi"]))
                 .select(*KEY)
             )
@@ -170,7 +173,7 @@ def incremental_ratings_ingest(
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*RATING_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(target).select(*RATING_COLUMNS)
 
 
 # ---------------------------------------------------------------- windowed counts

@@ -88,7 +88,7 @@ def test_stratified_sample(spark, data_root, folder):
     src = ratings_rows(data_dir)
     ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
     first = stratified_ratings_sample(ratings, 0.01, seed=11).collect()
-    second = stratified_ratings_sample(ratings, 0.01, seed=11).collect()
+    second = stratified_ratings_sample(ratings.repartition(5), 0.01, seed=11).collect()
     assert Counter(map(tuple, first)) == Counter(map(tuple, second))
     src_counts = Counter(tuple(_naive(v) for v in r.values()) for r in src)
     got = Counter(tuple(r)[:5] for r in first)

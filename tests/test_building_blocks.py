@@ -9,13 +9,13 @@ from cinelytics.operators.aggregates import (
     best_and_worst,
     count_distinct,
     global_row_number,
+    with_group_values,
     group_first,
     mean_of_means,
     share_of_groups,
     top_with_ties,
 )
 from cinelytics.operators.joins import union_tagged
-from cinelytics.operators.windows import window_count, window_first, window_max
 from cinelytics.sources.tables import csv_to_parquet, load_table, sql_over_views
 
 
@@ -62,10 +62,10 @@ def test_global_row_number_is_total(spark):
     assert sorted((r["rank"], r["v"]) for r in got) == [(i + 1, 999 - i) for i in range(1000)]
 
 
-def test_window_helpers(spark):
-    df = spark.createDataFrame([("a", 1, None), ("a", 3, 2.0), ("b", 2, 1.0)], "k string, x int, y double")
-    out = window_first(window_count(window_max(df, ["k"], "x"), ["k"], "y"), ["k"], [F.col("x").desc()], "y").orderBy("k", "x")
-    assert [tuple(r) for r in out.collect()] == [("a", 1, None, 3, 1, 2.0), ("a", 3, 2.0, 3, 1, 2.0), ("b", 2, 1.0, 2, 1, 1.0)]
+def test_group_values_on_every_row(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", None), (None, 5)], "k string, x int")
+    out = with_group_values(df, "k", [F.count("*").alias("n"), F.max("x").alias("top")])
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([("a", 1, 2, 3), ("a", 3, 2, 3), ("b", None, 1, None), (None, 5, None, None)], key=str)
 
 
 def test_union_tagged_keeps_duplicates(spark):

@@ -18,6 +18,7 @@ CASES = [
     ("movies_without_genres", dq.MOVIES_WITHOUT_GENRES_SQL),
     ("duplicate_movie_ids_report", dq.DUPLICATE_MOVIE_IDS_REPORT_SQL),
     ("column_profile", dq.COLUMN_PROFILE_SQL),
+    ("catalogue_rows_in_context", dq.CATALOGUE_ROWS_IN_CONTEXT_SQL),
 ]
 
 

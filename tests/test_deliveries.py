@@ -178,3 +178,28 @@ def test_infer_csv_schema_types_on_built_records(spark):
     assert types["_c1"] == "string" and types["_c2"] == "string" and types["_c4"] == "double"
     rows = {r["_c0"]: r for r in df.collect()}
     assert rows[10]["_c1"] == "Night, Day" and rows[10]["_c2"] == "two\nlines" and rows[11]["_c7"] == 7.5
+
+
+def test_a_record_with_an_open_quote_swallows_no_other(spark):
+    from cinelytics.plans.deliveries import infer_csv_schema
+
+    # Made-up records; the second has an open quote, the third a line break behind its last quote.
+    texts = ['"A"', '"B', '"C"\n', *"DEFG"]
+    lines = spark.createDataFrame([(i, 1, f"{i},t,s,2001-01-01,9,1,2,{t}") for i, t in enumerate(texts)], "line_no bigint, batch_id int, line string")
+    folder = new_run_dir(spark, "test-infer") + "/records.csv"
+    assert sorted(r["_c0"] for r in infer_csv_schema(spark, lines, folder).collect()) == [0, 3, 4, 5, 6]
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{folder}_rejected").collect()) == [1, 2]
+
+
+def test_records_beside_the_catalogue(spark):
+    from cinelytics.plans.deliveries import records_by_genre_and_year
+
+    # Made-up rows: a movie with two rows, a delivered record without a date, one that is no valid CSV.
+    movies = spark.createDataFrame([(1, "2001-05-01"), (1, "2001-06-01"), (2, None), (3, "1999-01-01")], "movie_id long, d string")
+    movies = movies.selectExpr("movie_id", "CAST(d AS DATE) AS release_date")
+    lines = spark.createDataFrame([(1, 1, "1,t,s,2001-05-01T00:00:00.000Z"), (2, 1, "2,t,s,"), (3, 1, '1,"t')], "line_no bigint, batch_id int, line string")
+    genres = spark.createDataFrame([(1, "Drama"), (1, "Drama"), (2, "Comedy")], "movie_id long, genre string")
+    got = {tuple(r) for r in records_by_genre_and_year(spark, movies, lines, genres).collect()}
+    assert got == {
+        ("catalogue", "Drama", 2001, 2, 1), ("catalogue", "Comedy", None, 1, 1), ("delivery", "Drama", 2001, 1, 1), ("delivery", "Comedy", None, 1, 1),
+    }

@@ -99,3 +99,15 @@ def test_write_parquet_refuses_an_existing_table(spark, tmp_path):
     assert sorted(r["year"] for r in spark.read.parquet(path).collect()) == [2001, 2002]
     with pytest.raises(Exception):
         write_parquet(df, path)
+
+
+def test_line_breaks_of_every_kind_survive_the_round_trip(spark):
+    from cinelytics.plans.exports import csv_parquet_round_trip
+    from cinelytics.sources.schemas import MOVIES
+    from cinelytics.sources.storage import new_run_dir
+
+    # Invented texts, that with CR LF first in its file.
+    rows = [(i, text, None, None, None, None, None, None) for i, text in enumerate(["a\r\nb", "a\rb", "a\nb", "a\r"])]
+    movies = spark.createDataFrame(rows, MOVIES).coalesce(1)
+    back = csv_parquet_round_trip(spark, movies, new_run_dir(spark, "test-line-breaks") + "/movies.csv")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)

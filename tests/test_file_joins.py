@@ -83,10 +83,9 @@ def test_small_join_helpers(spark, odd_dir):
     assert agg.agg(F.sum("n")).first()[0] == ratings.join(genres.distinct(), "movie_id").count()
 
 
-def test_broadcast_join_falls_back_beyond_its_limit(spark, odd_dir):
-    from cinelytics.operators.joins import join_broadcast
-
-    small = spark.read.parquet(f"{odd_dir}/genre_lines.parquet")
-    large = spark.read.parquet(f"{odd_dir}/movie_lines.parquet").select("line")
-    df = join_broadcast(small, 0, large, 0, limit_bytes=0)
-    assert_same_rows(df, duck(odd_dir), fj.RAW_KEY_JOIN_SQL)
+def test_keys_hot_on_either_side_are_split(spark):
+    left = spark.range(600).selectExpr("IF(id < 400, 1, id % 7) AS k", "id AS a")
+    right = spark.range(300).selectExpr("IF(id < 150, 2, id % 5) AS k", "id AS b")
+    plain = left.join(right, "k")
+    split = skew_join(left, right, "k", rows_per_task=20, split_both=True)
+    same_rows(split.select(plain.columns).collect(), plain.collect())

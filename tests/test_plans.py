@@ -18,7 +18,7 @@ LAZY_JOBS = [
     "rolling_movie_rating_30d", "user_rating_gaps", "user_rating_sessions", "user_cohort_retention",
     "late_arrival_report", "weekly_trending_movies", "approx_distinct_raters_per_movie",
     "approx_rating_quantiles_by_genre", "heavy_hitter_movies", "stratified_ratings_sample",
-    "approx_profit_quantiles_by_year", "synopsis_term_frequency_by_genre", "near_duplicate_synopses",
+    "approx_profit_quantiles_by_year", "synopsis_term_frequency_by_genre", "synopsis_copy_groups",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

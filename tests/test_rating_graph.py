@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from cinelytics import jobs
+from cinelytics.plans.rating_graph import corating_components
 
 
 def edge_sets(data_dir):
@@ -57,10 +58,17 @@ def test_pagerank_against_dense_iteration(spark, sf001):
     s = np.full(n, 1.0 / n)
     for _ in range(1000):
         s = 0.15 / n + 0.85 * s @ p
-    got = {r["movie_id"]: r for r in jobs.movie_pagerank(spark, sf001).collect()}
+    got = {r["movie_id"]: r for r in jobs.movie_centrality(spark, sf001).collect()}
     assert set(got) == set(ids)
     assert abs(sum(r["score"] for r in got.values()) - 1.0) < 1e-9
     for m, i in idx.items():
         assert abs(got[m]["score"] - s[i]) < 1e-9
         exact = int((w[i] > 0).sum())
-        assert abs(got[m]["n_neighbours"] - exact) <= max(2, 0.02 * exact)
+        assert abs(got[m]["est_neighbours"] - exact) <= max(2, 4 * 0.023 * exact)
+
+
+def test_a_long_chain_of_movies_is_one_component(spark):
+    # User n rated movies n and n + 1 only.
+    ratings = spark.range(500).selectExpr("id AS user_id", "explode(array(id, id + 1)) AS movie_id")
+    rows = corating_components(ratings).distinct().collect()
+    assert len(rows) == 501 and {tuple(r)[1:] for r in rows} == {(0, 501, 500)}

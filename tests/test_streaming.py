@@ -101,3 +101,10 @@ def test_batch_writer_writes_a_replayed_batch_once(spark, odd_dir):
     assert {r["_batch"] for r in got.select("_batch").distinct().collect()} == {3}
     empty = rs.read_batches(spark, new_run_dir(spark, "test-empty") + "/out", rs.LANDED_RATINGS_SCHEMA)
     assert empty.count() == 0
+
+
+def test_ingest_restarts_after_its_first_write_broke_off(spark, odd_dir, tmp_path):
+    target = tmp_path / "ratings"
+    (target / "_temporary" / "0").mkdir(parents=True)
+    got = rs.incremental_ratings_ingest(spark, f"{odd_dir}/ratings.parquet", str(target), str(tmp_path / "checkpoint"))
+    assert got.count() == spark.read.parquet(f"{odd_dir}/ratings.parquet").dropDuplicates(rs.KEY).count()

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,7 +34,7 @@ def shingle_sets(data_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_near_duplicates_against_all_pairs(spark, data_root, folder):
+def test_copy_groups_against_all_pairs(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     sets = shingle_sets(data_dir)
     ids = sorted(sets)
@@ -45,11 +46,19 @@ def test_near_duplicates_against_all_pairs(spark, data_root, folder):
                 j = inter / len(sets[a] | sets[b])
                 if j >= 0.7:
                     truth[(a, b)] = j
-    got = {(r["movie_a"], r["movie_b"]): r["jaccard"] for r in jobs.near_duplicate_synopses(spark, data_dir).collect()}
-    for pair, j in got.items():
-        assert pair[0] < pair[1]
-        assert pair in truth and abs(truth[pair] - j) < 1e-12
+    linked = {m: {m} for m in ids}
+    for a, b in truth:
+        if linked[a] is not linked[b]:
+            linked[a] |= linked[b]
+            for m in linked[b]:
+                linked[m] = linked[a]
+    rows = jobs.synopsis_copy_groups(spark, data_dir).collect()
+    got = {r["movie_id"]: r["group_id"] for r in rows}
+    assert len(rows) == len(got) and sorted(got) == ids
+    sizes = Counter(got.values())
+    for r in rows:
+        assert r["n_movies"] == sizes[r["group_id"]] and r["group_id"] <= r["movie_id"] and r["group_id"] in linked[r["movie_id"]]
     strong = [p for p, j in truth.items() if j >= 0.9]
     if folder == "odd":
         assert strong, "the odd rows hold near copies"
-    assert sum(p in got for p in strong) >= 0.9 * len(strong)
+    assert sum(got[a] == got[b] for a, b in strong) >= 0.9 * len(strong)

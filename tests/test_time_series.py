@@ -37,3 +37,11 @@ def test_sessions_chain_across_midnight(spark):
     )
     got = sorted((r["user_id"], str(r["session_start"]), r["n_ratings"], r["n_movies"]) for r in user_rating_sessions(df).collect())
     assert got == [(1, "2020-01-01 23:50:00", 3, 2), (1, "2020-01-02 01:10:01", 1, 1), (2, "2020-01-02 00:00:00", 1, 1)]
+
+
+def test_medians_do_not_depend_on_reused_shuffles(spark, sf001):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert_same_rows(jobs.user_rating_gaps(spark, sf001), duck(sf001), ts.USER_RATING_GAPS_SQL)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
