@@ -8,6 +8,7 @@ grade and the probability of reaching a given one, by which texts are chosen.
 
 from __future__ import annotations
 
+import math
 import operator
 from zlib import crc32
 
@@ -30,7 +31,7 @@ _WORD_BREAKS = bytes(b if b in _LETTERS or b in b"0123456789" else 32 for b in r
 def text_features(text: str | None) -> set[int]:
     """Hashed features of a text: its distinct words and their beginnings, and how much of it is capitals, symbols and repetition.
 
-    The beginnings stand for a word in all its endings.  The shares are counted in twentieths, so that they say the same of short and long texts.
+    The beginnings stand for a word in all its endings.  A share has one feature for each twentieth it exceeds, so that rare high shares also count as the common lower ones.
     """
     raw = (text or "").encode()
     words = raw.lower().translate(_WORD_BREAKS).split()
@@ -43,7 +44,7 @@ def text_features(text: str | None) -> set[int]:
         b"symbols": len(raw.translate(None, _NO_SYMBOLS)) / max(1, len(raw)),
         b"repeats": sum(map(operator.eq, words, words[1:])) / max(1, len(words)),
     }
-    found.update(crc32(b"share of %s: %d" % (name, -(-20 * share // 1))) for name, share in shares.items())
+    found.update(crc32(b"share of %s: over %d" % (name, k)) for name, share in shares.items() for k in range(math.ceil(20 * share)))
     return {h % FEATURES for h in found}
 
 
