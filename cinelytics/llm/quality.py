@@ -61,7 +61,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(self.thresholds - scores[:, None]))
 
 
-def fit_ordinal(samples: list[list[int]], grades: np.ndarray, penalty: float = 0.5, steps: int = 300, clear: float = 5.0) -> OrdinalModel:
+def fit_ordinal(samples: list[np.ndarray], grades: np.ndarray, penalty: float = 0.5, steps: int = 300, clear: float = 5.0) -> OrdinalModel:
     """Fit weights and thresholds by full-batch gradient steps with an L1 penalty.
 
     A feature takes part if the mean grade of its samples lies ``clear``
@@ -69,13 +69,15 @@ def fit_ordinal(samples: list[list[int]], grades: np.ndarray, penalty: float = 0
     small weights from its many ordinary words.
     """
     top = int(grades.max())
-    row = np.repeat(np.arange(len(samples)), [len(s) for s in samples])
-    names, column, seen = np.unique(
-        np.concatenate([np.array(s, np.int64) for s in samples]), return_inverse=True, return_counts=True
-    )
-    shift = np.bincount(column, (grades - grades.mean())[row], len(names))
-    telling = (np.abs(shift) >= clear * grades.std() * np.sqrt(seen))[column]
-    row, column = row[telling], column[telling]
+    # Sample by sample, so that memory holds little besides the samples themselves.
+    seen, shift = np.zeros(FEATURES), np.zeros(FEATURES)
+    for sample, above_mean in zip(samples, grades - grades.mean()):
+        seen[sample] += 1
+        shift[sample] += above_mean
+    telling = (seen > 0) & (np.abs(shift) >= clear * grades.std() * np.sqrt(seen))
+    names, place = np.flatnonzero(telling), np.cumsum(telling) - 1
+    kept = [place[sample[telling[sample]]] for sample in samples]
+    row, column = np.repeat(np.arange(len(kept)), [len(k) for k in kept]), np.concatenate(kept)
     weights, cuts = np.zeros(len(names)), np.linspace(-2, -1, top)
     seen_w, seen_c = np.full(len(names), 1e-8), np.full(top, 1e-8)
     for _ in range(steps):
@@ -111,7 +113,8 @@ def fit_quality_model(
     """
     chosen = ratings.select("doc_id", F.col("grade").cast("int")).where("doc_id is not null and grade is not null")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
-    features = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(text_features(t))), "array<int>")
+    # Packed as 32-bit integers, which take a tenth of the memory of a list on the driver.
+    features = F.pandas_udf(lambda texts: texts.map(lambda t: np.array(sorted(text_features(t)), "<i4").tobytes()), "binary")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # The sample has sample_rows rows at most, so it can be broadcast and its features collected.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", features("text").alias("features"))
@@ -119,7 +122,7 @@ def fit_quality_model(
     grades = np.array([r["grade"] for r in rows], np.int64)
     if len(set(grades.tolist())) < 2:
         return OrdinalModel({}, [-30.0])
-    return fit_ordinal([r["features"] for r in rows], grades)
+    return fit_ordinal([np.frombuffer(r["features"], "<i4") for r in rows], grades)
 
 
 def quality(text: Column, model: OrdinalModel) -> Column:
