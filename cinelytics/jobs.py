@@ -18,12 +18,14 @@ from cinelytics.plans import (
     models,
     rating_graph,
     rating_insights,
+    reports,
     synopsis_text,
     time_series,
 )
+from cinelytics.operators.materialize import written_table
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
-from cinelytics.sources.tables import Tables
+from cinelytics.sources.tables import Tables, scan_parquet
 from cinelytics.streaming import ratings_stream
 
 
@@ -192,6 +194,26 @@ def records_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.records_by_genre_and_year(spark, t.movies, t.movie_lines, t.movie_genres)
 
 
+def movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return written_table(reports.movie_scorecard(t.movies, t.movie_genres, t.ratings), "movie-scorecard")
+
+
+def movie_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.movie_peer_comparison(t.movies, t.movie_genres)
+
+
+def release_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.release_year_coverage(spark, t.movies, t.movie_lines)
+
+
+def genre_rating_summary_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.genre_rating_summary_from_lines(t.genre_lines, scan_parquet(spark, t.path("rating_lines")))
+
+
 # Rating activity and catalogue composition.
 
 
