@@ -110,7 +110,7 @@ def upsert_movies_from_deliveries(spark: SparkSession, data_dir: str) -> DataFra
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_movie_records(Tables(spark, data_dir).movie_lines)
     path = new_run_dir(spark, "movie_version_history") + "/history"
-    return deliveries.write_version_history(spark, clean, path)
+    return deliveries.write_version_history(spark, clean, path).select(*deliveries.VERSION_COLUMNS)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

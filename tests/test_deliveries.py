@@ -149,6 +149,15 @@ def test_version_history_matches_plain_history(spark, data_root, folder):
     assert len(current) == len({g[0] for g in got})
 
 
+def test_version_history_grows_by_batch(spark, sf001, tmp_path):
+    clean = clean_movie_records(spark.read.parquet(f"{sf001}/movie_lines.parquet"))
+    history = None
+    for step, batches in enumerate(["batch_id <= 9", "batch_id between 10 and 20", "batch_id > 20"]):
+        history = deliveries.write_version_history(spark, clean.where(batches), str(tmp_path / str(step)), history)
+    whole = deliveries.movie_version_history(clean)
+    assert sorted(map(repr, history.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_clean_records_exclude_every_quarantined_line(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/movie_lines.parquet")
     clean = {r["line_no"] for r in clean_movie_records(lines).collect()}
