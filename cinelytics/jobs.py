@@ -194,6 +194,14 @@ def records_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.records_by_genre_and_year(spark, t.movies, t.movie_lines, t.movie_genres)
 
 
+def harmonise_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clean tags, and a table of the replaced spellings beside them."""
+    tags = Tables(spark, data_dir).movie_genres
+    spellings = written_table(data_quality.genre_spellings(tags), "genre-names")
+    written_table(spellings.where("spelling != genre"), "replaced-genre-spellings")
+    return written_table(data_quality.harmonise_genre_tags(tags, spellings), "harmonised-genre-tags")
+
+
 def movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return written_table(reports.movie_scorecard(t.movies, t.movie_genres, t.ratings), "movie-scorecard")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cinelytics.functions.text import normalised_title
+from cinelytics.functions.text import normalised_title, tidied
 from cinelytics.operators.aggregates import with_group_values
 from cinelytics.operators.joins import find_hot_keys, skew_join
 from cinelytics.operators.materialize import written_table
@@ -270,6 +270,28 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
     return groups.where(F.col("n_movies") >= 2)
 
 
+def genre_spellings(movie_genres: DataFrame) -> DataFrame:
+    """``(spelling, genre, n_rows)``: the name under which each spelling of a genre belongs, and its rows.
+
+    Spellings are the same genre if only Unicode form, white space and case
+    differ.  Its name is the tidied spelling with the most rows, the smallest
+    in binary order where several have as many.
+    """
+    counts = movie_genres.groupBy(F.col("genre").alias("spelling")).agg(F.count("*").alias("n_rows"))
+    tidy = counts.select("*", tidied(F.col("spelling")).alias("tidy"), tidied(F.col("spelling"), fold_case=True).alias("folded"))
+    # One row for each spelling from here on.
+    tidy = written_table(tidy, "genre-spellings")
+    names = tidy.groupBy("folded", "tidy").agg((-F.sum("n_rows")).alias("rank")).groupBy("folded")
+    names = names.agg(F.min(F.struct("rank", "tidy")).alias("first")).select("folded", F.col("first.tidy").alias("genre"))
+    return tidy.join(names, "folded").select("spelling", "genre", "n_rows")
+
+
+def harmonise_genre_tags(movie_genres: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``(movie_id, genre, n_rows)``: one tag per movie and genre, in whatever spellings of :func:`genre_spellings` it carries it."""
+    tags = movie_genres.groupBy("movie_id", F.col("genre").alias("spelling")).agg(F.count("*").alias("n"))
+    return tags.join(spellings.select("spelling", "genre"), "spelling").groupBy("movie_id", "genre").agg(F.sum("n").alias("n_rows"))
+
+
 def catalogue_rows_in_context(movies: DataFrame) -> DataFrame:
     """``(movie_id, title, popularity, n_rows, max_popularity, preferred_title)`` for every catalogue row.
 

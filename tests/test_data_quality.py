@@ -1,5 +1,5 @@
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,3 +61,21 @@ def test_duplicate_titles_laws(spark):
 
     got = [(r["norm_title"], r["n_movies"], list(r["movie_ids"])) for r in duplicate_titles(df).collect()]
     assert got == [("café noir", 3, [1, 2, 3])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_harmonised_genres_by_plain_counting(spark, data_root, folder):
+    tags = [(r["movie_id"], r["genre"]) for r in pq.read_table(f"{data_root}/{folder}/movie_genres.parquet").to_pylist()]
+    # Made-up spellings: full-width letters, inner white space, a tie between two cases.
+    tags += [(1, "\uff24rama"), (1, " science\t Fiction "), (2, "Stra\u00dfe"), (2, "STRASSE"), (2, "")]
+    rows = spark.createDataFrame(tags, "movie_id long, genre string")
+    tidy = {g: " ".join(unicodedata.normalize("NFKC", g).split()) for _, g in tags}
+    uses = Counter(tidy[g] for _, g in tags)
+    names = {}
+    for name in sorted(uses, key=lambda t: (-uses[t], t.encode())):
+        names.setdefault(name.casefold(), name)
+    want = Counter((m, names[tidy[g].casefold()]) for m, g in tags)
+    spellings = dq.genre_spellings(rows)
+    got = dq.harmonise_genre_tags(rows, spellings).collect()
+    assert {(r.movie_id, r.genre): r.n_rows for r in got} == want and len(got) == len(want)
+    assert {r.spelling: r.genre for r in spellings.collect()} == {g: names[t.casefold()] for g, t in tidy.items()}
