@@ -4,115 +4,181 @@ A target model is counted over texts of the wanted kind, a background model over
 the whole corpus.  Both are bigram models of the same form over one vocabulary,
 so the difference of their losses on a document says how much closer it is to
 the target than to the corpus, whatever its words are worth in general.
+
+Every word and every pair of words has its own count, so the models grow with
+the corpus and never lie in one place.  Instead, the texts' words are dealt out:
+all occurrences of a word meet in one task, each with the word before it, which
+is all that their counts and losses need.  Words too frequent for one task are
+dealt out by the word before, and pairs too frequent by document; only
+their counts, fewer than a few for each task, are known to all.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from array import array
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.operators.materialize import written_table
+from cinelytics.sources.storage import new_run_dir
 
 # Everything in ASCII but letters, digits and white space separates words.
 SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
+# Stands before the first word of a text; no word looks like it.
+START = b"."
 COUNTED_AT_ONCE = 200_000
+DEALT_AT_ONCE = 1_000_000
+SUMMED_AT_ONCE = 2_000_000
+# A word or pair is frequent when it fills more than this part of a task.
+PARTS_OF_A_TASK = 4
+# Weight of the single words' probabilities in those of the pairs.
+WEIGHT = 50.0
+# A mark holds a row's distance from the first of its chunk, and two flags.
+ROWS_IN_CHUNK = 1 << 14
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(SEPARATORS).split()
 
 
-def shared_vocabulary(docs: DataFrame, text_col: str, size: int) -> dict[bytes, int]:
-    """Numbers from 1 for the ``size`` most frequent words of all texts; 0 is any other word."""
+def _counts(marked: DataFrame, keys_of: Callable[[list[bytes]], Iterator[bytes]]) -> DataFrame:
+    """``(key, n, n_target)``: how often each key occurs in all texts and in the target's."""
+
+    def table(seen: Counter, wanted: Counter) -> pa.RecordBatch:
+        columns = [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64()), pa.array([wanted[k] for k in seen], pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["key", "n", "n_target"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        seen, wanted = Counter(), Counter()
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
+            for text, is_target in zip(*batch.columns):
+                keys = list(keys_of(words_of(text.as_py())))
+                seen.update(keys)
+                if is_target.as_py():
+                    wanted.update(keys)
                 if len(seen) >= COUNTED_AT_ONCE:
-                    yield _counted(seen)
-                    seen.clear()
-        yield _counted(seen)
-
-    counts = docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return {bytes(row["word"]): i for i, row in enumerate(top, 1)}
+                    yield table(seen, wanted)
+                    seen, wanted = Counter(), Counter()
+        yield table(seen, wanted)
 
+    counted = marked.select("text", "is_target").mapInArrow(count, "key binary, n long, n_target long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
-def _counted(seen: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
+def _above(counts: DataFrame, limit: int) -> dict[bytes, tuple[int, int]]:
+    return {bytes(r["key"]): (r["n"], r["n_target"]) for r in counts.where(F.col("n") > limit).collect()}
 
-def _cells(words: list[bytes], vocabulary: dict[bytes, int], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word its number, that of the word before (0 at the start) and the bucket of the two."""
-    word = np.fromiter((vocabulary.get(w, 0) for w in words), np.uint64, len(words))
-    before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) + word) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return word, before, (mixed >> np.uint64(32)) % np.uint64(buckets)
 
+def _dealt(marked: DataFrame, words: dict[bytes, tuple[int, int]], pairs: dict[bytes, tuple[int, int]], limit: int) -> DataFrame:
+    """``(place, first_row, before, marks)``: the occurrences of a word in a chunk of texts, each with the word before and a mark.
 
-class BigramModel:
-    """Word and word-pair counts with Dirichlet smoothing of the pairs by the words.
-
-    Pairs are counted in a fixed number of buckets, so the model's size does
-    not depend on the corpus.
+    A place is a word, a frequent word and a number, or a frequent pair (the
+    word first) and a number.
     """
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, weight: float = 50.0):
-        single = (words + 1) / (words.sum() + len(words))
-        self.single, self.total, self.pairs, self.weight = single.astype(np.float32), words.astype(np.float32), pairs.astype(np.float32), weight
-
-    def losses(self, word: np.ndarray, before: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-        """Minus the log-probability of each word after the one before it."""
-        prior = self.weight * self.single[word]
-        # Buckets may hold other pairs too; a pair never occurs more often than its words.
-        seen = np.minimum(self.pairs[bucket], np.minimum(self.total[before], self.total[word]))
-        return -np.log((seen + prior) / (self.total[before] + self.weight))
-
-
-def count_models(marked: DataFrame, vocabulary: dict[bytes, int], buckets: int) -> tuple[BigramModel, BigramModel]:
-    """The target and the background model from ``(text, is_target)`` rows; the background has all rows."""
-    size = len(vocabulary) + 1
-    shared = marked.sparkSession.sparkContext.broadcast(vocabulary)
+    def place(word: bytes, before: bytes, row: int) -> bytes:
+        pair = b"%s %s" % (word, before)
+        if pair in pairs:
+            return b"%s %d" % (pair, row % (pairs[pair][0] // limit + 1))
+        return b"%s %d" % (word, crc32(before) % (words[word][0] // limit + 1))
+
+    def table(first: int, before: dict[bytes, list[bytes]], marks: dict[bytes, array]) -> pa.RecordBatch:
+        columns = [
+            pa.array(before.keys(), pa.binary()), pa.array(np.full(len(before), first, np.int64)),
+            pa.array(map(b" ".join, before.values()), pa.binary()), pa.array([m.tobytes() for m in marks.values()], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["place", "first_row", "before", "marks"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size = 0, 0
+        befores, marks = defaultdict(list), defaultdict(lambda: array("H"))
+        for batch in batches:
+            for row, text, is_target in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                if size >= DEALT_AT_ONCE or not 0 <= row - first < ROWS_IN_CHUNK:
+                    yield table(first, befores, marks)
+                    befores.clear()
+                    marks.clear()
+                    first, size = row, 0
+                found = words_of(text.as_py())
+                mark = (row - first) << 2 | is_target << 1
+                for before, word in pairwise([START, *found]):
+                    at = place(word, before, row) if word in words else word
+                    befores[at].append(before)
+                    marks[at].append(mark)
+                if found:
+                    marks[at][-1] |= 1  # the last word of its text
+                size += len(found)
+        yield table(first, befores, marks)
+
+    return marked.select("row", "text", "is_target").mapInArrow(deal, "place binary, first_row long, before binary, marks binary")
+
+
+def _losses(dealt: DataFrame, words: dict[bytes, tuple[int, int]], pairs: dict[bytes, tuple[int, int]], totals: list[int], vocabulary: int) -> DataFrame:
+    """``(row, n, loss, target_loss)``: sums over a text's words, in several parts.
+
+    A word's loss is minus the log-probability of it after the one before.  The
+    part that depends on the word before alone is added where that word is.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size + buckets), np.int64)
+    def score(rows: list[tuple[bytes, int, bytes, bytes]]) -> np.ndarray:
+        numbers: dict[bytes, int] = {}
+        places = [numbers.setdefault(r[0], len(numbers)) for r in rows]
+        marks = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).astype(np.int64)
+        sizes = [len(r[3]) // 2 for r in rows]
+        at, row = np.repeat(places, sizes), np.repeat([r[1] for r in rows], sizes) + (marks >> 2)
+        befores: dict[bytes, int] = {}
+        before = np.fromiter((befores.setdefault(b, len(befores)) for b in b" ".join(r[2] for r in rows).split()), np.int64, len(marks))
+        _, pair = np.unique(at * len(befores) + before, return_inverse=True)
+        sums = []
+        for model, occurs in enumerate((np.ones(len(marks)), marks >> 1 & 1)):
+            single, double = np.bincount(at, occurs), np.bincount(pair, occurs)
+            for name, number in numbers.items():
+                if b" " in name:
+                    word, *rest = name.split()
+                    single[number] = words[word][model]
+                    if len(rest) == 2:
+                        double[pair[np.argmax(at == number)]] = pairs[b"%s %s" % (word, rest[0])][model]
+            prior = WEIGHT * (single + 1) / (totals[model] + vocabulary)
+            sums.append(np.where(marks & 1, 0, np.log(single + WEIGHT)[at]) - np.log(double[pair] + prior[at]))
+        return np.array([row, np.ones(len(row)), *sums])
+
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        row, *values = np.concatenate(parts, axis=1)
+        row, number = np.unique(row.astype(np.int64), return_inverse=True)
+        n, *losses = (np.bincount(number, v) for v in values)
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(n.astype(np.int64)), *map(pa.array, losses)], ["row", "n", "loss", "target_loss"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, parts, size, waiting = [], [], 0, 0
         for batch in batches:
-            for text, is_target in zip(*batch.columns):
-                word, _, bucket = _cells(words_of(text.as_py()), shared.value, buckets)
-                cells = np.concatenate([word, bucket + np.uint64(size)]).astype(np.int64)
-                for model in (0, 1) if is_target.as_py() else (1,):
-                    np.add.at(sums[model], cells, 1)
-        for model in (0, 1):
-            (cell,) = np.nonzero(sums[model])
-            for start in range(0, len(cell), COUNTED_AT_ONCE):
-                part = cell[start : start + COUNTED_AT_ONCE]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), model, np.int32)), pa.array(part), pa.array(sums[model][part])], ["model", "cell", "n"]
-                )
-
-    counted = marked.select("text", "is_target").mapInArrow(count, "model int, cell long, n long")
-    summed = counted.groupBy("model", "cell").agg(F.sum("n").alias("n"))
-    sums = np.zeros((2, size + buckets))
-    # Twice the number of cells at most, however large the corpus is.
-    table = summed.toArrow()
-    sums[table["model"].to_numpy(), table["cell"].to_numpy()] = table["n"].to_numpy()
-    return BigramModel(sums[0, :size], sums[0, size:]), BigramModel(sums[1, :size], sums[1, size:])
-
-
-def cross_entropy_difference(
-    docs: DataFrame,
-    target_ids: DataFrame,
-    vocabulary_size: int = 50_000,
-    buckets: int = 1 << 20,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
+            for r in zip(*(c.to_pylist() for c in batch.columns)):
+                # Only whole places can be counted.
+                if size >= COUNTED_AT_ONCE and r[0] != rows[-1][0]:
+                    parts.append(score(rows))
+                    waiting += size
+                    rows, size = [], 0
+                    if waiting >= SUMMED_AT_ONCE:
+                        yield summed(parts)
+                        parts, waiting = [], 0
+                rows.append(r)
+                size += len(r[3]) // 2
+        if rows:
+            parts.append(score(rows))
+        if parts:
+            yield summed(parts)
+
+    met = dealt.repartition("place").sortWithinPartitions("place")
+    return met.mapInArrow(run, "row long, n long, loss double, target_loss double")
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` for every row.
 
     ``target_ids`` names the documents of the wanted kind in its first column.
@@ -120,25 +186,33 @@ def cross_entropy_difference(
     background's, so lower is closer to the target.  A text without words, null
     included, has null losses.  Repeated rows count as often as they occur.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     targets = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).where("doc_id is not null").distinct()
-    vocabulary = shared_vocabulary(rows, "text", vocabulary_size)
     marked = rows.join(targets.withColumn("wanted", F.lit(True)), "doc_id", "left")
-    models = count_models(marked.select("text", F.col("wanted").isNotNull().alias("is_target")), vocabulary, buckets)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *models))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, target, background = shared.value
-        for batch in batches:
-            losses = []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                cells = _cells(words, numbers, buckets)
-                means = [float(m.losses(*cells).mean()) if words else None for m in (target, background)]
-                losses.append((len(words), *means, means[0] - means[1] if words else None))
-            columns = [pa.array(c, t) for c, t in zip(zip(*losses), (pa.int64(), *[pa.float64()] * 3))] if losses else []
-            if losses:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    marked = marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.col("wanted").isNotNull().alias("is_target"))
+    # Written once, so that a row keeps its number; the texts take the most room.
+    path = new_run_dir(spark, "marked-texts")
+    marked.write.option("compression", "zstd").parquet(path)
+    marked = spark.read.schema(marked.schema).parquet(path)
+
+    counts = written_table(_counts(marked, lambda found: [START, *found] if found else []), "word-counts")
+    is_start = F.col("key") == F.lit(START)
+    zero = F.lit(0)
+    total = counts.agg(
+        *[F.coalesce(F.sum(F.when(~is_start, F.col(c))), zero).alias(c) for c in ("n", "n_target")],
+        *[F.coalesce(F.sum(F.when(is_start, F.col(c))), zero).alias(f"{c}_start") for c in ("n", "n_target")],
+        F.count(F.when(~is_start, 1)).alias("vocabulary"),
+    ).first()
+    limit = total["n"] // (PARTS_OF_A_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+    # As each has more than limit occurrences, there are fewer than PARTS_OF_A_TASK for each task, besides the start.
+    words = _above(counts, limit)
+    frequent = frozenset(words)
+    both = _counts(marked, lambda found: (b"%s %s" % (w, b) for b, w in pairwise([START, *found]) if w in frequent and b in frequent))
+    pairs = _above(both, limit) if words else {}
+
+    parts = _losses(_dealt(marked, words, pairs, limit), words, pairs, [total["n"], total["n_target"]], total["vocabulary"])
+    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n", "loss", "target_loss")])
+    means = [((F.col(c) + F.log(F.lit(total[n] + WEIGHT))) / F.col("n")).alias(a) for c, n, a in (("target_loss", "n_target_start", "target_loss"), ("loss", "n_start", "background_loss"))]
+    scored = marked.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n", zero).cast("long").alias("n_words"), *means)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

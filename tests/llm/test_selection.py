@@ -1,8 +1,12 @@
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.llm import contamination, lm_scoring, personal_data, quality
@@ -116,3 +120,32 @@ def test_language_models_prefer_texts_like_the_target(spark, odd_docs, no_docs):
     odd = lm_scoring.cross_entropy_difference(odd_docs, odd_docs.select("doc_id")).collect()
     assert len(odd) == odd_docs.count() and sum(r.score is None for r in odd) == 4
     assert lm_scoring.cross_entropy_difference(no_docs, wanted).count() == 0
+
+
+def losses(texts):
+    """``(mean loss of each text)`` under a model counted over the given texts, word by word."""
+    def fit(known, vocabulary):
+        single, double = Counter(), Counter()
+        for w in known:
+            single.update([".", *w] if w else [])
+            double.update(pairwise([".", *w]))
+        total = sum(single.values()) - single["."]
+        return lambda w: sum(-math.log((double[b, x] + 50 * (single[x] + 1) / (total + vocabulary)) / (single[b] + 50)) for b, x in pairwise([".", *w])) / len(w)
+
+    found = {i: text.split() for i, text in texts.items()}
+    vocabulary = len({x for w in found.values() for x in w})
+    models = [fit([w for i, w in found.items() if i in kept], vocabulary) for kept in (range(0, len(found), 3), found)]
+    return {i: [m(w) for m in models] for i, w in found.items()}
+
+
+def test_every_word_and_pair_has_its_own_count(spark):
+    random.seed(8)
+    # Made-up words, more than 50,000 of them and mostly rare, between a few frequent ones.
+    texts = {i: " ".join(["of the", *(random.choice(["of the", "the", f"w{random.randrange(90_000)}", f"w{int(random.paretovariate(0.7)) % 90_000}"]) for _ in range(300))]) for i in range(900)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = lm_scoring.cross_entropy_difference(docs, docs.where("doc_id % 3 = 0").select("doc_id")).collect()
+    want = losses(texts)
+    assert len(got) == len(texts)
+    for r in got:
+        assert [r.target_loss, r.background_loss] == pytest.approx(want[r.doc_id], abs=1e-9)
+        assert r.n_words == len(texts[r.doc_id].split())
