@@ -3,12 +3,12 @@
 * :func:`synopsis_term_frequency_by_genre` - the most frequent words of each genre.
 * :func:`synopsis_copy_groups`             - movies grouped by near copies of one synopsis.
 
-Near copies are found with MinHash signatures cut into bands (locality
-sensitive hashing): two synopses become candidates only when all signature
-rows of some band agree, which happens with probability ``1 - (1 - J^r)^b``
-for Jaccard similarity ``J``.  Identical texts are collapsed to one document
-before hashing, so a text copied many times does not make a bucket that
-pairs everything with everything; its copies only join its group at the end.
+Near copies are found with a prefix filter, which misses none: each synopsis's
+shingles are sorted by how many texts have them, the rarest first.  Two sets with
+a Jaccard similarity of ``t`` share ``t`` of either set's shingles at least, so
+they must have one in common among the first ``1 - t`` of each and one more.
+Identical texts are collapsed to one document before, so a text copied many
+times is not paired with itself; its copies only join its group at the end.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from cinelytics.operators.joins import skew_join
 from cinelytics.operators.materialize import materialize
 
 SHINGLE_TOKENS = 5
-BANDS = 20
-ROWS_PER_BAND = 5
 
 
 def synopsis_term_frequency_by_genre(movies: DataFrame, movie_genres: DataFrame, k: int = 20) -> DataFrame:
@@ -61,14 +59,15 @@ FROM r WHERE rank <= 20
 """
 
 
-def _seeded(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
-
-
-def _signature(shingle_col: str, n_hashes: int) -> F.Column:
-    """MinHash signature: for each seed, the smallest seeded hash over the shingles."""
-    hashed = F.transform(F.col(shingle_col), lambda s: F.xxhash64(s))
-    return F.array(*[F.array_min(F.transform(hashed, _seeded(i))) for i in range(n_hashes)])
+def _rarest_shingles(docs: DataFrame, threshold: float) -> DataFrame:
+    """``(doc, size, shingle)``: of each document's shingles the rarest, as many as any similar document must share one of."""
+    shingled = docs.select("doc", F.size("sh").alias("size"), F.explode("sh").alias("shingle"))
+    counts = shingled.groupBy("shingle").agg(F.count("*").alias("n_docs"))
+    ranked = skew_join(shingled, counts, "shingle").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle"))).alias("ranked"))
+    # The small term keeps a product like 7.000000000000001 from being rounded up.
+    taken = F.col("size") - F.ceil(threshold * F.col("size") - 1e-9).cast("int") + 1
+    rarest = ranked.select("doc", "size", F.explode(F.slice("ranked", F.lit(1), taken)).alias("r"))
+    return rarest.where("r.n_docs > 1").select("doc", "size", "r.shingle")
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
@@ -76,7 +75,7 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``(movie_id, group_id, n_movies)``: the near copies each movie's synopsis belongs to.
 
     Two synopses are linked when their sets of 5-token shingles have a Jaccard
@@ -84,7 +83,7 @@ def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7, bands: int =
     ``group_id`` is its smallest movie id.  Synopses that are null, empty or
     under five tokens are ignored; a movie's text is its smallest remaining
     synopsis.  Tokens are runs of letters or digits, lower-cased.
-    Candidates come from signature bands, and every link is checked exactly.
+    No link is missed, and every one is checked exactly.
     """
     usable = (
         movies.where(F.col("synopsis").isNotNull())
@@ -103,18 +102,13 @@ def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7, bands: int =
         .dropDuplicates(["doc"])
         .select("doc", shingles(F.col("toks"), SHINGLE_TOKENS).alias("sh"))
     )
-    signed = docs.select("doc", "sh", _signature("sh", bands * rows).alias("sig"))
-    banded = signed.select(
-        "doc",
-        F.posexplode(F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"),
-    )
-    left = banded.select(F.col("doc").alias("doc_a"), "band", "bucket")
-    right = banded.select(F.col("doc").alias("doc_b"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
-    sets = signed.select("doc", "sh")
+    rarest = _rarest_shingles(docs, threshold)
+    left, right = (rarest.select(F.col("doc").alias(f"doc_{x}"), F.col("size").alias(f"size_{x}"), "shingle") for x in "ab")
+    alike = (F.col("doc_a") < F.col("doc_b")) & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+    candidates = left.join(right, "shingle").where(alike).select("doc_a", "doc_b").distinct()
     scored = (
-        candidates.join(sets.select(F.col("doc").alias("doc_a"), F.col("sh").alias("sh_a")), "doc_a")
-        .join(sets.select(F.col("doc").alias("doc_b"), F.col("sh").alias("sh_b")), "doc_b")
+        candidates.join(docs.select(F.col("doc").alias("doc_a"), F.col("sh").alias("sh_a")), "doc_a")
+        .join(docs.select(F.col("doc").alias("doc_b"), F.col("sh").alias("sh_b")), "doc_b")
         .select("doc_a", "doc_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )

@@ -62,3 +62,13 @@ def test_copy_groups_against_all_pairs(spark, data_root, folder):
     if folder == "odd":
         assert strong, "the odd rows hold near copies"
     assert sum(got[a] == got[b] for a, b in strong) >= 0.9 * len(strong)
+
+
+def test_no_link_at_the_threshold_is_missed(spark):
+    # Made-up pairs of texts that share 28 of 40 shingles, a similarity of 0.7.
+    rows = []
+    for i in range(400):
+        shared = [f"p{i}x{j}" for j in range(32)]
+        rows += [(2 * i + side, " ".join([*shared, *(f"p{i}{'yz'[side]}{j}" for j in range(6))])) for side in (0, 1)]
+    groups = st.synopsis_copy_groups(spark.createDataFrame(rows, "movie_id long, synopsis string")).collect()
+    assert {(r.movie_id, r.group_id, r.n_movies) for r in groups} == {(i, i - i % 2, 2) for i in range(800)}
