@@ -38,7 +38,7 @@ PATTERNS = {
 # Other candidates: spelled-out addresses, phone numbers without a country code, and long mixed strings.
 SPELLED_ADDRESS = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9.-]{1,64}+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]{1,32}+)*+"
 LOCAL_NUMBER = r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
-MIXED_STRING = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])(?=[0-9_+/-]{0,40}[A-Za-z])[A-Za-z0-9_+/-]{8,}+"
+MIXED_STRING = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+"
 CANDIDATE = f"{SPELLED_ADDRESS}|{LOCAL_NUMBER}|{MIXED_STRING}"
 
 # Word lists of the labelers: what belongs to such data, and what stands before it or before other numbers.

@@ -100,6 +100,14 @@ def test_certain_personal_data_by_brute_force(spark, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_long_mixed_strings_are_candidates(spark):
+    # Made-up keys whose first digit or letter comes late.
+    keys = ["k" * 60 + "7Q2x9", "4" * 60 + "k7"]
+    texts = spark.createDataFrame([(f"token {k} end",) for k in keys] + [("k" * 200_000,)], "text string")
+    found = texts.select(personal_data.located(F.col("text"), personal_data.CANDIDATE)["found"].alias("found")).collect()
+    assert [r.found for r in found] == [[k] for k in keys] + [[]]
+
+
 def test_votes_show_which_labeler_to_trust():
     # Two labelers agree on 90 of 100 cases, the third votes at random.
     counts = {(1, 1, 1): 45, (1, 1, 0): 45, (0, 0, 1): 45, (0, 0, 0): 45, (1, 0, 1): 5, (0, 1, 0): 5}
