@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import bpe, contamination, exact_dedup, lm_scoring, personal_data, quality, simhash, token_counts, token_files, warc
+from cinelytics.llm import (
+    bpe,
+    clustering,
+    contamination,
+    exact_dedup,
+    lm_scoring,
+    personal_data,
+    quality,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_files,
+    warc,
+    whitening,
+)
 from cinelytics.sources.storage import new_run_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -89,3 +103,19 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts of every document, and which of them stays."""
     return exact_dedup.duplicate_groups(table(spark, data_dir, "documents"), keep="largest")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, each with unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether the fixed and the learned quality rules keep it."""
+    ratings = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality_rules.judged_documents(table(spark, data_dir, "documents"), ratings)
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance from the centroid."""
+    return clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
