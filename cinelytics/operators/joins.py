@@ -68,6 +68,7 @@ def skew_join(
     hot: DataFrame | None = None,
     strategy: str = "auto",
     split_both: bool = False,
+    many_equal: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` spread over tasks.
 
@@ -77,19 +78,28 @@ def skew_join(
     its own, ``split_both`` spreads those too; it needs an inner join.  ``hot``
     takes the result of :func:`find_hot_keys` on ``big`` where a caller joins
     the same keys several times.  ``strategy`` is as in :func:`with_strategy`.
+
+    Equal rows have the same salt.  Where a hot key may consist of them, as in raw
+    files, ``many_equal`` counts a hot key's equal rows first, deals their number
+    out over the tasks and repeats each row after the join.  It reads the split
+    sides once more.
     """
     if how not in ("inner", "left") or (split_both and how == "left"):
         raise ValueError("skew_join supports 'inner' and 'left', and splits both sides only of an inner join")
     hot = find_hot_keys(big, key, rows_per_task) if hot is None else hot
-    big_salted = _salted(big, key, hot, "__salt")
+    spread = _counted if many_equal else _salted
+    big_salted = spread(big, key, hot, "__salt")
     small_salted = _copied(small, key, hot, "__salt")
     salts = ["__salt"]
     if split_both:
         hot_small = find_hot_keys(small, key, rows_per_task)
-        small_salted = _salted(small_salted, key, hot_small, "__salt_small")
+        small_salted = _copied(spread(small, key, hot_small, "__salt_small"), key, hot, "__salt")
         big_salted = _copied(big_salted, key, hot_small, "__salt_small")
         salts.append("__salt_small")
-    return big_salted.join(with_strategy(small_salted, strategy), [key, *salts], how).drop(*salts)
+    joined = big_salted.join(with_strategy(small_salted, strategy), [key, *salts], how)
+    for salt in salts if many_equal else []:
+        joined = joined.withColumn(salt, F.explode(F.array_repeat(F.lit(0), F.col(f"{salt}_rows")))).drop(f"{salt}_rows")
+    return joined.drop(*salts)
 
 
 def _salted(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
@@ -99,6 +109,19 @@ def _salted(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
     return marked.withColumn(salt, F.coalesce(F.pmod(content, F.col("fanout")), F.lit(0)).cast("int")).drop("fanout")
 
 
+def _counted(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Like :func:`_salted`, but the equal rows of a hot key become one row for each salt, with their number in ``<salt>_rows``."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    marked = df.join(F.broadcast(hot), key, "left")
+    single = marked.where(F.col("fanout").isNull()).select(*columns, F.lit(0).alias(salt), F.lit(1).alias(f"{salt}_rows"))
+    equal = marked.where(F.col("fanout").isNotNull()).groupBy(*columns, "fanout").agg(F.count("*").alias("__n"))
+    parts = F.least("__n", "fanout")
+    dealt = equal.select(*columns, "fanout", "__n", parts.alias("__parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("__part"))
+    rows = F.floor((F.col("__n") + F.col("__parts") - 1 - F.col("__part")) / F.col("__parts"))
+    place = F.pmod(F.pmod(F.xxhash64(*columns), F.col("fanout")) + F.col("__part"), F.col("fanout"))
+    return single.unionByName(dealt.select(*columns, place.cast("int").alias(salt), rows.cast("int").alias(f"{salt}_rows")))
+
+
 def _copied(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
     """Rows of hot keys are repeated for every salt below the key's fanout."""
     marked = df.join(F.broadcast(hot), key, "left")
@@ -113,7 +136,7 @@ def join_broadcast(small_lines: DataFrame, small_key: int, large_lines: DataFram
     """
     small = keyed_records(small_lines, small_key, line_col, "small_rest")
     large = keyed_records(large_lines, large_key, line_col, "large_rest")
-    return skew_join(large, small, "key").select("key", "large_rest", "small_rest")
+    return skew_join(large, small, "key", many_equal=True).select("key", "large_rest", "small_rest")
 
 
 def join_repartition(
@@ -131,7 +154,7 @@ def join_repartition(
     """
     left = keyed_records(left_lines, left_key, line_col, "left_rest")
     right = keyed_records(right_lines, right_key, line_col, "right_rest")
-    joined = skew_join(left, right, "key", "inner", rows_per_task=rows_per_task, strategy="shuffle", split_both=True)
+    joined = skew_join(left, right, "key", "inner", rows_per_task=rows_per_task, strategy="shuffle", split_both=True, many_equal=True)
     return joined.select("key", "left_rest", "right_rest")
 
 

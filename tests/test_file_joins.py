@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cinelytics import jobs
 from cinelytics.operators.joins import join_repartition, skew_join
@@ -89,3 +90,23 @@ def test_keys_hot_on_either_side_are_split(spark):
     plain = left.join(right, "k")
     split = skew_join(left, right, "k", rows_per_task=20, split_both=True)
     same_rows(split.select(plain.columns).collect(), plain.collect())
+
+
+@pytest.fixture
+def unmerged(spark):
+    """Shuffle partitions as they are dealt out, however small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_equal_lines_of_a_hot_key_are_joined_by_several_tasks(spark, unmerged):
+    # One line makes up a third of the left side, another a third of the right one.
+    left = ["296,Drama"] * 1_000 + ["296,War"] * 3 + [f"{i},Drama" for i in range(2_000)]
+    right = ["296,x"] * 20 + [f"{i},y" for i in range(40)]
+    lines = [spark.createDataFrame([(line,) for line in side], "line string").repartition(4) for side in (left, right)]
+    joined = join_repartition(lines[0], 0, lines[1], 0)
+    tasks = joined.where("key = '296'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 12_000
+    counts = {(r["key"], *r["left_rest"], *r["right_rest"]): r["count"] for r in joined.groupBy("key", "left_rest", "right_rest").count().collect()}
+    assert counts == {("296", "Drama", "x"): 1_001 * 20, ("296", "War", "x"): 3 * 20} | {(str(i), "Drama", "y"): 1 for i in range(40)}
