@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.plans import (
     activity,
     approximate,
+    backtest,
     data_quality,
     deliveries,
     exports,
@@ -19,6 +20,7 @@ from cinelytics.plans import (
     rating_graph,
     rating_insights,
     reports,
+    search,
     synopsis_text,
     time_series,
 )
@@ -107,6 +109,11 @@ def upsert_movies_from_deliveries(spark: SparkSession, data_dir: str) -> DataFra
     return deliveries.upsert_movies(spark, root, t.movie_lines, base=t.movies)
 
 
+def delivery_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return deliveries.delivery_change_preview(t.movies, clean_movie_records(t.movie_lines))
+
+
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_movie_records(Tables(spark, data_dir).movie_lines)
     path = new_run_dir(spark, "movie_version_history") + "/history"
@@ -321,6 +328,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.late_arrival_report(Tables(spark, data_dir).ratings)
 
 
+def rating_against_prior_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.rating_against_prior_opinion(Tables(spark, data_dir).ratings)
+
+
+def next_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_series.next_rated_movies(Tables(spark, data_dir).ratings)
+
+
 def weekly_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.weekly_trending_movies(Tables(spark, data_dir).ratings)
 
@@ -399,9 +414,23 @@ def approx_daily_active_users_stream(spark: SparkSession, data_dir: str) -> Data
     return ratings_stream.approx_daily_active_users_stream(spark, t.path("ratings"), out, ck)
 
 
+# Search.
+
+
+def synopsis_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the index, from which :func:`search.search_index` answers searches."""
+    folder = new_run_dir(spark, "synopsis_search_index") + "/index"
+    search.write_index(search.synopsis_index(Tables(spark, data_dir).movies), folder)
+    return search.read_index(spark, folder).drop("part")
+
+
 # Models and graphs.
 
 
+def rating_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.rating_model_backtest(Tables(spark, data_dir).ratings)
+
+
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rating_bias_model(Tables(spark, data_dir).ratings)
 

@@ -18,6 +18,7 @@ from cinelytics.functions.columns import month_start, seconds_between, utc_date,
 from cinelytics.operators.aggregates import group_percentile, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
 from cinelytics.operators.materialize import written_table
+from cinelytics.operators.sequences import with_next_value, with_values_before
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -269,3 +270,56 @@ r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n DESC, movi
 SELECT week_start, CAST(rank AS INTEGER) AS rank, movie_id, CAST(n AS BIGINT) AS n_ratings, m AS mean_rating
 FROM r WHERE rank <= 10
 """
+
+
+def rating_against_prior_opinion(ratings: DataFrame) -> DataFrame:
+    """Each rating beside the number and mean of its movie's and its rater's ratings before it.
+
+    Repeated rows count once, null ratings not at all, and ratings at the same
+    instant not for each other.  Arrival plays no part: a rating that was loaded
+    late still counts for every later one.
+    """
+    found = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rated_at", "rating").distinct()
+    for key, name in (("movie_id", "movie"), ("user_id", "user")):
+        own = {f"{name}_n_before": F.lit(1).cast("long"), f"{name}_total": F.col("rating")}
+        found = with_values_before(found, key, F.unix_micros("rated_at"), own, F.sum)
+        mean = F.try_divide(f"{name}_total", f"{name}_n_before").alias(f"{name}_mean_before")
+        n = F.coalesce(f"{name}_n_before", F.lit(0)).alias(f"{name}_n_before")
+        found = found.select(*found.columns[:-2], n, mean)
+    return found
+
+
+RATING_AGAINST_PRIOR_OPINION_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rated_at, rating FROM ratings WHERE rating IS NOT NULL)
+SELECT *, count(*) OVER m AS movie_n_before, avg(rating) OVER m AS movie_mean_before,
+       count(*) OVER u AS user_n_before, avg(rating) OVER u AS user_mean_before
+FROM r
+WINDOW m AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+
+def next_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``(movie_id, rank, next_id, n_steps, share)``: the ``k`` movies that a movie's raters most often rate next.
+
+    A step leads from each of a user's ratings to the next one, by time and then
+    movie; steps that stay with the movie are left out.  ``share`` is of all steps
+    from the movie, whatever they lead to.
+    """
+    rated = ratings.select("user_id", "movie_id", "rated_at").distinct()
+    steps = with_next_value(rated, "user_id", ["rated_at", "movie_id"], "movie_id", "next_id").where(F.col("next_id") != F.col("movie_id"))
+    # Read for the ranks and for the totals.
+    counts = written_table(steps.groupBy("movie_id", "next_id").agg(F.count("*").alias("n_steps")), "rating-steps")
+    totals = counts.groupBy("movie_id").agg(F.sum("n_steps").alias("total"))
+    ranked = top_k(counts, "movie_id", [F.col("n_steps").desc(), F.col("next_id").asc()], k).join(totals, "movie_id")
+    return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "next_id", "n_steps", (F.col("n_steps") / F.col("total")).alias("share"))
+
+
+NEXT_RATED_MOVIES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rated_at FROM ratings),
+s AS (SELECT movie_id, lead(movie_id) OVER (PARTITION BY user_id ORDER BY rated_at, movie_id) AS next_id FROM r),
+c AS (SELECT movie_id, next_id, count(*) AS n_steps FROM s WHERE next_id != movie_id GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY n_steps DESC, next_id) AS rank,
+             n_steps / sum(n_steps) OVER (PARTITION BY movie_id) AS share FROM c)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, next_id, n_steps, share FROM k WHERE rank <= 10
+"""

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +214,33 @@ def test_records_beside_the_catalogue(spark):
     assert got == {
         ("catalogue", "Drama", 2001, 2, 1), ("catalogue", "Comedy", None, 1, 1), ("delivery", "Drama", 2001, 1, 1), ("delivery", "Comedy", None, 1, 1),
     }
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_change_preview_matches_plain_comparison(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    names = ["movie_id", "title", "synopsis", "release_date", "extra", "budget", "revenue", "popularity"]
+    rows, newest, count = {}, {}, Counter()
+    for m in pq.read_table(f"{data_dir}/movies.parquet").to_pylist():
+        rows.setdefault(m["movie_id"], []).append(m)
+    for r in sorted(lines_of(data_dir), key=lambda r: (r["batch_id"], r["line_no"])):
+        if reason(r["line"]) is None and (t := typed(split_record(r["line"])))[0] is not None:
+            newest[t[0]] = dict(zip(names, t))
+            count[t[0]] += 1
+    want = {}
+    for i, new in newest.items():
+        changed = sorted(c for c in names if all(m[c] != new[c] for m in rows[i])) if i in rows else []
+        want[i] = ("changed" if changed else "same" if i in rows else "new", changed, count[i])
+    got = jobs.delivery_change_preview(spark, data_dir).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == want and len(got) == len(want)
+
+
+def test_change_preview_compares_with_every_row_of_an_id(spark):
+    # Made-up rows: an id twice in the catalogue, nulls on both sides, and an empty text beside a missing one.
+    columns = "movie_id long, title string, synopsis string, release_date date, extra string, budget long, revenue long, popularity double"
+    movies = spark.createDataFrame([(1, "a", None, None, "", 5, 0, 1.0), (1, "b", None, None, "", 6, 0, 1.0), (2, "c", "", None, None, 1, 1, None)], columns)
+    records = [(9, 1, 1, "b", None, None, "", 5, 0, 1.0), (8, 1, 2, "c", None, None, None, 1, 1, None), (1, 2, 1, "x", "y", None, None, 7, 0, 1.0), (3, 1, 3, None, None, None, None, 1, 1, None)]
+    clean = spark.createDataFrame(records, f"line_no long, batch_id int, {columns}")
+    got = sorted(map(tuple, deliveries.delivery_change_preview(movies, clean).collect()))
+    assert got == [(1, "changed", ["budget", "extra", "synopsis", "title"], 2), (2, "changed", ["synopsis"], 1), (3, "new", [], 1)]
+    assert sorted(map(tuple, deliveries.delivery_change_preview(movies, clean.where("batch_id = 1")).collect()))[0] == (1, "same", [], 1)

@@ -14,6 +14,8 @@ CASES = [
     ("user_cohort_retention", ts.USER_COHORT_RETENTION_SQL),
     ("late_arrival_report", ts.LATE_ARRIVAL_REPORT_SQL),
     ("weekly_trending_movies", ts.WEEKLY_TRENDING_MOVIES_SQL),
+    ("rating_against_prior_opinion", ts.RATING_AGAINST_PRIOR_OPINION_SQL),
+    ("next_rated_movies", ts.NEXT_RATED_MOVIES_SQL),
 ]
 
 
