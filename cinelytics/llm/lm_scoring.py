@@ -5,177 +5,173 @@ the whole corpus.  Both are bigram models of the same form over one vocabulary,
 so the difference of their losses on a document says how much closer it is to
 the target than to the corpus, whatever its words are worth in general.
 
-Every word and every pair of words has its own count, so the models grow with
-the corpus and never lie in one place.  Instead, the texts' words are dealt out:
-all occurrences of a word meet in one task, each with the word before it, which
-is all that their counts and losses need.  Words too frequent for one task are
-dealt out by the word before, and pairs too frequent by document; only
-their counts, fewer than a few for each task, are known to all.
+Every word and every pair of words has its own count, so the models grow with the
+corpus and never lie in one place.  Texts are kept in blocks of a fixed number of
+words.  A block sends each of its distinct words and pairs once, with their counts
+in the block; they are added up where all blocks' counts of them meet, and the
+totals return to the block, where its texts are scored whole.  Words and pairs
+travel as 64-bit hashes.  However frequent one is, a block sends it once.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from itertools import pairwise
-from zlib import crc32
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from cinelytics.operators.joins import skew_join
 from cinelytics.operators.materialize import written_table
-from cinelytics.sources.storage import new_run_dir
 
 # Everything in ASCII but letters, digits and white space separates words.
 SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 # Stands before the first word of a text; no word looks like it.
 START = b"."
-COUNTED_AT_ONCE = 200_000
-DEALT_AT_ONCE = 1_000_000
-SUMMED_AT_ONCE = 2_000_000
-# A word or pair is frequent when it fills more than this part of a task.
-PARTS_OF_A_TASK = 4
+WORDS_IN_BLOCK = 1 << 20
+# Counts of words and pairs that one task adds up at once.
+COUNTS_AT_ONCE = 1 << 21
 # Weight of the single words' probabilities in those of the pairs.
 WEIGHT = 50.0
-# A mark holds a row's distance from the first of its chunk, and two flags.
-ROWS_IN_CHUNK = 1 << 14
+# An odd number makes the hash of a pair depend on the order of its words.
+FIRST_OF_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(SEPARATORS).split()
 
 
-def _counts(marked: DataFrame, keys_of: Callable[[list[bytes]], Iterator[bytes]]) -> DataFrame:
-    """``(key, n, n_target)``: how often each key occurs in all texts and in the target's."""
-
-    def table(seen: Counter, wanted: Counter) -> pa.RecordBatch:
-        columns = [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64()), pa.array([wanted[k] for k in seen], pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["key", "n", "n_target"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, wanted = Counter(), Counter()
-        for batch in batches:
-            for text, is_target in zip(*batch.columns):
-                keys = list(keys_of(words_of(text.as_py())))
-                seen.update(keys)
-                if is_target.as_py():
-                    wanted.update(keys)
-                if len(seen) >= COUNTED_AT_ONCE:
-                    yield table(seen, wanted)
-                    seen, wanted = Counter(), Counter()
-        yield table(seen, wanted)
-
-    counted = marked.select("text", "is_target").mapInArrow(count, "key binary, n long, n_target long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def _above(counts: DataFrame, limit: int) -> dict[bytes, tuple[int, int]]:
-    return {bytes(r["key"]): (r["n"], r["n_target"]) for r in counts.where(F.col("n") > limit).collect()}
-
-
-def _dealt(marked: DataFrame, words: dict[bytes, tuple[int, int]], pairs: dict[bytes, tuple[int, int]], limit: int) -> DataFrame:
-    """``(place, first_row, before, marks)``: the occurrences of a word in a chunk of texts, each with the word before and a mark.
-
-    A place is a word, a frequent word and a number, or a frequent pair (the
-    word first) and a number.
-    """
-
-    def place(word: bytes, before: bytes, row: int) -> bytes:
-        pair = b"%s %s" % (word, before)
-        if pair in pairs:
-            return b"%s %d" % (pair, row % (pairs[pair][0] // limit + 1))
-        return b"%s %d" % (word, crc32(before) % (words[word][0] // limit + 1))
-
-    def table(first: int, before: dict[bytes, list[bytes]], marks: dict[bytes, array]) -> pa.RecordBatch:
-        columns = [
-            pa.array(before.keys(), pa.binary()), pa.array(np.full(len(before), first, np.int64)),
-            pa.array(map(b" ".join, before.values()), pa.binary()), pa.array([m.tobytes() for m in marks.values()], pa.binary()),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["place", "first_row", "before", "marks"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, size = 0, 0
-        befores, marks = defaultdict(list), defaultdict(lambda: array("H"))
+def to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress well where numbers are small."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(planes: bytes, dtype: str) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+class Block:
+    """Texts as numbers of their distinct words, the start before each text's first one included."""
+
+    def __init__(self, words: bytes, hashes: bytes):
+        self.hashes = from_planes(hashes, "<u8")
+        self.words = from_planes(words, "<u4").astype(np.int64)
+        start = np.flatnonzero(self.hashes == np.uint64(xxhash.xxh3_64_intdigest(START)))
+        # Every word but a start makes a pair with the one before.
+        self.in_pair = np.flatnonzero(self.words != start) if len(start) else self.words
+        size = max(1, len(self.hashes))
+        self.pairs, distinct = pd.factorize(self.words[self.in_pair - 1] * size + self.words[self.in_pair])
+        self.before, self.word = np.divmod(distinct, size)
+        # The lowest bit tells words from pairs.
+        one = np.uint64(1)
+        keys = np.concatenate([self.hashes | one, (self.hashes[self.before] * FIRST_OF_PAIR + self.hashes[self.word]) & ~one])
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+
+    def counts(self, occurs: np.ndarray) -> np.ndarray:
+        """How often each key occurs, if each word counts as often as ``occurs`` says."""
+        single = np.bincount(self.words, occurs, len(self.hashes))
+        double = np.bincount(self.pairs, occurs[self.in_pair], len(self.before))
+        return np.concatenate([single, double])[self.order]
+
+    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Minus the log-probability of each word after the one before, given the corpus's count of each key."""
+        by_place = np.empty(len(counts))
+        by_place[self.order] = counts
+        single, double = np.split(by_place, [len(self.hashes)])
+        prior = WEIGHT * (single + 1) / (total + vocabulary)
+        return (np.log(single[self.before] + WEIGHT) - np.log(double + prior[self.word]))[self.pairs]
+
+
+def _in_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(block, doc_ids, n_words, words, hashes, n_keys)``: see :class:`Block`."""
+    kind, id_type = docs.schema[id_col].dataType.simpleString(), to_arrow_type(docs.schema[id_col].dataType)
+    fields = [("block", pa.int64()), ("doc_ids", pa.list_(id_type)), ("n_words", pa.list_(pa.int64())), ("words", pa.binary()), ("hashes", pa.binary()), ("n_keys", pa.int64())]
+
+    def block(number: int, ids: list, texts: list[np.ndarray], names: dict[bytes, int]) -> pa.RecordBatch:
+        words = np.concatenate(texts)
+        # Frequent words get small numbers.
+        order = np.argsort(-np.bincount(words, minlength=len(names)), kind="stable")
+        rank = np.empty(len(names), "<u4")
+        rank[order] = np.arange(len(names))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), "<u8", len(names))[order]
+        planes = to_planes(rank[words]), to_planes(hashes)
+        row = [number, ids, [max(0, len(t) - 1) for t in texts], *planes, len(Block(*planes).keys)]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, (_, t) in zip(row, fields)], [name for name, _ in fields])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids, texts, size = [], [], 0
+        names: dict[bytes, int] = defaultdict(lambda: len(names))
         for batch in batches:
-            for row, text, is_target in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                if size >= DEALT_AT_ONCE or not 0 <= row - first < ROWS_IN_CHUNK:
-                    yield table(first, befores, marks)
-                    befores.clear()
-                    marks.clear()
-                    first, size = row, 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = words_of(text.as_py())
-                mark = (row - first) << 2 | is_target << 1
-                for before, word in pairwise([START, *found]):
-                    at = place(word, before, row) if word in words else word
-                    befores[at].append(before)
-                    marks[at].append(mark)
-                if found:
-                    marks[at][-1] |= 1  # the last word of its text
-                size += len(found)
-        yield table(first, befores, marks)
+                ids.append(doc_id)
+                texts.append(np.fromiter(map(names.__getitem__, chain([START], found) if found else ()), np.int64))
+                size += len(found) + 1
+                if size >= WORDS_IN_BLOCK:
+                    yield block(number, ids, texts, names)
+                    number, ids, texts, size = number + 1, [], [], 0
+                    names.clear()
+        if ids:
+            yield block(number, ids, texts, names)
 
-    return marked.select("row", "text", "is_target").mapInArrow(deal, "place binary, first_row long, before binary, marks binary")
+    schema = f"block long, doc_ids array<{kind}>, n_words array<long>, words binary, hashes binary, n_keys long"
+    return written_table(docs.select(id_col, text_col).mapInArrow(pack, schema), "text-blocks")
 
 
-def _losses(dealt: DataFrame, words: dict[bytes, tuple[int, int]], pairs: dict[bytes, tuple[int, int]], totals: list[int], vocabulary: int) -> DataFrame:
-    """``(row, n, loss, target_loss)``: sums over a text's words, in several parts.
+def _sent(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``(range, block, keys, n, n_target)``: each block's keys and counts, dealt out by the keys' size."""
 
-    A word's loss is minus the log-probability of it after the one before.  The
-    part that depends on the word before alone is added where that word is.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, n_words, words, hashes, targets in zip(*batch.columns):
+                block, lengths = Block(words.as_py(), hashes.as_py()), np.array(n_words.as_py())
+                is_target = np.zeros(len(lengths))
+                is_target[targets.as_py() or []] = 1
+                counts = [block.counts(o).astype("<u4") for o in (np.ones(len(block.words)), np.repeat(is_target, lengths + (lengths > 0)))]
+                of_range = (block.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                found, starts = np.unique(of_range, return_index=True)
+                pieces = list(zip(starts, [*starts[1:], len(block.keys)]))
+                steps = [to_planes(np.diff(block.keys[a:b], prepend=np.uint64(0))) for a, b in pieces]
+                columns = [pa.array(found.astype(np.int32)), pa.array([number.as_py()] * len(found), pa.int64()), pa.array(steps, pa.binary())]
+                columns += [pa.array([to_planes(c[a:b]) for a, b in pieces], pa.binary()) for c in counts]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "block", "keys", "n", "n_target"])
+
+    rows = blocks.select("block", "n_words", "words", "hashes", "targets")
+    return rows.mapInArrow(send, "range int, block long, keys binary, n binary, n_target binary")
+
+
+def _totals(sent: DataFrame, ranges: int) -> DataFrame:
+    """``(block, range, n, n_target, vocabulary)``: what was sent, with each key's counts in all blocks.
+
+    ``vocabulary`` adds up to the number of distinct words, the start included.
     """
 
-    def score(rows: list[tuple[bytes, int, bytes, bytes]]) -> np.ndarray:
-        numbers: dict[bytes, int] = {}
-        places = [numbers.setdefault(r[0], len(numbers)) for r in rows]
-        marks = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).astype(np.int64)
-        sizes = [len(r[3]) // 2 for r in rows]
-        at, row = np.repeat(places, sizes), np.repeat([r[1] for r in rows], sizes) + (marks >> 2)
-        befores: dict[bytes, int] = {}
-        before = np.fromiter((befores.setdefault(b, len(befores)) for b in b" ".join(r[2] for r in rows).split()), np.int64, len(marks))
-        _, pair = np.unique(at * len(befores) + before, return_inverse=True)
-        sums = []
-        for model, occurs in enumerate((np.ones(len(marks)), marks >> 1 & 1)):
-            single, double = np.bincount(at, occurs), np.bincount(pair, occurs)
-            for name, number in numbers.items():
-                if b" " in name:
-                    word, *rest = name.split()
-                    single[number] = words[word][model]
-                    if len(rest) == 2:
-                        double[pair[np.argmax(at == number)]] = pairs[b"%s %s" % (word, rest[0])][model]
-            prior = WEIGHT * (single + 1) / (totals[model] + vocabulary)
-            sums.append(np.where(marks & 1, 0, np.log(single + WEIGHT)[at]) - np.log(double[pair] + prior[at]))
-        return np.array([row, np.ones(len(row)), *sums])
-
-    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        row, *values = np.concatenate(parts, axis=1)
-        row, number = np.unique(row.astype(np.int64), return_inverse=True)
-        n, *losses = (np.bincount(number, v) for v in values)
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(n.astype(np.int64)), *map(pa.array, losses)], ["row", "n", "loss", "target_loss"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, parts, size, waiting = [], [], 0, 0
-        for batch in batches:
-            for r in zip(*(c.to_pylist() for c in batch.columns)):
-                # Only whole places can be counted.
-                if size >= COUNTED_AT_ONCE and r[0] != rows[-1][0]:
-                    parts.append(score(rows))
-                    waiting += size
-                    rows, size = [], 0
-                    if waiting >= SUMMED_AT_ONCE:
-                        yield summed(parts)
-                        parts, waiting = [], 0
-                rows.append(r)
-                size += len(r[3]) // 2
-        if rows:
-            parts.append(score(rows))
-        if parts:
-            yield summed(parts)
-
-    met = dealt.repartition("place").sortWithinPartitions("place")
-    return met.mapInArrow(run, "row long, n long, loss double, target_loss double")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [piece for batch in batches for piece in zip(*(c.to_pylist() for c in batch.columns))]
+        if not pieces:
+            return
+        keys = [np.cumsum(from_planes(p[2], "<u8"), dtype=np.uint64) for p in pieces]
+        place, distinct = pd.factorize(np.concatenate(keys))
+        totals = [np.bincount(place, np.concatenate([from_planes(p[c], "<u4") for p in pieces])).astype("<u8") for c in (3, 4)]
+        vocabulary, at = int((distinct & np.uint64(1)).sum()), 0
+        for (of_range, number, *_), k in zip(pieces, keys):
+            own = place[at : at + len(k)]
+            row = [number, of_range, *[to_planes(t[own]) for t in totals], vocabulary]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64()))], ["block", "range", "n", "n_target", "vocabulary"])
+            vocabulary, at = 0, at + len(k)
+
+    met = sent.repartitionById(ranges, F.col("range"))
+    return written_table(met.mapInArrow(add, "block long, range int, n binary, n_target binary, vocabulary long"), "word-totals")
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,33 +182,35 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
     background's, so lower is closer to the target.  A text without words, null
     included, has null losses.  Repeated rows count as often as they occur.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    targets = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).where("doc_id is not null").distinct()
-    marked = rows.join(targets.withColumn("wanted", F.lit(True)), "doc_id", "left")
-    marked = marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.col("wanted").isNotNull().alias("is_target"))
-    # Written once, so that a row keeps its number; the texts take the most room.
-    path = new_run_dir(spark, "marked-texts")
-    marked.write.option("compression", "zstd").parquet(path)
-    marked = spark.read.schema(marked.schema).parquet(path)
-
-    counts = written_table(_counts(marked, lambda found: [START, *found] if found else []), "word-counts")
-    is_start = F.col("key") == F.lit(START)
+    blocks = _in_blocks(docs, id_col, text_col)
+    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).where("doc_id is not null").distinct()
+    placed = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("place", "doc"))
+    placed = placed.select("block", "place", F.col("doc.doc_ids").alias("doc_id"), F.col("doc.n_words").alias("n_words"))
+    targets = skew_join(placed, wanted, "doc_id").groupBy("block").agg(F.collect_list("place").alias("targets"), F.sum("n_words").alias("n_target"))
+    targets = written_table(targets, "target-texts")
+
     zero = F.lit(0)
-    total = counts.agg(
-        *[F.coalesce(F.sum(F.when(~is_start, F.col(c))), zero).alias(c) for c in ("n", "n_target")],
-        *[F.coalesce(F.sum(F.when(is_start, F.col(c))), zero).alias(f"{c}_start") for c in ("n", "n_target")],
-        F.count(F.when(~is_start, 1)).alias("vocabulary"),
-    ).first()
-    limit = total["n"] // (PARTS_OF_A_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    # As each has more than limit occurrences, there are fewer than PARTS_OF_A_TASK for each task, besides the start.
-    words = _above(counts, limit)
-    frequent = frozenset(words)
-    both = _counts(marked, lambda found: (b"%s %s" % (w, b) for b, w in pairwise([START, *found]) if w in frequent and b in frequent))
-    pairs = _above(both, limit) if words else {}
-
-    parts = _losses(_dealt(marked, words, pairs, limit), words, pairs, [total["n"], total["n_target"]], total["vocabulary"])
-    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n", "loss", "target_loss")])
-    means = [((F.col(c) + F.log(F.lit(total[n] + WEIGHT))) / F.col("n")).alias(a) for c, n, a in (("target_loss", "n_target_start", "target_loss"), ("loss", "n_start", "background_loss"))]
-    scored = marked.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n", zero).cast("long").alias("n_words"), *means)
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    sizes = blocks.agg(F.coalesce(F.sum("n_keys"), zero), F.coalesce(F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda a, b: a + b)), zero)).first()
+    total = [sizes[1], targets.agg(F.coalesce(F.sum("n_target"), zero)).first()[0]]
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), sizes[0] // COUNTS_AT_ONCE + 1)
+    totals = _totals(_sent(blocks.join(targets, "block", "left"), ranges), ranges)
+    # The start is no word.
+    vocabulary = (totals.agg(F.sum("vocabulary")).first()[0] or 1) - 1
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, n_words, words, hashes, returned in zip(*batch.columns):
+                block, lengths = Block(words.as_py(), hashes.as_py()), np.array(n_words.as_py())
+                of_text = np.repeat(np.arange(len(lengths)), lengths)
+                means = []
+                for name, size in (("n_target", total[1]), ("n", total[0])):
+                    counts = np.concatenate([np.zeros(0), *(from_planes(piece[name], "<u8") for piece in returned.as_py() or [])])
+                    sums = np.bincount(of_text, block.losses(counts, size, vocabulary), len(lengths))
+                    means.append(sums / np.maximum(lengths, 1))
+                losses = [pa.array(m, mask=lengths == 0) for m in (*means, means[0] - means[1])]
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(lengths), *losses], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    # As many numbers return to a block as it sent.
+    returned = totals.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "n", "n_target"))).alias("returned"))
+    rows = blocks.join(returned, "block", "left").select("doc_ids", "n_words", "words", "hashes", "returned")
+    return rows.mapInArrow(score, f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_words long, target_loss double, background_loss double, score double")
