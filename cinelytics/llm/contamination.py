@@ -138,4 +138,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
         find_passages(docs, windows, window_words, id_col, text_col).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct(),
         "contaminated",
     )
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text_col) == F.col("hit_key")), "left_anti")
+    # Told apart by alias, since documents may have columns of the same names.
+    same = F.col(f"docs.{id_col}").eqNullSafe(F.col("found.hit_id")) & (F.xxhash64(f"docs.{text_col}") == F.col("found.hit_key"))
+    return docs.alias("docs").join(found.alias("found"), same, "left_anti")

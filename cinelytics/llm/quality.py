@@ -107,18 +107,20 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Fit the model on ``sample_rows`` rated documents at most, chosen by a hash of their identifier.
 
-    ``ratings`` holds ``(doc_id, grade)`` with grades 0, 1, 2 and so on; rows
+    Each identifier counts once, with its lowest grade, and of several texts under
+    it the one whose features come first, so that the same rows give the same model
+    however they are stored.  ``ratings`` holds ``(doc_id, grade)`` with grades 0, 1, 2 and so on; rows
     with a null in either are left out.  Without two different grades there is
     nothing to learn, and the model lets every text pass.
     """
     chosen = ratings.select("doc_id", F.col("grade").cast("int")).where("doc_id is not null and grade is not null")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
+    chosen = chosen.groupBy("doc_id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     # Packed as 32-bit integers, which take a tenth of the memory of a list on the driver.
     features = F.pandas_udf(lambda texts: texts.map(lambda t: np.array(sorted(text_features(t)), "<i4").tobytes()), "binary")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # The sample has sample_rows rows at most, so it can be broadcast and its features collected.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", features("text").alias("features"))
-    rows = sorted(rows.limit(2 * sample_rows).collect())
+    rows = sorted(rows.groupBy("doc_id", "grade").agg(F.min("features").alias("features")).collect())
     grades = np.array([r["grade"] for r in rows], np.int64)
     if len(set(grades.tolist())) < 2:
         return OrdinalModel({}, [-30.0])

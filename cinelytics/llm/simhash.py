@@ -149,5 +149,6 @@ def without_near_duplicates(
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
     kept = groups.groupBy("component").agg(first.alias("row"))
     kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_text"))
-    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_col) == F.col("kept_text"))
-    return docs.join(kept, same, "left_semi")
+    # Told apart by alias, since documents may have columns of the same names.
+    same = F.col(f"docs.{id_col}").eqNullSafe(F.col("kept.kept_id")) & (F.xxhash64(f"docs.{text_col}") == F.col("kept.kept_text"))
+    return docs.alias("docs").join(kept.alias("kept"), same, "left_semi")

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 
 from cinelytics.llm import warc
+from cinelytics.llm.files import pyarrow_uri
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -31,3 +32,8 @@ def test_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     records = warc.write_archives(none, f"file://{tmp_path}")
     assert warc.read_archives(warc.normalise_archives(records, warc.revisits(records), f"file://{tmp_path}")).count() == 0
+
+
+def test_spark_paths_as_pyarrow_spells_them():
+    paths = {"s3a://bucket/a/b.warc": "s3://bucket/a/b.warc", "s3n://bucket/a": "s3://bucket/a", "s3://bucket/a": "s3://bucket/a", "file:///s3a/b": "file:///s3a/b", "/s3a/b": "/s3a/b", "hdfs://h:1/a": "hdfs://h:1/a"}
+    assert {p: pyarrow_uri(p) for p in paths} == paths

@@ -93,3 +93,6 @@ def test_near_groups_of_odd_rows(odd_docs, no_docs):
     # Identical rows count as one document and stay together.
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 4, 4, 4, 6, 7, 8, 9, 10]
     assert simhash.without_near_duplicates(no_docs).count() == 0
+    clashing = odd_docs.withColumnsRenamed({"words": "kept_id", "fingerprint": "kept_text"})
+    again = simhash.without_near_duplicates(clashing)
+    assert again.columns == clashing.columns and sorted(map(str, again.collect())) == sorted(str(r) for r in kept.withColumnsRenamed({"words": "kept_id", "fingerprint": "kept_text"}).collect())

@@ -35,6 +35,18 @@ def test_without_ratings_every_text_passes(odd_docs):
     assert quality.selected_documents(odd_docs, model).count() == odd_docs.count()
 
 
+def test_quality_model_does_not_depend_on_how_repeated_rows_are_stored(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs, ratings = read(spark, folder, "documents"), graded(read(spark, folder, "labels"))
+    # Texts made up for the test: one rated document many times, also with other texts and grades.
+    first = ratings.orderBy("doc_id").first().doc_id
+    more = spark.range(3_000).select(F.lit(first).alias("doc_id"), F.concat(F.lit("text of "), F.col("id") % 7).alias("text"))
+    docs = docs.select("doc_id", "text").union(more)
+    ratings = ratings.union(ratings.where(f"doc_id = {first}").select("doc_id", F.col("grade") + 1))
+    models = [quality.fit_quality_model(d, r, sample_rows=60) for d, r in ((docs.repartition(3), ratings), (docs.orderBy(F.desc("text")).repartition(7), ratings.repartition(5)))]
+    assert models[0].weights == models[1].weights and (models[0].thresholds == models[1].thresholds).all()
+
+
 def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -60,6 +72,8 @@ def test_contamination_by_brute_force(spark, odd_docs, no_docs):
     clean = contamination.without_contaminated(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(d for *_, leaked, d in got if not leaked)
+    clashing = odd_docs.withColumnsRenamed({"words": "hit_id", "kept": "hit_key"})
+    assert contamination.without_contaminated(clashing, benchmark).count() == clean.count()
     assert contamination.contamination(no_docs, benchmark).count() == 0
     assert contamination.without_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
