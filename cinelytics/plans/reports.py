@@ -130,7 +130,9 @@ def genre_rating_summary_from_lines(genre_lines: DataFrame, rating_lines: DataFr
     from_csv = genre_rating_summary(tags, ratings)
     from_parquet = written_table(genre_rating_summary(written_table(tags, "genre-tags"), written_table(ratings, "ratings")), "genre-summary")
     both = from_csv.alias("c").join(from_parquet.alias("p"), "genre", "full")
-    same = F.col("c.movie_count").eqNullSafe(F.col("p.movie_count")) & (F.abs(F.col("c.avg_rating") - F.col("p.avg_rating")) < 1e-9)
+    mean, again = F.col("c.avg_rating"), F.col("p.avg_rating")
+    # Means too large for a number are equal, though their difference is none.
+    same = (F.col("c.movie_count") == F.col("p.movie_count")) & ((mean == again) | (F.abs(mean - again) <= 1e-9 * F.greatest(F.abs(mean), F.lit(1.0))))
     if not both.where(~F.coalesce(same, F.lit(False))).isEmpty():
         raise ValueError("the summaries from CSV and from Parquet differ")
     return from_parquet

@@ -36,3 +36,11 @@ def test_release_years_of_both_sources(spark):
     ]
     same_rows(got.collect(), want)
     assert Counter(r.source for r in got.collect()) == {"catalogue": 3, "delivery": 2}
+
+
+def test_summary_with_ratings_beyond_all_numbers(spark):
+    # Made-up lines: a rating of 320 digits is valid and infinite, one of 30 digits merely large.
+    genres = spark.createDataFrame([("1,Drama",), ("2,War",), ("3,Drama",)], "line string")
+    ratings = spark.createDataFrame([(f"7,1,{'9' * 320}",), (f"7,2,{'3' * 30}",), ("8,2,1",), ("8,3,2",)], "line string")
+    got = reports.genre_rating_summary_from_lines(genres, ratings)
+    same_rows(got.collect(), [("Drama", float("inf"), 2), ("War", (float("3" * 30) + 1) / 2, 1)])
