@@ -12,8 +12,10 @@ from cinelytics.plans import (
     activity,
     approximate,
     backtest,
+    baskets,
     data_quality,
     deliveries,
+    events,
     exports,
     file_joins,
     models,
@@ -28,7 +30,7 @@ from cinelytics.operators.materialize import written_table
 from cinelytics.sources.movie_records import clean_movie_records
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.sources.tables import Tables, scan_parquet
-from cinelytics.streaming import ratings_stream
+from cinelytics.streaming import events_stream, ratings_stream
 
 
 def most_profitable_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +338,14 @@ def next_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.next_rated_movies(Tables(spark, data_dir).ratings)
 
 
+def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.parts_bought_together(scan_parquet(spark, Tables(spark, data_dir).path("lineitem")))
+
+
+def event_before_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_before_event(scan_parquet(spark, Tables(spark, data_dir).path("events")))
+
+
 def weekly_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.weekly_trending_movies(Tables(spark, data_dir).ratings)
 
@@ -414,6 +424,17 @@ def approx_daily_active_users_stream(spark: SparkSession, data_dir: str) -> Data
     return ratings_stream.approx_daily_active_users_stream(spark, t.path("ratings"), out, ck)
 
 
+def event_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "event_funnel_stream")
+    return events_stream.event_funnel_stream(spark, Tables(spark, data_dir).path("events"), out, ck)
+
+
+def order_lines_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out, ck = _stream_dirs(spark, "order_lines_stream_join")
+    return events_stream.order_lines_stream_join(spark, t.path("orders"), t.path("lineitem"), out, ck)
+
+
 # Search.
 
 
