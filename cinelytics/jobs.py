@@ -25,6 +25,7 @@ from cinelytics.plans import (
     search,
     synopsis_text,
     time_series,
+    vector_search,
 )
 from cinelytics.operators.materialize import written_table
 from cinelytics.sources.movie_records import clean_movie_records
@@ -438,6 +439,12 @@ def order_lines_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # Search.
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the index, from which :func:`vector_search.search_vector_index` answers searches."""
+    embeddings = scan_parquet(spark, Tables(spark, data_dir).path("embeddings"))
+    return vector_search.nearest_embeddings(embeddings, new_run_dir(spark, "nearest_embeddings"))
+
+
 def synopsis_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the index, from which :func:`search.search_index` answers searches."""
     folder = new_run_dir(spark, "synopsis_search_index") + "/index"
