@@ -15,13 +15,17 @@ from cinelytics.plans import (
     baskets,
     data_quality,
     deliveries,
+    delivery_load,
     events,
     exports,
     file_joins,
     models,
+    public_release,
     rating_graph,
     rating_insights,
+    record_linkage,
     reports,
+    returning_raters,
     search,
     synopsis_text,
     time_series,
@@ -117,6 +121,17 @@ def delivery_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_change_preview(t.movies, clean_movie_records(t.movie_lines))
 
 
+def load_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    folder = new_run_dir(spark, "load_all_deliveries")
+    return delivery_load.load_all_deliveries(t.movies, t.movie_lines, t.genre_lines, scan_parquet(spark, t.path("rating_lines")), folder)
+
+
+def link_delivered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return record_linkage.link_delivered_movies(t.movies, clean_movie_records(t.movie_lines))
+
+
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_movie_records(Tables(spark, data_dir).movie_lines)
     path = new_run_dir(spark, "movie_version_history") + "/history"
@@ -488,6 +503,16 @@ def revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.revenue_regressor(spark, Tables(spark, data_dir).movies, model_dir)
 
 
+def returning_rater_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = new_run_dir(spark, "returning_rater_forecast") + "/model"
+    return returning_raters.returning_rater_forecast(spark, Tables(spark, data_dir).ratings, model_dir)
+
+
+def public_ratings_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "public_ratings_release") + "/ratings"
+    return public_release.public_ratings_release(spark, Tables(spark, data_dir).ratings, path)
+
+
 def corating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_graph.corating_components(Tables(spark, data_dir).ratings)
 
