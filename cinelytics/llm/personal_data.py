@@ -1,11 +1,13 @@
 """Personal data in texts, by weak supervision.
 
 Strict patterns find addresses and numbers that are certain.  A wider pattern
-finds candidates that may be personal too: phone numbers without a country
-code, spelled-out addresses, credentials.  No labelled spans are needed to tell
-which are: three labelers vote on every candidate - its form, a word list and the
-words before it - expectation-maximisation estimates how far each labeler can
-be trusted, and a classifier trained on the resulting probabilities decides.
+finds candidates that may be personal or not: spelled-out addresses, long
+numbers, and strings of letters and digits.  Some of those are phone numbers and
+credentials, others are dates, book numbers, file hashes and names of files.  No
+labelled spans are needed to tell which: three labelers vote on every
+candidate - its form, a gazetteer of beginnings and endings, and the words before
+it - expectation-maximisation estimates how far each labeler can be trusted, and
+a classifier trained on the resulting probabilities decides.
 
 Everything that touches texts is a native column expression.  The driver sees
 only how often each combination of votes and features occurs, of which there
@@ -18,6 +20,7 @@ import math
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +38,35 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-# Other candidates: spelled-out addresses, phone numbers without a country code, and long mixed strings.
-SPELLED_ADDRESS = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9.-]{1,64}+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]{1,32}+)*+"
+# Other candidates: spelled-out addresses, phone numbers without a country code, long mixed strings and long numbers.
+SPELLED_ADDRESS = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[\[(]at[\])] ?[A-Za-z0-9.-]++(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]++)*+"
 LOCAL_NUMBER = r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
 MIXED_STRING = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+"
-CANDIDATE = f"{SPELLED_ADDRESS}|{LOCAL_NUMBER}|{MIXED_STRING}"
-
-# Word lists of the labelers: what belongs to such data, and what stands before it or before other numbers.
-DOMAIN_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu")
-KEY_PREFIXES = ("akia", "asia", "ghp_", "sk-", "sk_", "xox", "eyj", "aiza")
-CUES = ("mail", "contact", "call", "phone", "tel", "fax", "mobile", "card", "visa", "password", "passwd", "token", "secret", "key")
-OTHER_CUES = ("version", "license", "chapter", "page", "figure", "isbn", "issue", "section", "http", "www")
+LONG_NUMBER = r"(?<![A-Za-z0-9_.+/-])[0-9](?:[.-]?[0-9]){6,}+(?![A-Za-z0-9_/])"
+CANDIDATE = f"{SPELLED_ADDRESS}|{LOCAL_NUMBER}|{MIXED_STRING}|{LONG_NUMBER}"
+
+# Forms of strings that are no credentials, and of numbers that nobody is called by.
+READABLE = r"[A-Za-z]{4,}[_/-]|[_/-][A-Za-z]{4,}|^[A-Za-z]{4,}[0-9]+$"
+FILE_HASH = r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
+DATE = r"^(?:19|20)[0-9]{2}([.-]?)[01][0-9]\1[0-3][0-9]"
+PHONE_DIGITS = 11
+
+# The gazetteer: endings of addresses (any two letters are a country's), beginnings of keys, and of book numbers and file names.
+DOMAIN_ENDINGS = ("[a-z]{2}", "com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "mobi", "app", "dev", "shop", "online", "site", "cloud")
+KEY_PREFIXES = ("akia", "asia", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_", "pk_", "rk_", "xox[abprs]-", "eyj", "aiza", "ya29", "npm_", "hf_", "dop_v1_", "shpat_")
+OTHER_PREFIXES = ("978", "979", "isbn", "issn", "img[_-]", "dsc[_-]?", "fig", "rev", "ver", "rfc", "iso", "sha[0-9]", "chapter", "page")
+
+# Words that stand before personal data, and before other numbers and strings; one of the small words may follow them.
+CUES = (
+    "mail", "contact", "call", "phone", "tel", "fax", "mobile", "cell", "whatsapp", "reach", "text", "card", "visa", "account", "iban", "ssn", "passport",
+    "password", "passwd", "pwd", "token", "secret", "key", "credential", "auth", "bearer", "login",
+)
+OTHER_CUES = (
+    "version", "release", "build", "license", "chapter", "page", "figure", "table", "isbn", "issn", "doi", "issue", "section", "http", "https", "www", "commit",
+    "hash", "checksum", "md5", "sha", "digest", "revision", "order", "invoice", "ticket", "tracking", "serial", "model", "part", "item", "article", "patent",
+    "case", "file", "image", "dated", "date", "on", "since", "until",
+)
+SMALL_WORDS = ("no", "nr", "number", "id", "is", "at", "me", "us", "to", "name")
 CONTEXT_CHARS = 20
 BLOCK = 200
 SPAN = "struct<start:int,end:int,found:string>"
@@ -119,39 +140,45 @@ def _any_of(words: tuple[str, ...]) -> str:
     return "(?i)(?:" + "|".join(words) + ")"
 
 
-def _candidate(text: Column, span: Column, certain: bool) -> Column:
+def _after(words: tuple[str, ...]) -> str:
+    return rf"{_any_of(words)}[0-9]*s?[^A-Za-z]*(?:\b{_any_of(SMALL_WORDS)}\b[^A-Za-z]*)?$"
+
+
+def _candidate(text: Column, span: Column) -> Column:
     """A span with the labelers' votes (1: personal, 0: not, -1: no opinion) and features for the classifier."""
     found = span["found"]
-    if certain:
-        kind = span["kind"]
-    else:
-        kind = F.when(found.rlike(r"[\[(]at[\])]"), 0).when(found.rlike("[A-Za-z]"), 4).otherwise(3)
+    kind = F.when(found.rlike(r"[\[(]at[\])]"), 0).when(found.rlike("[A-Za-z]"), 4).otherwise(3)
     before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
     digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     changes = F.size(F.regexp_extract_all(found, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]"), F.lit(0)))
-    form = F.lit(1) if certain else F.when(kind == 4, F.when((digits >= 3) & (changes >= 2), 1).otherwise(0)).otherwise(1)
-    listed = F.when(found.rlike(_any_of(DOMAIN_ENDINGS) + "$") & (kind == 0), 1).when(found.rlike("^" + _any_of(KEY_PREFIXES)), 1).otherwise(-1)
-    context = F.when(before.rlike(_any_of(CUES) + "[^A-Za-z]*$"), 1).when(before.rlike(_any_of(OTHER_CUES) + "[^A-Za-z]*$"), 0).otherwise(-1)
+    key_like = F.when(found.rlike(FILE_HASH), -1).when(found.rlike(READABLE) | (digits < 3) | (changes < 2), 0).otherwise(1)
+    phone_like = F.when(found.rlike("^" + LOCAL_NUMBER), 1).when(found.rlike(DATE) | (digits > PHONE_DIGITS), 0).otherwise(-1)
+    form = F.when(kind == 4, key_like).when(kind == 3, phone_like).otherwise(F.when(found.rlike(r"[.]|[\[(]dot"), 1).otherwise(0))
+    ending = F.when(found.rlike(rf"[.\])] ?{_any_of(DOMAIN_ENDINGS)}$"), 1).otherwise(0)
+    listed = F.when(kind == 0, ending).when(found.rlike("^" + _any_of(KEY_PREFIXES)), 1).when(found.rlike("^" + _any_of(OTHER_PREFIXES)), 0).otherwise(-1)
+    context = F.when(before.rlike(r"(?<![A-Za-z])" + _after(OTHER_CUES)), 0).when(before.rlike(_after(CUES)), 1).otherwise(-1)
     return F.struct(
-        kind.cast("int").alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.lit(certain).alias("certain"),
+        kind.cast("int").alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
         form.cast("int").alias("form"), listed.cast("int").alias("listed"), context.cast("int").alias("context"),
         F.least(F.length(found) / 8, F.lit(4)).cast("int").alias("length"),
         (4 * digits / F.length(found)).cast("int").alias("digits"),
         F.least(changes, F.lit(4)).cast("int").alias("changes"),
-        before.rlike("[=:\"' ]$").cast("int").alias("assigned"),
+        before.rlike("[=:\"']\\s*$").cast("int").alias("assigned"),
     )
 
 
-def reliabilities(counts: dict[tuple[int, ...], float], rounds: int = 100) -> tuple[dict[tuple[int, ...], float], list[tuple[float, float]]]:
+def reliabilities(counts: dict[tuple[int, ...], float], tolerance: float = 1e-9) -> tuple[dict[tuple[int, ...], float], list[tuple[float, float]]]:
     """Expectation-maximisation over combinations of votes and how often each occurs.
 
     Returns each combination's probability of being personal data, and for each
-    labeler how often it votes yes on personal data and on other text.
+    labeler how often it votes yes on personal data and on other text.  Ends when
+    no probability changes by more than ``tolerance``.
     """
     labelers = len(next(iter(counts), ()))
     share, rates = 0.5, [(0.8, 0.2)] * labelers
-    belief: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds):
+    belief, change = dict.fromkeys(counts, 0.0), 1.0
+    while counts and change > tolerance:
+        earlier = dict(belief)
         for votes in counts:
             yes, no = math.log(share), math.log(1 - share)
             for vote, (hit, false) in zip(votes, rates):
@@ -171,26 +198,41 @@ def reliabilities(counts: dict[tuple[int, ...], float], rounds: int = 100) -> tu
                         sums[side][0] += weight * n * votes[i]
                         sums[side][1] += weight * n
             rates.append((sums[0][0] / sums[0][1], sums[1][0] / sums[1][1]))
+        change = max(abs(belief[v] - earlier[v]) for v in counts)
     return belief, rates
 
 
-FEATURES = ("kind", "length", "digits", "changes", "assigned")
+FEATURES = ("kind", "length", "digits", "changes", "assigned", *LABELERS)
 
 
-def fit_classifier(rows: list[tuple[dict[str, int], float, float]], steps: int = 300) -> dict[tuple[str, int], float]:
-    """Logistic regression on the features' values, from ``(features, probability, weight)`` rows."""
-    weights: dict[tuple[str, int], float] = {}
-    total = sum(n for _, _, n in rows) or 1.0
-    for _ in range(steps):
-        gradient: dict[tuple[str, int], float] = {}
-        for features, target, n in rows:
-            score = sum(weights.get(f, 0.0) for f in features.items())
-            error = (1 / (1 + math.exp(-max(-30.0, min(30.0, score)))) - target) * n / total
-            for f in features.items():
-                gradient[f] = gradient.get(f, 0.0) + error
-        for f, g in gradient.items():
-            weights[f] = weights.get(f, 0.0) - 2 * g
-    return weights
+def fit_classifier(rows: list[tuple[dict[str, int], float, float]], penalty: float = 0.1, tolerance: float = 1e-8) -> dict[tuple[str, int], float]:
+    """Logistic regression on the features' values, from ``(features, probability, weight)`` rows.
+
+    Newton steps, halved where they overshoot, until none changes the penalised loss by more than ``tolerance`` of it.
+    """
+    names = sorted({f for features, _, _ in rows for f in features.items()})
+    place = {f: i for i, f in enumerate(names)}
+    x = np.zeros((len(rows), len(names)))
+    for i, (features, _, _) in enumerate(rows):
+        x[i, [place[f] for f in features.items()]] = 1
+    target, n = (np.array([r[k] for r in rows], float) for k in (1, 2))
+
+    def loss(weights: np.ndarray) -> float:
+        score = x @ weights
+        return float(n @ (np.logaddexp(0, score) - target * score) + penalty / 2 * weights @ weights)
+
+    weights = np.zeros(len(names))
+    now, before = loss(weights), math.inf
+    while before - now > tolerance * now:
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (n * (chance - target)) + penalty * weights
+        curve = (x * (n * chance * (1 - chance))[:, None]).T @ x + penalty * np.eye(len(names))
+        step = np.linalg.solve(curve, slope)
+        while loss(weights - step) > now and np.abs(step).max() > 1e-12:
+            step /= 2
+        before, weights = now, weights - step
+        now = min(before, loss(weights))
+    return dict(zip(names, weights.tolist()))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,14 +248,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     more = F.when(F.col("text").rlike(r"[0-9]|[\[(]at[\])]"), located(F.col("text"), CANDIDATE))
     rows = rows.withColumn("more", F.coalesce(more, F.array().cast(f"array<{SPAN}>")))
     apart = F.filter("more", lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    spans = F.concat(
-        F.transform("sure", lambda s: _candidate(F.col("text"), s, True)), F.transform(apart, lambda s: _candidate(F.col("text"), s, False))
-    )
-    marked = written_table(rows.select("doc_id", spans.alias("spans")), "personal-data")
+    sure = F.transform("sure", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(True).alias("certain")))
+    maybe = F.transform(apart, lambda s: _candidate(F.col("text"), s))
+    marked = written_table(rows.select("doc_id", sure.alias("sure"), maybe.alias("maybe")), "personal-data")
 
-    columns = list(dict.fromkeys([*LABELERS, *FEATURES]))
-    kinds = marked.select(F.explode("spans").alias("s")).groupBy(*[F.col(f"s.{c}").alias(c) for c in columns]).agg(F.count("*").alias("n"))
-    seen = kinds.collect()
+    seen = marked.select(F.explode("maybe").alias("s")).groupBy(*[F.col(f"s.{c}").alias(c) for c in FEATURES]).agg(F.count("*").alias("n")).collect()
     votes: dict[tuple[int, ...], float] = {}
     for r in seen:
         key = tuple(r[c] for c in LABELERS)
@@ -229,10 +268,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 if feature == name:
                     value = F.when(span[name] == at, F.lit(weight)).otherwise(value)
             score = score + value
-        return span["certain"] | (score > 0)
+        return score > 0
 
-    kept = F.transform(F.filter("spans", personal), lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "certain")]))
-    return marked.select("doc_id", F.array_sort(kept).alias("spans"))
+    added = F.transform(
+        F.filter("maybe", personal), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("certain"))
+    )
+    return marked.select("doc_id", F.array_sort(F.concat("sure", added)).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

@@ -122,6 +122,45 @@ def test_long_mixed_strings_are_candidates(spark):
     assert [r.found for r in found] == [[k] for k in keys] + [[]]
 
 
+def made_up_spans(n):
+    """Sentences with one made-up string each: ``(text, string, whether it is personal)``.  A third has no telling word before it."""
+    rng = random.Random(11)
+
+    def some(letters, k):
+        return "".join(rng.choices(letters, k=k))
+
+    digits, hexes, mixed = "0123456789", "0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    kinds = [
+        (True, ("call me at", "phone:", "Tel."), lambda: f"{some('23456789', 3)}-{some(digits, 3)}-{some(digits, 4)}"),
+        (True, ("contact", "mail me:"), lambda: f"{some(mixed, 6)} [at] {some('abcdefg', 7)} [dot] org"),
+        (True, ("password =", "token:", "the secret is"), lambda: "a7K" + some(mixed, 20) + "9x2"),
+        (True, ("token =", "api key:"), lambda: "a1" + some(hexes, 38)),
+        (False, ("commit", "sha1:", "checksum"), lambda: "b2" + some(hexes, 38)),
+        (False, ("order no.", "invoice", "tracking number"), lambda: some("123456789", 14)),
+        (False, ("ISBN", "isbn:"), lambda: f"978-3-{some(digits, 2)}-{some(digits, 6)}-{some(digits, 1)}"),
+        (False, ("dated", "since"), lambda: f"20{some('01', 2)}-0{some('123456789', 1)}-1{some(digits, 1)}"),
+        (False, ("file", "image"), lambda: f"holiday_photo-{some(digits, 4)}"),
+    ]
+    for i in range(n):
+        personal, words, make = kinds[i % len(kinds)]
+        found = make()
+        # A file hash and a token look alike, so those always have their word.
+        word = rng.choice(words) if len(found) == 40 or rng.random() < 2 / 3 else "then"
+        yield f"{' '.join(rng.choices(WORDS, k=5))} {word} {found} {rng.choice(WORDS)}.", found, personal
+
+
+def test_added_personal_data_is_told_from_other_strings(spark):
+    cases = list(made_up_spans(1800))
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)], "doc_id long, text string")
+    hits = {r.doc_id: {(s.start, s.end) for s in r.spans if not s.certain} for r in personal_data.personal_data(docs).collect()}
+    found = [(text.index(string), text.index(string) + len(string)) in hits[i] for i, (text, string, _) in enumerate(cases)]
+    right = sum(f and personal for f, (_, _, personal) in zip(found, cases))
+    added = sum(map(len, hits.values()))
+    assert right >= 0.9 * sum(personal for _, _, personal in cases)
+    # Accepting every candidate would be right in four of nine cases.
+    assert right >= 0.9 * added, (right, added)
+
+
 def test_votes_show_which_labeler_to_trust():
     # Two labelers agree on 90 of 100 cases, the third votes at random.
     counts = {(1, 1, 1): 45, (1, 1, 0): 45, (0, 0, 1): 45, (0, 0, 0): 45, (1, 0, 1): 5, (0, 1, 0): 5}
