@@ -8,26 +8,27 @@ known and then forgets it.  Its working memory therefore depends on the merge
 list, not on the text.  :class:`Decoder` turns ids back into text with a
 byte-to-text state machine that holds at most one unfinished character.
 
-:func:`encode` and :func:`decode` apply both to DataFrames, in Arrow batches.
+:func:`encode` and :func:`decode` apply them to DataFrames in Arrow batches, and
+:func:`encode_and_decode` both in one pass.
 The ids equal those of the ``tokenizers`` library for the same file.
 """
 
 from __future__ import annotations
 
 import codecs
+import hashlib
 import heapq
 import json
-import os
 import re
 import struct
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Unicode white space.  Python's own \s also holds the separators U+001C to U+001F, which belong to words here.
@@ -41,8 +42,9 @@ PRE_TOKEN = regex.compile(
 ID_BITS = (1 << 32) - 1
 NO_RULE = 1 << 62
 
-# Words whose ids a worker remembers; at about 250 bytes each this stays under 130 MB.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers; at about 250 bytes each this stays under 50 MB.
+REMEMBERED_WORDS = 200_000
+ROWS_AT_ONCE = 500
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -53,15 +55,14 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Merge rules and token bytes of a byte-level BPE file in the ``tokenizers`` JSON format.
+    """Merge rules and token bytes of a byte-level BPE file's content, in the ``tokenizers`` JSON format.
 
     ``merges`` maps a pair of ids to the rule's rank, shifted above the id of
     the merged token, so that the smallest value is the rule to apply first.
     """
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+    def __init__(self, content: bytes):
+        spec = json.loads(content)
         alphabet = byte_alphabet()
         ids = spec["model"]["vocab"]
         self.token_bytes = {i: bytes(alphabet[c] for c in token) for token, i in ids.items() if all(c in alphabet for c in token)}
@@ -159,7 +160,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.lookahead = sufficient_lookahead(vocabulary)
+        # Without merge rules no byte matters to another, but the window must still move.
+        self.lookahead = max(1, sufficient_lookahead(vocabulary))
         self.added = re.compile("|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or r"(?!)")
         self.words: dict[str, bytes] = {}
 
@@ -178,30 +180,36 @@ class Encoder:
             start = end
         yield merge_all([byte_ids[b] for b in word[start:]], merges)
 
-    def text(self, text: str) -> bytes:
-        """The ids of a whole text; the strings of added tokens stand for those tokens."""
-        found = self.added.search(text)
-        if found:
-            token = pack([self.vocabulary.added[found[0]]])
-            parts, start = [], 0
-            while found:
-                parts += [self.text(text[start : found.start()]), token]
-                start = found.end()
-                found = self.added.search(text, start)
-                if found:
-                    token = pack([self.vocabulary.added[found[0]]])
-            return b"".join([*parts, self.text(text[start:])])
-        known, out = self.words, []
-        for word in PRE_TOKEN.findall(text):
+    def stream(self, text: str) -> Iterator[bytes]:
+        """The packed ids of a text, word by word; the strings of added tokens stand for those tokens."""
+        start = 0
+        for found in self.added.finditer(text):
+            yield from self._plain(text[start : found.start()])
+            yield pack([self.vocabulary.added[found[0]]])
+            start = found.end()
+        yield from self._plain(text[start:] if start else text)
+
+    def _plain(self, text: str) -> Iterator[bytes]:
+        known = self.words
+        for found in PRE_TOKEN.finditer(text):
+            word = found[0]
             ids = known.get(word)
             if ids is None:
-                ids = b"".join([pack(part) for part in self.stable_tokens(word.encode())])
-                if len(word) < 100:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+                if len(word) >= 100:
+                    yield from map(pack, self.stable_tokens(word.encode()))
+                    continue
+                ids = b"".join(map(pack, self.stable_tokens(word.encode())))
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                known[word] = ids
+            yield ids
+
+    def text(self, text: str) -> bytearray:
+        """The packed ids of a whole text."""
+        out = bytearray()
+        for ids in self.stream(text):
+            out += ids
+        return out
 
 
 class Decoder:
@@ -212,32 +220,53 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary):
         self.token_bytes = vocabulary.token_bytes
 
-    def stream(self, ids: Iterable[int]) -> Iterator[str]:
+    def stream(self, ids: Sequence[int]) -> Iterator[str]:
         """Text for each run of ids as soon as its characters are complete."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = list(ids)
         for i in range(0, len(ids), self.CHUNK):
-            yield machine.decode(b"".join(map(self.token_bytes.__getitem__, ids[i : i + self.CHUNK])))
+            yield machine.decode(b"".join([self.token_bytes[t] for t in ids[i : i + self.CHUNK]]))
         yield machine.decode(b"", final=True)
 
-    def text(self, ids: Iterable[int]) -> str:
+    def text(self, ids: Sequence[int]) -> str:
         return "".join(self.stream(ids))
 
 
-_coders: dict[str, tuple[Encoder, Decoder]] = {}
+class VocabularyFile:
+    """A vocabulary file on its way from Spark's driver to the executors, known there by its content."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        with open(path, "rb") as f:
+            content = f.read()
+        self.digest = hashlib.sha256(content).digest()
+        self.shared = spark.sparkContext.broadcast(content)
 
-def _coder(name: str) -> tuple[Encoder, Decoder]:
-    """One encoder and decoder for each vocabulary file and Python worker."""
-    if name not in _coders:
-        vocabulary = Vocabulary(SparkFiles.get(name))
-        _coders[name] = Encoder(vocabulary), Decoder(vocabulary)
-    return _coders[name]
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, VocabularyFile) and self.digest == other.digest
 
+    def __hash__(self) -> int:
+        return hash(self.digest)
 
-def _shipped(df: DataFrame, vocabulary_path: str) -> str:
-    df.sparkSession.sparkContext.addFile(vocabulary_path)
-    return os.path.basename(vocabulary_path)
+
+@lru_cache(maxsize=1)
+def _encoder(file: VocabularyFile) -> Encoder:
+    """The encoder that a Python worker keeps from task to task, with the words it remembers."""
+    return Encoder(Vocabulary(file.shared.value))
+
+
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    ids = [encoder.text(text.as_py() or "") for text in texts]
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _decoded(decoder: Decoder, lists: pa.Array) -> pa.Array:
+    return pa.array([decoder.text(ids.values.to_numpy() if ids.is_valid else []) for ids in lists], pa.string())
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,34 +276,38 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
     through as they are.  Other columns are ignored, whatever their names.
     ``vocabulary_path`` is a file on the driver, sent to the executors once.
     """
-    name = _shipped(docs, vocabulary_path)
+    return _encode(docs, vocabulary_path, id_col, text_col, with_text=False)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like :func:`encode`, with a column ``decoded``: the text that the ids give back."""
+    return _encode(docs, vocabulary_path, id_col, text_col, with_text=True)
+
+
+def _encode(docs: DataFrame, vocabulary_path: str, id_col: str, text_col: str, with_text: bool) -> DataFrame:
+    file = VocabularyFile(docs.sparkSession, vocabulary_path)
+    names = ["doc_id", "token_ids", "decoded"][: 2 + with_text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _coder(name)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                ids = [encoder.text(text.as_py() or "") for text in part.column(1)]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "token_ids"])
+        encoder = _encoder(file)
+        decoder = Decoder(encoder.vocabulary)
+        for part in _parts(batches):
+            ids = _encoded(encoder, part.column(1))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, *([_decoded(decoder, ids)] if with_text else [])], names)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
+    kind = rows.schema[0].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, token_ids array<int>" + (", decoded string" if with_text else ""))
 
 
 def decode(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
     """``tokens`` with a column ``decoded``: the text of its ``token_ids`` (null: empty text)."""
-    name = _shipped(tokens, vocabulary_path)
+    file = VocabularyFile(tokens.sparkSession, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, decoder = _coder(name)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [decoder.text(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part.column(1)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
+        decoder = Decoder(Vocabulary(file.shared.value))
+        for part in _parts(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns, _decoded(decoder, part.column(1))], ["doc_id", "token_ids", "decoded"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return tokens.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, token_ids array<int>, decoded string")
@@ -286,7 +319,7 @@ def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     The first digest is of the decimal ids joined by commas, the second of
     the decoded text in UTF-8.
     """
-    return decode(encode(docs, vocabulary_path), vocabulary_path).select(
+    return encode_and_decode(docs, vocabulary_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,6 +1,8 @@
+import json
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from cinelytics.llm import bpe, token_counts, token_files
 @pytest.fixture(scope="module")
 def byte_bpe(tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
-    vocabulary = bpe.Vocabulary(path)
+    vocabulary = bpe.Vocabulary(Path(path).read_bytes())
     return path, Tokenizer.from_file(path), bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
 
 
@@ -57,9 +59,22 @@ def test_encoding_and_decoding_odd_rows(byte_bpe, odd_docs, no_docs):
     got = bpe.decode(bpe.encode(odd_docs, path), path).collect()
     assert sorted(r.decoded for r in got) == texts
     assert all(r.token_ids == library.encode(r.decoded, add_special_tokens=False).ids for r in got)
+    both = bpe.encode_and_decode(odd_docs, path)
+    assert sorted(both.collect(), key=str) == sorted(got, key=str)
     assert bpe.token_digests(no_docs, path).count() == 0
 
 
+def test_two_vocabularies_of_one_file_name(byte_bpe, odd_docs, tmp_path):
+    path, library, _, _ = byte_bpe
+    spec = json.loads(Path(path).read_text())
+    spec["model"]["merges"] = []
+    other = tmp_path / Path(path).name
+    other.write_text(json.dumps(spec))
+    texts = odd_docs.where("length(text) < 100 and doc_id = 5")
+    by_bytes, by_merges = (bpe.encode(texts, str(p)).first().token_ids for p in (other, path))
+    assert len(by_bytes) == len("one SHORT text.") and by_merges == library.encode("one SHORT text.").ids
+
+
 def test_token_files_hold_what_the_library_encodes(spark, tokenizers, odd_docs, no_docs, tmp_path):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
