@@ -4,6 +4,11 @@ Texts of low quality go first, then exact copies, near copies and leaked
 benchmark texts; what is left is encoded.  Each stage takes the documents that
 the one before it kept and is written as Parquet, so a run that breaks off loses
 one stage at most.
+
+Null texts count as empty and null identifiers come through; documents may have
+more columns, whatever their names.  Of rows with equal texts one stays.  Without
+ratings every text passes the first stage, and without documents every stage
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -38,8 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, token_ids, decoded_sha256)``: the ids to train on, and a digest of the text they decode to."""
-    path = tokenizer_file(BYTE_BPE)
-    decoded = bpe.decode(bpe.encode(docs, path), path)
+    decoded = bpe.encode_and_decode(docs, tokenizer_file(BYTE_BPE))
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
