@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cinelytics.functions.text import LETTER_OR_DIGIT_RUN, LETTER_RUN, shingles, tokens
 from cinelytics.operators.aggregates import top_k
 from cinelytics.operators.graph import connected_components
-from cinelytics.operators.joins import skew_join
-from cinelytics.operators.materialize import materialize
+from cinelytics.operators.joins import skew_join, with_strategy
+from cinelytics.operators.materialize import materialize, written_table
 
 SHINGLE_TOKENS = 5
 
@@ -63,7 +63,7 @@ def _rarest_shingles(docs: DataFrame, threshold: float) -> DataFrame:
     """``(doc, size, shingle)``: of each document's shingles the rarest, as many as any similar document must share one of."""
     shingled = docs.select("doc", F.size("sh").alias("size"), F.explode("sh").alias("shingle"))
     counts = shingled.groupBy("shingle").agg(F.count("*").alias("n_docs"))
-    ranked = skew_join(shingled, counts, "shingle").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle"))).alias("ranked"))
+    ranked = skew_join(shingled, counts, "shingle", strategy="shuffle").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle"))).alias("ranked"))
     # The small term keeps a product like 7.000000000000001 from being rounded up.
     taken = F.col("size") - F.ceil(threshold * F.col("size") - 1e-9).cast("int") + 1
     rarest = ranked.select("doc", "size", F.explode(F.slice("ranked", F.lit(1), taken)).alias("r"))
@@ -102,13 +102,15 @@ def synopsis_copy_groups(movies: DataFrame, threshold: float = 0.7) -> DataFrame
         .dropDuplicates(["doc"])
         .select("doc", shingles(F.col("toks"), SHINGLE_TOKENS).alias("sh"))
     )
-    rarest = _rarest_shingles(docs, threshold)
+    docs = written_table(docs, "synopsis-shingles")
+    rarest = written_table(_rarest_shingles(docs, threshold), "rarest-shingles")
     left, right = (rarest.select(F.col("doc").alias(f"doc_{x}"), F.col("size").alias(f"size_{x}"), "shingle") for x in "ab")
     alike = (F.col("doc_a") < F.col("doc_b")) & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
-    candidates = left.join(right, "shingle").where(alike).select("doc_a", "doc_b").distinct()
+    candidates = left.join(with_strategy(right, "shuffle"), "shingle").where(alike).select("doc_a", "doc_b").distinct()
+    sets_a, sets_b = (with_strategy(docs.select(F.col("doc").alias(f"doc_{x}"), F.col("sh").alias(f"sh_{x}")), "shuffle") for x in "ab")
     scored = (
-        candidates.join(docs.select(F.col("doc").alias("doc_a"), F.col("sh").alias("sh_a")), "doc_a")
-        .join(docs.select(F.col("doc").alias("doc_b"), F.col("sh").alias("sh_b")), "doc_b")
+        candidates.join(sets_a, "doc_a")
+        .join(sets_b, "doc_b")
         .select("doc_a", "doc_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinelytics import jobs
 from cinelytics.plans import synopsis_text as st
@@ -72,3 +73,13 @@ def test_no_link_at_the_threshold_is_missed(spark):
         rows += [(2 * i + side, " ".join([*shared, *(f"p{i}{'yz'[side]}{j}" for j in range(6))])) for side in (0, 1)]
     groups = st.synopsis_copy_groups(spark.createDataFrame(rows, "movie_id long, synopsis string")).collect()
     assert {(r.movie_id, r.group_id, r.n_movies) for r in groups} == {(i, i - i % 2, 2) for i in range(800)}
+
+
+def test_shingles_are_never_broadcast(spark, tmp_path):
+    # Made-up texts that compress to little, so their file looks small enough to broadcast.
+    rows = [(i, " ".join(f"w{(i + j) % 50}" for j in range(60))) for i in range(200)]
+    spark.createDataFrame(rows, "doc long, text string").write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    docs = texts.select("doc", st.shingles(st.tokens(F.col("text"), st.LETTER_OR_DIGIT_RUN), st.SHINGLE_TOKENS).alias("sh"))
+    plan = st._rarest_shingles(docs, 0.7)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin Inner" not in plan
