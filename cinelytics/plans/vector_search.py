@@ -53,56 +53,92 @@ def _best(similarities: np.ndarray, k: int) -> np.ndarray:
 
 
 def _pieces(entries: DataFrame, centres: np.ndarray, cells: int) -> DataFrame:
-    """``(cell, keys, vectors)``: unit vectors in the ``cells`` nearest cells of each, in pieces of bounded size."""
+    """``(cell, keys, vectors, reach, near)``: the unit vectors of each nearest cell, in pieces of bounded size.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[str, np.ndarray]]] = {}
-
-        def piece(cell: int) -> pa.RecordBatch:
-            keys, vectors = zip(*waiting.pop(cell))
-            return pa.RecordBatch.from_pydict({"cell": pa.array([cell], pa.int32()), "keys": [list(keys)], "vectors": pa.array([np.array(vectors).tobytes()], pa.binary())})
+    A vector looks into its ``cells`` nearest cells.  ``reach`` has its similarity to
+    the centre of the last of them, and ``near`` the cells that any vector of the piece looks into.
+    """
 
-        held = 0
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = np.array(batch.column(1).flatten()).reshape(len(batch), -1)
             # Scaled first, so that squares of very large or small entries are numbers.
             vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            near = _best(vectors @ centres.T, cells)
-            for key, vector, own in zip(batch.column(0).to_pylist(), vectors, near.tolist()):
-                for cell in own:
-                    waiting.setdefault(cell, []).append((key, vector))
-                    held += 1
-                    if len(waiting[cell]) == ROWS_IN_CELL:
-                        held -= ROWS_IN_CELL
-                        yield piece(cell)
-                if held > 16 * ROWS_IN_CELL:
-                    held = 0
-                    yield from map(piece, list(waiting))
-        yield from map(piece, list(waiting))
+            unit = pa.array(list(vectors), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([pa.array((vectors @ centres.T).argmax(axis=1), pa.int32()), batch.column(0), unit], ["cell", "key", "vector"])
 
-    return entries.select("key", "vector").mapInArrow(deal, "cell int, keys array<string>, vectors binary")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, keys, vectors = None, [], []
 
+        def piece() -> pa.RecordBatch:
+            whole = np.array(vectors)
+            to_centres = whole @ centres.T
+            reach = np.partition(to_centres, -cells, axis=1)[:, -cells]
+            near = np.flatnonzero((to_centres >= reach[:, None]).any(axis=0))
+            columns = {"vectors": whole.tobytes(), "reach": reach.tobytes()}
+            return pa.RecordBatch.from_pydict({"cell": pa.array([cell], pa.int32()), "keys": [list(keys)]} | {n: pa.array([v], pa.binary()) for n, v in columns.items()} | {"near": pa.array([near], pa.list_(pa.int32()))})
 
-def _compared(pairs: DataFrame, length: int, k: int) -> DataFrame:
-    """``(key, near)``: for each vector of ``wanted`` the best of ``vectors``, as ``(-similarity, key)``, itself left out."""
+        for batch in batches:
+            rows = np.array(batch.column(2).flatten()).reshape(len(batch), -1)
+            for own, key, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), rows):
+                if keys and (own != cell or len(keys) == ROWS_IN_CELL):
+                    yield piece()
+                    keys, vectors = [], []
+                cell = own
+                keys.append(key)
+                vectors.append(vector)
+        if keys:
+            yield piece()
+
+    dealt = entries.select("key", "vector").mapInArrow(deal, "cell int, key string, vector array<double>")
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(pack, "cell int, keys array<string>, vectors binary, reach binary, near array<int>")
+
+
+def _compared(wanted: DataFrame, cells: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
+    """``(key, near)``: for each vector of ``wanted`` the best of the ``cells`` it looks into, as ``(-similarity, key)``, itself left out.
+
+    Both sides are tables of pieces.  Each task reads some pieces of either and keeps
+    only the best that it has found for a vector, so no vector is sent to its cells.
+    """
+    length = centres.shape[1]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For each piece of wanted vectors its keys and their best so far: similarities, keys and cells.
+        found: dict[str, tuple[np.ndarray, ...]] = {}
         for batch in batches:
-            for wanted_keys, wanted, cell, keys, vectors in zip(*batch.columns):
-                mine, names = wanted_keys.as_py(), np.array(keys.as_py())
-                similarities = _matrix(wanted, length) @ _matrix(vectors, length).T
-                similarities[np.array(mine)[:, None] == names] = -np.inf
-                best = _best(similarities, k)
-                values = np.take_along_axis(similarities, best, axis=1)
-                near = [[{"order": -v, "key": n, "cell": cell.as_py()} for v, n in zip(row, names[b]) if v > -np.inf] for row, b in zip(values.tolist(), best)]
-                yield pa.RecordBatch.from_arrays([pa.array(mine, pa.string()), pa.array(near, near_type)], ["key", "near"])
+            for wanted_keys, wanted_vectors, reach, cell, keys, vectors in zip(*batch.columns):
+                first = wanted_keys[0].as_py()
+                if first not in found:
+                    mine = np.array(wanted_keys.as_py(), "S")
+                    found[first] = mine, np.full((len(mine), k), -np.inf), np.zeros((len(mine), k), "S32"), np.zeros((len(mine), k), np.int32)
+                mine, best, best_keys, best_cells = found[first]
+                unit, names = _matrix(wanted_vectors, length), np.array(keys.as_py(), "S")
+                looks = np.flatnonzero(unit @ centres[cell.as_py()] >= np.frombuffer(reach.as_buffer()) - 1e-12)
+                similarities = unit[looks] @ _matrix(vectors, length).T
+                _, at, same = np.intersect1d(mine[looks], names, assume_unique=True, return_indices=True)
+                similarities[at, same] = -np.inf
+                # Most vectors of a later piece are no better than what is known.
+                better = np.flatnonzero((similarities > best[looks].min(axis=1, keepdims=True)).any(axis=1))
+                if not len(better):
+                    continue
+                rows, places = looks[better], _best(similarities[better], k)
+                values = np.hstack([best[rows], np.take_along_axis(similarities[better], places, axis=1)])
+                kept = _best(values, k)
+                best[rows] = np.take_along_axis(values, kept, axis=1)
+                best_keys[rows] = np.take_along_axis(np.hstack([best_keys[rows], names[places]]), kept, axis=1)
+                best_cells[rows] = np.take_along_axis(np.hstack([best_cells[rows], np.full(places.shape, cell.as_py(), np.int32)]), kept, axis=1)
+        for mine, *bests in found.values():
+            near = [[{"order": -v, "key": n.decode(), "cell": c} for v, n, c in zip(*row) if v > -np.inf] for row in zip(*(b.tolist() for b in bests))]
+            yield pa.RecordBatch.from_arrays([pa.array([m.decode() for m in mine.tolist()], pa.string()), pa.array(near, near_type)], ["key", "near"])
 
     near_type = pa.list_(pa.struct([("order", pa.float64()), ("key", pa.string()), ("cell", pa.int32())]))
-    columns = ["wanted_keys", "wanted", "cell", "keys", "vectors"]
-    found = pairs.select(*columns).mapInArrow(compare, "key string, near array<struct<order: double, key: string, cell: int>>")
-    # A vector has k of each piece that it was compared with at most.
-    return found.groupBy("key").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    wanted = wanted.select(F.col("keys").alias("wanted_keys"), F.col("vectors").alias("wanted"), "reach", "near")
+    pairs = wanted.join(cells.select("cell", "keys", "vectors"), F.array_contains("near", F.col("cell")))
+    met = pairs.select("wanted_keys", "wanted", "reach", "cell", "keys", "vectors")
+    best = met.mapInArrow(compare, "key string, near array<struct<order: double, key: string, cell: int>>")
+    # A vector has k of each task that it was compared in at most.
+    return best.groupBy("key").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
 
 
 def write_vector_index(entries: DataFrame, length: int, path: str, k: int = 10) -> None:
@@ -117,11 +153,11 @@ def write_vector_index(entries: DataFrame, length: int, path: str, k: int = 10)
     # Keys are hashes, so their order is random.
     centres = np.array([r["vector"] for r in entries.orderBy("key").limit(wanted_cells).collect()])
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    _pieces(entries, centres, 1).repartition("cell").write.partitionBy("cell").parquet(f"{path}/cells")
+    _pieces(entries, centres, 1).select("cell", "keys", "vectors").write.partitionBy("cell").parquet(f"{path}/cells")
     sample = entries.orderBy(F.reverse("key")).limit(SAMPLE)
-    wanted = _pieces(sample.coalesce(1), centres[:1], 1).select(F.col("keys").alias("wanted_keys"), F.col("vectors").alias("wanted"))
     # The sample has a fixed size and is compared with every piece.
-    true = _compared(_cells(spark, path).crossJoin(F.broadcast(wanted)), length, k).join(F.broadcast(sample), "key").collect()
+    wanted = F.broadcast(_pieces(sample, centres, len(centres)))
+    true = _compared(wanted, _cells(spark, path), centres, k).join(F.broadcast(sample), "key").collect()
     vectors = np.array([r["vector"] for r in true]).reshape(-1, length)
     order = np.argsort(np.argsort(-(vectors @ centres.T), axis=1), axis=1)
     depth = np.sort([order[i, near["cell"]] for i, r in enumerate(true) for near in r["near"]] or [0])
@@ -139,8 +175,9 @@ def search_vector_index(entries: DataFrame, length: int, path: str, k: int = 10)
     spark = entries.sparkSession
     about = spark.read.parquet(f"{path}/about").first()
     centres = np.frombuffer(about["centres"]).reshape(-1, length)
-    wanted = _pieces(entries, centres, about["cells"]).select("cell", F.col("keys").alias("wanted_keys"), F.col("vectors").alias("wanted"))
-    return _compared(wanted.join(_cells(spark, path), "cell"), length, k)
+    # Written first, since every task that compares reads its pieces anew.
+    wanted = written_table(_pieces(entries, centres, about["cells"]), "wanted-vectors")
+    return _compared(wanted, _cells(spark, path), centres, k)
 
 
 def nearest_embeddings(embeddings: DataFrame, folder: str, k: int = 10) -> DataFrame:

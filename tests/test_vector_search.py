@@ -52,3 +52,10 @@ def test_copies_other_lengths_and_vectors_without_direction(spark, tmp_path):
     near = vector_search.search_vector_index(one, 4, f"file://{tmp_path}/index/length-4", k=3).first()["near"]
     assert [-n["order"] for n in near] == pytest.approx([r["similarity"] for r in sorted(rows, key=lambda r: r["rank"]) if r["vec_id"] == 7][:3])
     assert [r["neighbour_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["vec_id"] == 105] == [0, *range(100, 105), *range(106, 110)]
+
+
+def test_vectors_are_not_copied_for_each_cell_they_look_into(spark):
+    random = np.random.default_rng(2)
+    entries = spark.createDataFrame([(f"{i:03}", random.normal(size=4).tolist()) for i in range(300)], "key string, vector array<double>")
+    pieces = vector_search._pieces(entries, np.eye(4), 3).collect()
+    assert sorted(key for piece in pieces for key in piece["keys"]) == [f"{i:03}" for i in range(300)]
