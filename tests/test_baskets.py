@@ -41,6 +41,11 @@ def test_sets_of_any_size_by_brute_force(spark, extra):
     assert found(baskets.parts_bought_together(spark.createDataFrame(lines, SCHEMA).repartition(3))) == closed_sets(lines)
 
 
+def test_only_recurring_pairs_are_followed(spark):
+    orders = spark.createDataFrame([([1, 2, 3], 1, 1), ([2, 3, 4, 5], 2, 1), ([6, 7], 3, 2), ([1, 4, 8], 5, 1)], "basket array<long>, first_order long, times long")
+    assert sorted(map(tuple, baskets._recurring(orders, 2).collect())) == [([2, 3], 1), ([2, 3], 1), ([6, 7], 2)]
+
+
 def test_few_orders(spark):
     lines = [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)]
     assert found(baskets.parts_bought_together(spark.createDataFrame(lines, SCHEMA))) == {(5, 6): 2}
