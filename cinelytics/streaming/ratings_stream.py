@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -250,10 +250,21 @@ def sliding_genre_activity_stream(
 
 
 def read_sliding_genre_activity(spark: SparkSession, out: str, window_days: int = 7) -> DataFrame:
-    per_user_day = read_batches(spark, out, GENRE_DAY_USER_SCHEMA).groupBy("genre", "day", "user_id").agg(F.sum("n").alias("n"))
+    """The windows over all counts stored below ``out``.
+
+    A user counts in a window on the first of their active days in it.  Which windows
+    those are follows from the days since they were last active, so users are
+    counted by genre, day and that pause, and only these few counts go to the windows.
+    """
+    stored = read_batches(spark, out, GENRE_DAY_USER_SCHEMA).repartition("genre", "user_id")
+    per_user_day = stored.groupBy("genre", "user_id", "day").agg(F.sum("n").alias("n"))
+    pause = F.date_diff("day", F.lag("day").over(Window.partitionBy("genre", "user_id").orderBy("day")))
+    pause = F.least(F.coalesce(pause, F.lit(window_days)), F.lit(window_days))
+    per_day = per_user_day.withColumn("pause", pause).groupBy("genre", "day", "pause").agg(F.sum("n").alias("n"), F.count("user_id").alias("users"))
     starts = F.sequence(F.date_sub("day", window_days - 1), F.col("day"))
-    windows = per_user_day.select("genre", "user_id", "n", F.explode(starts).alias("start"))
-    agg = windows.groupBy("genre", "start").agg(F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
+    windows = per_day.select("*", F.explode(starts).alias("start"))
+    first_there = F.when(F.date_diff("day", "start") < F.col("pause"), F.col("users")).otherwise(0)
+    agg = windows.groupBy("genre", "start").agg(F.sum("n").alias("n_ratings"), F.sum(first_there).alias("n_users"))
     midnight = F.timestamp_seconds(F.unix_date("start").cast("long") * F.lit(86_400))
     return agg.select("genre", midnight.alias("window_start"), "n_ratings", "n_users")
 

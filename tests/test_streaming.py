@@ -1,4 +1,5 @@
 import math
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -53,6 +54,9 @@ def test_sliding_genre_activity(spark, odd_dir, split_feed):
     genres = spark.read.parquet(f"{odd_dir}/movie_genres.parquet")
     df = rs.sliding_genre_activity_stream(spark, split_feed, genres, f"{root}/out", f"{root}/ck", max_files_per_trigger=2)
     assert_same_rows(df, duck(odd_dir), rs.SLIDING_GENRE_ACTIVITY_SQL)
+    # Users are counted before the counts are repeated for each window.
+    counted_by = re.search(r"Generate explode.*\n\W*Aggregate \[([^]]*)\]", df._jdf.queryExecution().optimizedPlan().toString())
+    assert "user_id" not in counted_by[1]
 
 
 def test_daily_active_users_estimate(spark, odd_dir, split_feed):
