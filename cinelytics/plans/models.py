@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators.aggregates import global_row_number, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
+from cinelytics.operators.links import PartnerSums
 from cinelytics.operators.materialize import materialize
 from cinelytics.plans.data_quality import is_valid_rating
 
@@ -56,60 +57,44 @@ def fit_biases(
 ) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, user_bias, movie_bias)`` minimising the squared error plus ``reg`` times the squared offsets.
 
-    Block coordinate descent: with movie offsets fixed, the best user
-    offsets have a closed form (and vice versa), and alternating the two
-    exact steps converges to the unique minimiser.  Once the plain steps
-    contract at a steady rate ``rho``, it gives the over-relaxation factor
-    ``2 / (1 + sqrt(1 - rho))`` of this two-block system, which cuts the
-    number of passes several-fold and still converges (any factor in (0, 2)
-    does).  It stops when no movie offset moves more than ``tol``, and fails if
-    the moves stop shrinking before that.  Ratings
-    are reduced to (user, movie) sums first, hot users and movies are salted
-    in the joins, and both offset tables are checkpointed every iteration.
+    With movie offsets given, the best user offsets have a closed form.  Put into
+    the sum of errors, it leaves a symmetric system for the movie offsets alone,
+    which conjugate gradients solve in a few passes over the links between users and
+    movies.  In each of its rows the diagonal outweighs the rest by ``reg`` at least, so
+    no offset is further from the minimiser than the largest residual over ``reg``.
+    The fit ends when that is less than ``tol``, and fails if the residuals stop
+    shrinking before.  Hot users and movies are spread over tasks, and the state of
+    the movies is checkpointed in every pass.
     """
     mu = ratings.agg(F.avg("rating")).first()[0]
-    pairs = materialize(
-        ratings.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("s"), F.count("*").alias("c"))
-    )
-    hot_movies = materialize(find_hot_keys(pairs, "movie_id", rows_per_task))
-    hot_users = materialize(find_hot_keys(pairs, "user_id", rows_per_task))
-    resid = F.col("s") - F.col("c") * F.lit(mu)
-    movie_bias = pairs.select("movie_id").distinct().withColumn("b_i", F.lit(0.0))
-    user_bias = None
-    omega, moves = 1.0, []
-
-    def relaxed(step: DataFrame, previous: DataFrame | None, key: str, col: str) -> DataFrame:
-        if previous is None or omega == 1.0:
-            return step.withColumnRenamed("_step", col)
-        old = previous.select(key, F.col(col).alias("_old"))
-        return step.join(old, key).select(
-            key, "n", (F.lit(1.0 - omega) * F.col("_old") + F.lit(omega) * F.col("_step")).alias(col)
-        )
-
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    sums = PartnerSums(rated.select("user_id", "movie_id"), "user_id", "movie_id", rows_per_task)
+    above = F.sum(F.col("rating") - F.lit(mu)).alias("above")
+    users, movies = (materialize(rated.groupBy(key).agg(F.count("*").alias("n"), above)) for key in ("user_id", "movie_id"))
+    weight = F.col("n") + F.lit(reg)
+
+    alone = users.select("user_id", (F.col("above") / weight).alias("b_u"))
+    r = F.col("above") - F.col("total")
+    state = movies.join(sums.over("user_id", alone, "b_u"), "movie_id").select("movie_id", "n", F.lit(0.0).alias("b_i"), r.alias("r"), (r / weight).alias("p"))
+    state = materialize(state)
+    largest = []
     while True:
-        with_i = skew_join(pairs, movie_bias.select("movie_id", "b_i"), "movie_id", hot=hot_movies)
-        user_step = with_i.groupBy("user_id").agg(
-            (F.sum(resid - F.col("c") * F.col("b_i")) / (F.sum("c") + F.lit(reg))).alias("_step"), F.sum("c").alias("n")
-        )
-        user_bias = materialize(relaxed(user_step, user_bias, "user_id", "b_u"))
-        with_u = skew_join(pairs, user_bias.select("user_id", "b_u"), "user_id", hot=hot_users)
-        movie_step = with_u.groupBy("movie_id").agg(
-            (F.sum(resid - F.col("c") * F.col("b_u")) / (F.sum("c") + F.lit(reg))).alias("_step"), F.sum("c").alias("n")
-        )
-        new_movie = materialize(relaxed(movie_step, movie_bias if "n" in movie_bias.columns else None, "movie_id", "b_i"))
-        moved = new_movie.join(movie_bias.select("movie_id", F.col("b_i").alias("_prev")), "movie_id").agg(
-            F.max(F.abs(F.col("b_i") - F.col("_prev")))
-        ).first()[0]
-        movie_bias = new_movie
-        if moved is None or moved < tol:
+        left, size = state.agg(F.max(F.abs("r")), F.sum(F.col("r") ** 2 / weight)).first()
+        if left is None or left <= tol * (reg or 1.0):
             break
-        moves.append(moved)
-        if len(moves) > STALLED_AFTER and min(moves[-STALLED_AFTER:]) >= min(moves[:-STALLED_AFTER]):
-            raise ArithmeticError(f"the offsets still move by {moved} and no longer settle; tol={tol} is too small for these ratings")
-        if omega == 1.0 and len(moves) >= 3 and moves[-2] > 0 and moves[-3] > 0:
-            rate, earlier = moves[-1] / moves[-2], moves[-2] / moves[-3]
-            if abs(rate - earlier) < 0.05 * rate:
-                omega = min(1.9, max(1.0, 2.0 / (1.0 + math.sqrt(1.0 - min(rate, 0.99)))))
+        largest.append(left)
+        if len(largest) > STALLED_AFTER and min(largest[-STALLED_AFTER:]) >= min(largest[:-STALLED_AFTER]):
+            raise ArithmeticError(f"a residual of {left} is left and no longer shrinks; tol={tol} is too small for these ratings")
+        per_user = sums.over("movie_id", state, "p").join(users, "user_id").select("user_id", (F.col("total") / weight).alias("u"))
+        q = weight * F.col("p") - F.col("total")
+        state = materialize(state.join(sums.over("user_id", per_user, "u"), "movie_id").select("movie_id", "n", "b_i", "r", "p", q.alias("q")))
+        step = size / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = state.select("movie_id", "n", (F.col("b_i") + F.lit(step) * F.col("p")).alias("b_i"), (F.col("r") - F.lit(step) * F.col("q")).alias("r"), "p")
+        smaller = state.agg(F.sum(F.col("r") ** 2 / weight)).first()[0]
+        state = state.withColumn("p", F.col("r") / weight + F.lit(smaller / size) * F.col("p"))
+    movie_bias = state.select("movie_id", "n", "b_i")
+    b_u = (F.col("above") - F.col("total")) / weight
+    user_bias = materialize(users.join(sums.over("movie_id", movie_bias, "b_i"), "user_id").select("user_id", "n", b_u.alias("b_u")))
     return mu, user_bias, movie_bias
 
 

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinelytics import jobs
+from cinelytics.operators.materialize import materialize
+from cinelytics.plans import models
 
 VALID = {x / 2 for x in range(1, 11)}
 
@@ -42,6 +44,14 @@ def test_bias_model_is_the_exact_minimiser(spark, odd_dir):
     assert all(abs(r["mu"] - mu) < 1e-12 for r in got.values())
 
 
+def test_bias_model_takes_few_passes(spark, odd_dir, monkeypatch):
+    tables = []
+    monkeypatch.setattr(models, "materialize", lambda df: tables.append(materialize(df)) or tables[-1])
+    jobs.rating_bias_model(spark, odd_dir)
+    # Each pass over the ratings stores one table at least.
+    assert len(tables) <= 20
+
+
 def test_kmeans_laws(spark, odd_dir):
     rows = jobs.movie_kmeans_clusters(spark, odd_dir).collect()
     feats = defaultdict(list)
