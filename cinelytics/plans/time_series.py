@@ -2,7 +2,7 @@
 
 Calendar units are UTC days, Monday weeks and months of the event time
 ``rated_at`` (``loaded_at`` for arrival).  Per-user sequence logic (gaps,
-sessions) never puts one user's whole history into one window: windows run
+sessions) never puts a huge history into one window: its windows run
 per (user, UTC hour), and only the small per-hour summaries are stitched
 together per user, so a user with a third of all ratings is spread over as
 many tasks as they have active hours, and the stitching window holds at
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cinelytics.functions.columns import month_start, seconds_between, utc_date, week_start
 from cinelytics.operators.aggregates import group_percentile, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
-from cinelytics.operators.materialize import written_table
+from cinelytics.operators.materialize import materialize, written_table
+from cinelytics.operators.partitions import ROWS_IN_TASK, dealt_out
 from cinelytics.operators.sequences import with_next_value, with_values_before
 
 MICROS_PER_SECOND = 1_000_000
@@ -155,16 +156,42 @@ FROM g GROUP BY user_id HAVING count(gap) >= 1
 """
 
 
-def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30, rows_per_task: int | None = None) -> DataFrame:
     """Sessions of each user's ratings: runs in which each rating is at most ``gap_minutes`` after the previous.
 
     Returns ``(user_id, session_start, session_end, n_ratings, n_movies)``.
+    Users are dealt out to tasks of a bounded number of rows, each of which cuts and
+    counts the sessions of its users.  Users with more rows than one task should
+    take are cut hour by hour instead.  Ratings without a user or a time are in no session.
+    """
+    gap_us = gap_minutes * 60 * MICROS_PER_SECOND
+    rows = ratings.select("user_id", "movie_id", "rated_at").where(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
+    busy = F.broadcast(materialize(find_hot_keys(rows, "user_id", rows_per_task or ROWS_IN_TASK)))
+    by_time = Window.partitionBy("user_id").orderBy("rated_at")
+    prev = F.lag("rated_at").over(by_time)
+    first = F.when(prev.isNull() | (F.unix_micros("rated_at") - F.unix_micros(prev) > gap_us), F.col("rated_at"))
+    cut = dealt_out(rows.join(busy, "user_id", "left_anti"), "user_id").withColumn("_first", first)
+    labelled = cut.withColumn("_session", F.max("_first").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return _counted_sessions(labelled).unionByName(_sessions_by_hour(rows.join(busy, "user_id", "left_semi"), gap_us))
+
+
+def _counted_sessions(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("user_id", "_session").agg(
+        F.min("rated_at").alias("session_start"),
+        F.max("rated_at").alias("session_end"),
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("movie_id").alias("n_movies"),
+    ).drop("_session")
+
+
+def _sessions_by_hour(ratings: DataFrame, gap_us: int) -> DataFrame:
+    """Sessions of users whose ratings are too many for one task.
+
     Sessions are first cut within each (user, UTC hour); the hour pieces of
     a user are then chained in time order, joining a piece to the previous
     one when it starts at most the gap after that one ended.  Rows are finally
     labelled with their session and counted.
     """
-    gap_us = gap_minutes * 60 * MICROS_PER_SECOND
     rows = _per_user_bucket(ratings)
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("rated_at")
     prev = F.lag("rated_at").over(in_bucket)
@@ -176,12 +203,7 @@ def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame
     new_session = F.when(prev_end.isNull() | (F.unix_micros("_start") - F.unix_micros(prev_end) > gap_us), 1).otherwise(0)
     chained = bounds.withColumn("_session", F.sum(new_session).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
     labelled = pieces.join(chained.select("user_id", "_bucket", "_piece", "_session"), ["user_id", "_bucket", "_piece"])
-    return labelled.groupBy("user_id", "_session").agg(
-        F.min("rated_at").alias("session_start"),
-        F.max("rated_at").alias("session_end"),
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    ).drop("_session")
+    return _counted_sessions(labelled)
 
 
 USER_RATING_SESSIONS_SQL = """
