@@ -7,6 +7,7 @@ import pytest
 from cinelytics.operators import partitions
 from cinelytics.plans import time_series
 from cinelytics.sources.storage import new_run_dir
+from cinelytics.streaming import ratings_stream
 
 
 @pytest.fixture
@@ -31,3 +32,9 @@ def test_sessions_of_busy_users_are_the_same(ratings):
     whole, by_hour = (time_series.user_rating_sessions(close, rows_per_task=n) for n in (None, 10))
     assert whole.count() > 5
     assert sorted(whole.collect()) == sorted(by_hour.collect())
+
+
+def test_sessions_from_a_stream(spark, ratings, capsys):
+    root = new_run_dir(spark, "test-bounded-sessions")
+    ratings.write.parquet(f"{root}/ratings")
+    assert_dealt_out(ratings_stream.user_rating_sessions_stream(spark, f"{root}/ratings", f"{root}/out", f"{root}/ck"), capsys)
