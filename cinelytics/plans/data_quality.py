@@ -23,6 +23,7 @@ from cinelytics.functions.text import normalised_title, tidied
 from cinelytics.operators.aggregates import with_group_values
 from cinelytics.operators.joins import find_hot_keys, skew_join
 from cinelytics.operators.materialize import written_table
+from cinelytics.operators.partitions import dealt_out
 from cinelytics.sources.schemas import MOVIE_COLUMNS, RATING_COLUMNS
 
 VALID_RATINGS = [x / 2 for x in range(1, 11)]  # 0.5, 1.0, ..., 5.0
@@ -81,13 +82,11 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rating, rated_at, times_rated)``: the newest non-null rating of each pair.
 
     Rows equal in (user, movie, rated_at) are copies, so the pair's events are
-    first reduced to distinct timestamps and then counted.
+    first reduced to distinct timestamps and then counted.  Hardly any rows are
+    copies, so they are dealt out by pair once, before both steps.
     """
-    events = (
-        ratings.where(F.col("rating").isNotNull())
-        .select("user_id", "movie_id", "rated_at", "rating")
-        .dropDuplicates(["user_id", "movie_id", "rated_at"])
-    )
+    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rated_at", "rating")
+    events = dealt_out(rated, "user_id", "movie_id").dropDuplicates(["user_id", "movie_id", "rated_at"])
     return events.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", "rated_at").alias("rating"),
         F.max("rated_at").alias("rated_at"),

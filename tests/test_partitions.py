@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cinelytics.operators import partitions
-from cinelytics.plans import time_series
+from cinelytics.plans import data_quality, time_series
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.streaming import ratings_stream
 
@@ -38,3 +38,7 @@ def test_sessions_from_a_stream(spark, ratings, capsys):
     root = new_run_dir(spark, "test-bounded-sessions")
     ratings.write.parquet(f"{root}/ratings")
     assert_dealt_out(ratings_stream.user_rating_sessions_stream(spark, f"{root}/ratings", f"{root}/out", f"{root}/ck"), capsys)
+
+
+def test_latest_rating_per_pair(ratings, capsys):
+    assert_dealt_out(data_quality.latest_rating_per_pair(ratings), capsys)
