@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cinelytics.operators import partitions
-from cinelytics.plans import data_quality, time_series
+from cinelytics.plans import activity, data_quality, time_series
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.streaming import ratings_stream
 
@@ -42,3 +42,8 @@ def test_sessions_from_a_stream(spark, ratings, capsys):
 
 def test_latest_rating_per_pair(ratings, capsys):
     assert_dealt_out(data_quality.latest_rating_per_pair(ratings), capsys)
+
+
+def test_favorite_genre(spark, ratings, capsys):
+    genres = spark.range(602).selectExpr("id % 301 movie_id", "if(id < 301, 'Drama', 'Comedy') genre")
+    assert_dealt_out(activity.user_favorite_genre(genres, ratings), capsys)
