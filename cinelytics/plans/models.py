@@ -31,6 +31,7 @@ from cinelytics.operators.aggregates import global_row_number, top_k
 from cinelytics.operators.joins import find_hot_keys, skew_join
 from cinelytics.operators.links import PartnerSums
 from cinelytics.operators.materialize import materialize
+from cinelytics.operators.partitions import tasks_for
 from cinelytics.plans.data_quality import is_valid_rating
 
 TRAIN_CUT = "2016-01-01 00:00:00"
@@ -231,11 +232,14 @@ def recommend_unseen(spark: SparkSession, train: DataFrame, model_dir: str, k: i
     ranks: the work grows with the ratings, never with users times movies.
     """
     ranked = spark.read.parquet(model_dir)
-    seen = train.select("user_id", "movie_id").distinct()
+    pairs = train.select("user_id", "movie_id")
+    tasks = tasks_for(pairs)
+    seen = pairs.repartition(tasks, "user_id", "movie_id").distinct()
     depth = seen.groupBy("user_id").agg(F.count("*").alias("s"))
     candidates = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("s") + F.lit(k))).alias("pop_rank"))
     # Every user's candidates include ranks 1..k, so those ranks are hot keys of this join.
-    scored = skew_join(candidates, ranked, "pop_rank").join(seen, ["user_id", "movie_id"], "left_anti")
+    ranks = skew_join(candidates, ranked, "pop_rank").repartition(tasks, "user_id", "movie_id")
+    scored = ranks.join(seen, ["user_id", "movie_id"], "left_anti")
     best = top_k(scored, "user_id", [F.col("pop_rank").asc()], k)
     return best.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score")
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cinelytics.operators import partitions
-from cinelytics.plans import activity, data_quality, time_series
+from cinelytics.plans import activity, data_quality, models, time_series
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.streaming import ratings_stream
 
@@ -47,3 +47,8 @@ def test_latest_rating_per_pair(ratings, capsys):
 def test_favorite_genre(spark, ratings, capsys):
     genres = spark.range(602).selectExpr("id % 301 movie_id", "if(id < 301, 'Drama', 'Comedy') genre")
     assert_dealt_out(activity.user_favorite_genre(genres, ratings), capsys)
+
+
+def test_recommendations(spark, ratings, capsys):
+    model = new_run_dir(spark, "test-bounded-recommendations") + "/model"
+    assert_dealt_out(models.top_n_recommendations(spark, ratings, model, cut="2030-01-01"), capsys)
