@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.columns import utc_year
 from cinelytics.operators.joins import skew_join
 from cinelytics.operators.materialize import written_table
+from cinelytics.operators.partitions import dealt_out, tasks_for
 from cinelytics.plans.data_quality import is_valid_rating
 
 DAMPING = 5.0
@@ -39,13 +40,15 @@ def rating_model_backtest(ratings: DataFrame, first_year: int = 2014, damping: f
     Everything a year needs is a handful of sums over the rows of each year, so
     all years are tested in one pass, and no row meets anything later than itself.
     """
-    rated = ratings.where(is_valid_rating(F.col("rating"))).select("user_id", "movie_id", "rated_at", "rating").distinct()
+    valid = ratings.where(is_valid_rating(F.col("rating"))).select("user_id", "movie_id", "rated_at", "rating")
+    rated = dealt_out(valid, "user_id", "movie_id", "rated_at", "rating").distinct()
     rated = rated.select("user_id", "movie_id", "rating", utc_year("rated_at").alias("year"))
     for key in ("movie_id", "user_id"):
         rated = rated.withColumn(f"{key}_year", F.struct(key, "year"))
     known = rated = written_table(rated, "distinct-ratings")
+    tasks = tasks_for(rated)
     for key, name in (("movie_id", "movie"), ("user_id", "user")):
-        known = skew_join(known, _known_before(rated, key, name), f"{key}_year")
+        known = skew_join(known, _known_before(rated, key, name), f"{key}_year", tasks=tasks)
     before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each year.
     means = rated.groupBy("year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

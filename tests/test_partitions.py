@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cinelytics.operators import partitions
-from cinelytics.plans import activity, data_quality, models, time_series
+from cinelytics.plans import activity, backtest, data_quality, models, time_series
 from cinelytics.sources.storage import new_run_dir
 from cinelytics.streaming import ratings_stream
 
@@ -52,3 +52,7 @@ def test_favorite_genre(spark, ratings, capsys):
 def test_recommendations(spark, ratings, capsys):
     model = new_run_dir(spark, "test-bounded-recommendations") + "/model"
     assert_dealt_out(models.top_n_recommendations(spark, ratings, model, cut="2030-01-01"), capsys)
+
+
+def test_backtest(ratings, capsys):
+    assert_dealt_out(backtest.rating_model_backtest(ratings), capsys)
