@@ -183,6 +183,17 @@ def test_language_models_prefer_texts_like_the_target(spark, odd_docs, no_docs):
     assert lm_scoring.cross_entropy_difference(no_docs, wanted).count() == 0
 
 
+def test_texts_are_scored_one_block_at_a_time(spark, monkeypatch, capsys):
+    docs = spark.range(60).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 20), i -> 'w' || (id * i) % 17)) text")
+    wanted = docs.where("doc_id % 3 = 0").select("doc_id")
+    whole = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(docs, wanted).collect()}
+    monkeypatch.setattr(lm_scoring, "WORDS_IN_BLOCK", 40)
+    scored = lm_scoring.cross_entropy_difference(docs, wanted)
+    assert {r.doc_id: r.score for r in scored.collect()} == pytest.approx(whole)
+    scored.explain()
+    assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out
+
+
 def losses(texts):
     """``(mean loss of each text)`` under a model counted over the given texts, word by word."""
     def fit(known, vocabulary):
