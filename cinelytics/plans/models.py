@@ -36,6 +36,9 @@ from cinelytics.plans.data_quality import is_valid_rating
 
 TRAIN_CUT = "2016-01-01 00:00:00"
 
+# Ratings that one task of a factor model keeps in memory, at 12 bytes each.
+RATINGS_IN_BLOCK = 1 << 24
+
 # Passes without a smaller move after which a fit counts as stuck.
 STALLED_AFTER = 50
 
@@ -185,10 +188,12 @@ def train_rating_model(train: DataFrame, model_dir: str, rank: int = 8, reg: flo
     per_movie = movies.select("movie_id", "b_i").join(movie_index, "movie_id")
     hot_users = find_hot_keys(train.select("user_id"), "user_id")
     hot_movies = find_hot_keys(train.select("movie_id"), "movie_id")
-    resid = skew_join(skew_join(train, per_user, "user_id", hot=hot_users), per_movie, "movie_id", hot=hot_movies).select(
+    rated = train.select("user_id", "movie_id", "rating")
+    resid = skew_join(skew_join(rated, per_user, "user_id", hot=hot_users), per_movie, "movie_id", hot=hot_movies).select(
         "u", "m", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("r")
     )
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Factors are sent to every block that holds a partner, so blocks are as few as cores and memory allow.
+    blocks = max(spark.sparkContext.defaultParallelism, train.count() // RATINGS_IN_BLOCK + 1)
     als = ALS(rank=rank, regParam=reg, maxIter=10, numUserBlocks=blocks, numItemBlocks=blocks, userCol="u", itemCol="m", ratingCol="r", seed=seed, coldStartStrategy="nan")
     als.fit(resid).write().save(f"{model_dir}/als")
 

@@ -56,3 +56,17 @@ def test_recommendations(spark, ratings, capsys):
 
 def test_backtest(ratings, capsys):
     assert_dealt_out(backtest.rating_model_backtest(ratings), capsys)
+
+
+def test_factor_model_has_as_few_blocks_as_fit_into_tasks(spark, ratings, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def als(**settings):
+        raise Reached(settings["numUserBlocks"], settings["numItemBlocks"])
+
+    monkeypatch.setattr(models, "ALS", als)
+    monkeypatch.setattr(models, "RATINGS_IN_BLOCK", 60)
+    with pytest.raises(Reached) as reached:
+        models.train_rating_model(ratings, new_run_dir(spark, "test-factor-blocks") + "/model")
+    assert reached.value.args == (101, 101)
