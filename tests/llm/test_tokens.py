@@ -120,3 +120,18 @@ def test_token_counts_are_those_of_the_most_probable_split(spark, tokenizers, od
     assert len(got) == odd_docs.count() and all(r.n_tokens >= r.n_words for r in got)
     assert sum(r.n_tokens == 0 for r in got) == 3
     assert token_counts.count_tokens(no_docs, path).count() == 0
+
+
+def test_search_for_pieces_stops_where_none_can_begin():
+    class Tallied(dict):
+        asked = 0
+
+        def get(self, key):
+            self.asked += 1
+            return super().get(key)
+
+    counts = token_counts.WordCounts({b"a": -2.0, b"b": -2.0, b"ab": -3.0, b"-" * 100: -9.0})
+    counts.ends = Tallied(counts.ends)
+    counts.learn(["ab" * 40, "ab" * 40 + "a", "ab" * 40])
+    assert (counts["ab" * 40], counts["ab" * 40 + "a"]) == (40, 41)
+    assert counts.ends.asked <= 3 * 81
